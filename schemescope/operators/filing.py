@@ -30,14 +30,15 @@ def normalize_envelope(df: DataFrame) -> DataFrame:
               .withColumn("referenceperiod", norm_label(F.col("referenceperiod"))))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def semi_join(rows: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose keys (nulls equal to nulls) appear in ``keys_df``."""
-    k = keys_df.select(*keys)
-    return rows.join(k, null_safe_on(rows, k, keys), "left_semi")
+    """Rows whose keys (nulls equal to nulls) appear in ``keys_df``.
+
+    The key side is renamed first so the condition never refers to a column
+    two inputs share through a common lineage.
+    """
+    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys])
+    return rows.join(k, cond, "left_semi")
 
 
 def batch_summary(rows: DataFrame) -> DataFrame:

@@ -174,9 +174,7 @@ def kri07_unresolved_complaints(r: Returns) -> DataFrame:
         F.col("k").isNotNull())
     ids = m.select("entity_id", "k", F.col("compliant_id_number").alias("cid"))
     later = ids.select("entity_id", (F.col("k") - 1).alias("k"), "cid").distinct()
-    carried = ids.filter(F.col("k") < 3).join(
-        later, ids["entity_id"].eqNullSafe(later["entity_id"]) & (ids["k"] == later["k"])
-        & ids["cid"].eqNullSafe(later["cid"]), "left_semi")
+    carried = semi_join(ids.filter(F.col("k") < 3), later, ["entity_id", "k", "cid"])
     counts = carried.groupBy("entity_id").agg(F.count(F.lit(1)).alias("metric"))
     j = _counted(_quarter_period(cur), counts)
     return _out(j, 7, F.col("metric"), band(F.col("metric"), [("=", 0, 1)], 4))

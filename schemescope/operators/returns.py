@@ -36,14 +36,24 @@ def cell(name: str) -> Column:
 
 
 class Filing:
-    """Rows of one dataset with the filing rule (newest batch per period) applied."""
+    """Rows of one dataset with the filing rule (newest batch per period) applied.
 
-    def __init__(self, rows: DataFrame):
+    The per-batch summary and the current periods are small (one row per
+    entity, period and batch); with ``materialize`` they are written once to
+    the shared checkpoint folder and every indicator over the dataset semi-joins
+    the large row table with them.
+    """
+
+    def __init__(self, rows: DataFrame, materialize: bool = True):
         self.rows = rows
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialize else df
 
     @cached_property
     def summary(self) -> DataFrame:
-        return batch_summary(self.rows)
+        return self._keep(batch_summary(self.rows))
 
     @cached_property
     def filed(self) -> DataFrame:
@@ -51,7 +61,7 @@ class Filing:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_period(self.rows, self.summary)
+        return self._keep(current_period(self.rows, self.summary))
 
 
 class Returns:
@@ -62,6 +72,7 @@ class Returns:
         self.sub = submissions or Submissions(tables)
         self.materialize = materialize
         self._filings: dict[str, Filing] = {}
+        self._scores: dict[int, DataFrame] = {}
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -74,6 +85,21 @@ class Returns:
         m = self.sub.staged_maps
         return cut_lineage(m) if self.materialize else m
 
+    @cached_property
+    def indicators(self) -> DataFrame:
+        """Every indicator's rows (with ``entity_kind``), computed once and materialised."""
+        from .scoring import indicator_rows
+        rows = indicator_rows(self)
+        return cut_lineage(rows) if self.materialize else rows
+
+    def scores(self, calc_id: int) -> DataFrame:
+        """Score rows of run ``calc_id`` (indicators, propagated trustee scores, mitigation)."""
+        if calc_id not in self._scores:
+            from .scoring import score_entities
+            s = score_entities(self, calc_id, self.indicators)
+            self._scores[calc_id] = cut_lineage(s) if self.materialize else s
+        return self._scores[calc_id]
+
     # ----------------------------------------------------------- register
     @cached_property
     def scheme_ids(self) -> DataFrame:
@@ -104,7 +130,7 @@ class Returns:
 
     def filing(self, code: str) -> Filing:
         if code not in self._filings:
-            self._filings[code] = Filing(self.rows(code))
+            self._filings[code] = Filing(self.rows(code), self.materialize)
         return self._filings[code]
 
     def current(self, code: str, kind: str = "scheme") -> DataFrame:

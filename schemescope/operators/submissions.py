@@ -347,6 +347,34 @@ class Submissions:
     def count_row_nulls(self) -> DataFrame:
         return self.filled_rows.select("upload_id", "sheet_name", "row_no", "null_values")
 
+    @cached_property
+    def extract_rows(self) -> DataFrame:
+        """Every data row of every data sheet with the sheet's normalised headers.
+
+        Blank rows are kept; a sheet without data rows gives one marker row
+        (row_no 0, cells null) so it stays visible.
+        """
+        heads = self.headers.select("upload_id", "sheet_name", "dataset", F.col("names").alias("headers"))
+        rows = (self.sheet_rows.filter(F.col("row_no") >= 1).select("upload_id", "sheet_name", "row_no", "cells")
+                .join(heads, ["upload_id", "sheet_name"]))
+        empty = (heads.join(self.sheet_rows.filter(F.col("row_no") >= 1).select("upload_id", "sheet_name"),
+                            ["upload_id", "sheet_name"], "left_anti")
+                 .select("upload_id", "sheet_name", F.lit(0).alias("row_no"),
+                         F.lit(None).cast("array<string>").alias("cells"), "dataset", "headers"))
+        return rows.unionByName(empty).select("upload_id", "dataset", F.col("row_no").cast("int"), "headers",
+                                              "cells")
+
+    @cached_property
+    def normalize_headers(self) -> DataFrame:
+        """One row per header cell: position, raw text, normalised name, 63-character name, collision."""
+        h = self.headers.select("upload_id", "sheet_name", "names",
+                                F.posexplode("raw").alias("pos", "raw"))
+        name = norm_name(F.col("raw"))
+        collides = F.size(F.filter("names", lambda y: y == name)) > 1
+        return h.select("upload_id", "sheet_name", (F.col("pos") + 1).cast("int").alias("position"), "raw",
+                        name.alias("name"), F.substring(name, 1, 63).alias("name63"),
+                        F.coalesce(collides, F.lit(False)).alias("collides"))
+
     # ------------------------------------------------------------ file grain
     @cached_property
     def fingerprints(self) -> DataFrame:
