@@ -129,3 +129,26 @@ def employer_remittances(t: Tables) -> DataFrame:
 
 def staged_code(name: str) -> str:
     return STAGED_CODES[name]
+
+
+# Reference SQL (DuckDB) of the reports above, used to test the Spark plans.
+REPEATED_STAGED_ROWS_SQL = " UNION ALL ".join(f"""
+SELECT reportcode AS dataset, batch_id, count(*) AS keys, sum(n - 1) AS extra_rows
+FROM (SELECT reportcode, batch_id, row_no, count(*) AS n FROM {t} GROUP BY reportcode, batch_id, row_no HAVING n > 1)
+GROUP BY reportcode, batch_id""" for t in STAGED_RETURNS)
+
+MISSING_RETURNS_SQL = "SELECT * FROM (" + " UNION ALL ".join(f"""
+SELECT * FROM (
+WITH p AS (
+  SELECT DISTINCT reportcode AS dataset, upper(trim(entity_id)) AS entity_id,
+         referenceperiodyear * 12 + m.m - 1 AS pidx
+  FROM {t} JOIN (VALUES ('january',1),('february',2),('march',3),('april',4),('may',5),('june',6),('july',7),
+                        ('august',8),('september',9),('october',10),('november',11),('december',12)) AS m(name, m)
+    ON lower(trim(referenceperiod)) = m.name
+  WHERE upper(trim(entity_id)) IN (SELECT scheme_id FROM schemes)),
+span AS (SELECT dataset, entity_id, min(pidx) AS lo, max(pidx) AS hi FROM p GROUP BY dataset, entity_id),
+allm AS (SELECT dataset, entity_id, unnest(range(lo, hi + 1)) AS pidx FROM span)
+SELECT allm.dataset, allm.entity_id, CAST(floor(allm.pidx / 12) AS BIGINT) AS year,
+       CAST(allm.pidx % 12 + 1 AS INTEGER) AS month
+FROM allm LEFT JOIN p ON allm.dataset = p.dataset AND allm.entity_id = p.entity_id AND allm.pidx = p.pidx
+WHERE p.pidx IS NULL)""" for t in STAGED_RETURNS) + ")"

@@ -82,3 +82,34 @@ def propagate_to_schemes(t: Tables, trustee_scores: DataFrame) -> DataFrame:
                           F.struct("score", "referenceperiodyear")).alias("p"))
             .select("scheme_id", "kri_id", F.col("score").cast("int"), "trustee_count",
                     "p.referenceperiodyear", "p.referenceperiod"))
+
+
+# Reference SQL (DuckDB) of the register queries, used to test the Spark plans.
+SCHEME_PROVIDERS_SQL = """
+SELECT s.scheme_id, p.role, p.provider_id, coalesce(bool_or(a.is_active), false) AS active
+FROM appointments a JOIN schemes s ON a.scheme_ref = s.id JOIN providers p ON a.provider_ref = p.id
+GROUP BY s.scheme_id, p.role, p.provider_id
+"""
+
+DIM_SCHEME_SQL = """
+WITH ap AS (SELECT a.id AS appointment_id, a.scheme_ref, p.provider_id, p.role
+            FROM appointments a JOIN providers p ON a.provider_ref = p.id),
+firsts AS (
+  SELECT scheme_ref,
+         arg_min(provider_id, appointment_id) FILTER (WHERE role = 'trustee') AS trustee_id,
+         arg_min(provider_id, appointment_id) FILTER (WHERE role = 'custodian') AS custodian_id,
+         arg_min(provider_id, appointment_id) FILTER (WHERE role = 'fund_manager') AS fund_manager_id
+  FROM ap GROUP BY scheme_ref)
+SELECT s.scheme_id, s.scheme_name, coalesce(t.scheme_type_id_code, CAST(s.scheme_type_id AS VARCHAR))
+         AS scheme_type_code, f.trustee_id, f.custodian_id, f.fund_manager_id
+FROM schemes s LEFT JOIN scheme_types t ON s.scheme_type_id = t.id LEFT JOIN firsts f ON f.scheme_ref = s.id
+"""
+
+DIM_TRUSTEE_SQL = """
+SELECT provider_id AS trustee_id, company_name AS trustee_name FROM providers WHERE role = 'trustee'
+"""
+
+DIM_SCHEME_TYPE_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, scheme_type_id_code, CAST(0.125 AS DECIMAL(10,4)) AS scheme_type_weight
+FROM scheme_types
+"""

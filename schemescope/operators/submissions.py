@@ -529,3 +529,23 @@ class Submissions:
              .join(ledger, "fingerprint", "left").join(dup.select("upload_id", "duplicate"), "upload_id", "left"))
         return j.select("upload_id", (F.coalesce("in_ledger", F.lit(False)) |
                                       F.coalesce("duplicate", F.lit(False))).alias("resubmission"))
+
+
+# Reference SQL (DuckDB) of the rule cleaning, used to test the Spark plans.
+REFRESH_FIELD_RULES_SQL = r"""
+SELECT regexp_replace(dataset_code_id, '^\s+|\s+$', '', 'g') AS dataset_code_id,
+       lower(regexp_replace(datafield_name, '^\s+|\s+$', '', 'g')) AS datafield_name,
+       lower(regexp_replace(validation_rule, '^\s+|\s+$', '', 'g')) AS validation_rule
+FROM field_rules
+WHERE lower(regexp_replace(validation_rule, '^\s+|\s+$', '', 'g')) = 'mandatory field'
+"""
+
+ERROR_CODES_SQL = r"""
+WITH names AS (
+  SELECT DISTINCT lower(regexp_replace(datafield_name, '^\s+|\s+$', '', 'g')) AS datafield_name
+  FROM field_rules
+  WHERE lower(regexp_replace(validation_rule, '^\s+|\s+$', '', 'g')) = 'mandatory field'
+    AND datafield_name IS NOT NULL)
+SELECT datafield_name, CAST(dense_rank() OVER (ORDER BY datafield_name COLLATE "binary") - 1 AS INTEGER) AS code
+FROM names
+"""

@@ -116,3 +116,17 @@ def staged_returns_as_sheet_rows(staged: DataFrame, upload_ids: DataFrame, code:
     rows = body.unionByName(header)
     return (rows.join(upload_ids, "upload_id", "left_semi")
                 .select("upload_id", F.lit(f"Dataset_{code}").alias("sheet_name"), "row_no", "cells"))
+
+
+# Reference SQL (DuckDB) of the name-based flags, used to test the Spark plans.
+FLAG_RETURNED_SQL = r"""
+SELECT upload_id, file_name,
+       regexp_matches(regexp_extract(file_name, '^(.*)\.[^.]*$', 1), '(_ERROR|_CORRUPT)$') AS returned
+FROM uploads WHERE regexp_matches(file_name, '(?i)\.(xlsx|xls)$')
+"""
+
+FLAG_CORRUPT_SQL = r"""
+SELECT upload_id, file_name, read_error FROM uploads
+WHERE regexp_matches(file_name, '(?i)\.(xlsx|xls)$') AND read_error IS NOT NULL
+  AND NOT regexp_matches(regexp_extract(file_name, '^(.*)\.[^.]*$', 1), '(_ERROR|_CORRUPT)$')
+"""

@@ -7,4 +7,22 @@ table name) and compare with the Spark result.
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from .operators import filing_sql, quality, register, submissions
+from .sources import workbooks
+
+ORACLE_SQL: dict[str, str] = {
+    "latest_batch": filing_sql.LATEST_BATCH_SQL,
+    "current_period": filing_sql.CURRENT_PERIOD_SQL,
+    "kri04_lack_of_communication": filing_sql.KRI04_LACK_OF_COMMUNICATION_SQL,
+    "employer_remittances": filing_sql.EMPLOYER_REMITTANCES_SQL,
+    "repeated_staged_rows": quality.REPEATED_STAGED_ROWS_SQL,
+    "missing_returns": quality.MISSING_RETURNS_SQL,
+    "scheme_providers": register.SCHEME_PROVIDERS_SQL,
+    "dim_scheme": register.DIM_SCHEME_SQL,
+    "dim_trustee": register.DIM_TRUSTEE_SQL,
+    "dim_scheme_type": register.DIM_SCHEME_TYPE_SQL,
+    "flag_returned": workbooks.FLAG_RETURNED_SQL,
+    "flag_corrupt": workbooks.FLAG_CORRUPT_SQL,
+    "refresh_field_rules": submissions.REFRESH_FIELD_RULES_SQL,
+    "error_codes": submissions.ERROR_CODES_SQL,
+}
