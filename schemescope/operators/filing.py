@@ -107,7 +107,7 @@ def quarter_slice(filed: DataFrame, current: DataFrame) -> DataFrame:
     label keeps its own newest batch.
     """
     keys = ["entity_id", "referenceperiodyear", "quarter"]
-    cur = current.filter(F.col("quarter").isNotNull()).select(*keys).distinct()
+    cur = current.filter(F.col("quarter").isNotNull()).select(*keys)
     return semi_join(with_quarter(filed), cur, keys)
 
 

@@ -110,10 +110,26 @@ def kri01_late_contributions(r: Returns) -> DataFrame:
 
 
 # ------------------------------------------------------------------ complaints, quarterly
-def _complaint_quarter_count(r: Returns, n: int, predicate: Column, bands, otherwise: int) -> DataFrame:
-    cur, rows = r.quarter("0601")
-    counts = rows.groupBy("entity_id").agg(F.count_if(predicate).alias("metric"))
-    j = _counted(_quarter_period(cur), counts)
+def _complaint_quarter_counts(r: Returns) -> DataFrame:
+    """Per scheme: the complaint counts of its current quarter that several indicators use.
+
+    One aggregation over the quarter's rows, materialised once and shared.
+    """
+    def build() -> DataFrame:
+        cur, rows = r.quarter("0601")
+        lack = same_text(F.col("type_of_complaints"), LACK_OF_COMMUNICATION)
+        counts = rows.groupBy("entity_id").agg(
+            F.count_if(lack).alias("lack"),
+            F.count_if(same_text(F.col("type_of_complaints"), INACCURATE_INFORMATION)).alias("inaccurate"),
+            F.count_if(lack & same_text(F.col("employment_status"), UPCOMING_RETIREE)).alias("retiree"),
+            F.count_if(same_text(F.col("type_of_complaints"), UNPAID_TIER2)).alias("unpaid"))
+        return _quarter_period(cur).join(cur.select("entity_id", "quarter"), "entity_id").join(
+            counts, "entity_id", "left")
+    return r.memo("complaint_quarter_counts", build)
+
+
+def _complaint_quarter_count(r: Returns, n: int, column: str, bands, otherwise: int) -> DataFrame:
+    j = _complaint_quarter_counts(r).withColumn("metric", F.coalesce(F.col(column), F.lit(0)))
     return _out(j, n, F.col("metric"), band(F.col("metric"), bands, otherwise))
 
 
@@ -125,15 +141,12 @@ UPCOMING_RETIREE = "59 years and above(upcoming retiree)"
 
 def kri02_unpaid_contributions(r: Returns) -> DataFrame:
     """Unpaid-contribution complaints of the quarter per contributor of the quarter's first month."""
-    cur, rows = r.quarter("0601")
-    num = rows.groupBy("entity_id").agg(
-        F.count_if(same_text(F.col("type_of_complaints"), UNPAID_TIER2)).alias("num"))
-    q = _quarter_period(cur).join(cur.select("entity_id", "quarter"), "entity_id")
+    q = _complaint_quarter_counts(r).withColumn("num", F.col("unpaid"))
     first_month = month_name(quarter_number(F.col("quarter")) * 3 - 2)
     target = q.select("entity_id", "referenceperiodyear", first_month.alias("referenceperiod"))
     emp = semi_join(r.filing("0403").filed, target, PERIOD_KEYS)
     den = emp.groupBy("entity_id").agg(F.sum(parse_number(cell("number of contributors"))).alias("den"))
-    j = q.join(num, "entity_id", "left").join(den, "entity_id", "left")
+    j = q.join(den, "entity_id", "left")
     metric = F.when(F.coalesce(F.col("den"), F.lit(0)) == 0, F.lit(0.0)).otherwise(
         F.coalesce(F.col("num"), F.lit(0)).cast("double") / F.col("den").cast("double"))
     j = j.withColumn("metric", metric)
@@ -150,21 +163,17 @@ def kri03_mis_selling(r: Returns) -> DataFrame:
 
 def kri04_lack_of_communication(r: Returns) -> DataFrame:
     """Lack-of-communication complaints of the quarter."""
-    return _complaint_quarter_count(r, 4, same_text(F.col("type_of_complaints"), LACK_OF_COMMUNICATION),
-                                    [("<=", 4, 1), ("<=", 10, 2), ("<=", 20, 3)], 4)
+    return _complaint_quarter_count(r, 4, "lack", [("<=", 4, 1), ("<=", 10, 2), ("<=", 20, 3)], 4)
 
 
 def kri05_inaccurate_information(r: Returns) -> DataFrame:
     """Complaints of inaccurate information to members in the quarter."""
-    return _complaint_quarter_count(r, 5, same_text(F.col("type_of_complaints"), INACCURATE_INFORMATION),
-                                    [("=", 0, 1)], 4)
+    return _complaint_quarter_count(r, 5, "inaccurate", [("=", 0, 1)], 4)
 
 
 def kri06_retiree_communication(r: Returns) -> DataFrame:
     """Lack-of-communication complaints of the quarter from upcoming retirees."""
-    pred = (same_text(F.col("type_of_complaints"), LACK_OF_COMMUNICATION)
-            & same_text(F.col("employment_status"), UPCOMING_RETIREE))
-    return _complaint_quarter_count(r, 6, pred, [("<=", 4, 1), ("<=", 10, 2), ("<=", 20, 3)], 4)
+    return _complaint_quarter_count(r, 6, "retiree", [("<=", 4, 1), ("<=", 10, 2), ("<=", 20, 3)], 4)
 
 
 def kri07_unresolved_complaints(r: Returns) -> DataFrame:
@@ -181,23 +190,38 @@ def kri07_unresolved_complaints(r: Returns) -> DataFrame:
 
 
 # ------------------------------------------------------------------ investments
+# The 0301 columns the investment indicators read from a period's first row.
+FIRST_0301_COLUMNS = {"aum": AUM, "rec": "investment receivables", "net": "total portfolio return (net return)",
+                      **{f"c{i}": h for i, h in enumerate(INVESTMENT_CAPS)}}
+
+
+def _first_0301_rows(r: Returns) -> DataFrame:
+    """First row (lowest row_no) of the newest 0301 batch of every entity and period.
+
+    One row per entity and period, materialised once: the scheme's own
+    figures and the providers' figures are all read from it.
+    """
+    def build() -> DataFrame:
+        rows = r.filing("0301").filed.select(
+            *PERIOD_KEYS, "row_no", *[parse_number(cell(h), MONEY).alias(a) for a, h in FIRST_0301_COLUMNS.items()])
+        return first_row(rows, PERIOD_KEYS).drop("row_no")
+    return r.memo("first_0301", build)
+
+
 def _first_0301(r: Returns, target: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """First row (lowest row_no) of the newest 0301 batch of each target period."""
-    rows = semi_join(r.filing("0301").filed, target.select(*PERIOD_KEYS), PERIOD_KEYS)
-    sel = rows.select(*PERIOD_KEYS, "row_no",
-                      *[parse_number(cell(h), MONEY).alias(a) for a, h in cols.items()])
-    return first_row(sel, PERIOD_KEYS).drop("row_no")
+    """Columns of the first 0301 row of each target period, under the caller's names."""
+    alias = {a: next(k for k, h in FIRST_0301_COLUMNS.items() if h == header) for a, header in cols.items()}
+    first = _first_0301_rows(r).select(*PERIOD_KEYS, *[F.col(k).alias(a) for a, k in alias.items()])
+    return semi_join(first, target.select(*PERIOD_KEYS), PERIOD_KEYS)
 
 
 def kri08_portfolio_performance(r: Returns) -> DataFrame:
     """Deviation of the net portfolio return from the GFIM benchmark, in percent of GFIM."""
-    cur, rows = r.month("0301")
-    net = first_row(rows.select(*PERIOD_KEYS, "row_no",
-                                parse_number(cell("total portfolio return (net return)")).alias("net")),
-                    PERIOD_KEYS)
+    cur = r.current("0301")
+    net = _first_0301(r, cur, {"net": "total portfolio return (net return)"})
     bench_rows = semi_join(r.filing("0603").filed, cur.select(*PERIOD_KEYS), PERIOD_KEYS)
     g = first_row(bench_rows.select(*PERIOD_KEYS, "row_no", parse_number(cell("gfim")).alias("g")), PERIOD_KEYS)
-    j = cur.join(net.drop("row_no"), PERIOD_KEYS).join(g.drop("row_no"), PERIOD_KEYS)
+    j = cur.join(net, PERIOD_KEYS).join(g.drop("row_no"), PERIOD_KEYS)
     j = j.filter(F.col("g").isNotNull() & (F.col("g") != 0))
     metric = F.abs((F.col("net").cast("double") - F.col("g").cast("double")) / F.col("g").cast("double") * 100)
     j = j.withColumn("metric", metric).filter(F.col("metric").isNotNull())

@@ -23,8 +23,8 @@ from ..functions.parse import parse_long
 from ..functions.text import norm_entity, norm_label
 from ..session import bounded_broadcast, cut_lineage
 from ..sources.tables import STAGED_CODES, Tables
-from .filing import (batch_summary, current_period, filed_rows, month_slice, normalize_envelope,
-                     quarter_slice)
+from .filing import (BATCH_KEYS, batch_summary, current_period, month_slice, newest_batches,
+                     normalize_envelope, quarter_slice, semi_join)
 from .submissions import Submissions
 
 CODE_TO_TABLE = {v: k for k, v in STAGED_CODES.items()}
@@ -55,9 +55,14 @@ class Filing:
     def summary(self) -> DataFrame:
         return self._keep(batch_summary(self.rows))
 
+    @cached_property
+    def newest(self) -> DataFrame:
+        """Keys (entity, year, label, batch) of the newest batch of every period."""
+        return self._keep(newest_batches(self.summary).select(*BATCH_KEYS))
+
     @cached_property
     def filed(self) -> DataFrame:
-        return filed_rows(self.rows, self.summary)
+        return semi_join(self.rows, self.newest, BATCH_KEYS)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -73,6 +78,14 @@ class Returns:
         self.materialize = materialize
         self._filings: dict[str, Filing] = {}
         self._scores: dict[int, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = {}
+
+    def memo(self, key: str, build) -> DataFrame:
+        """A small derived table shared by several indicators, built and materialised once."""
+        if key not in self._memo:
+            df = build()
+            self._memo[key] = cut_lineage(df) if self.materialize else df
+        return self._memo[key]
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -60,13 +60,15 @@ def reject_rows(sub: Submissions) -> DataFrame:
     return m.join(e, ["upload_id", "sheet_name", "row_no"], "full_outer")
 
 
-def run_validation(t: Tables, root: str, run_time: dt.datetime, run_id: int) -> DataFrame:
+def run_validation(t: Tables, root: str, run_time: dt.datetime, run_id: int,
+                   sub: Submissions | None = None) -> DataFrame:
     """Judge every received workbook once; write rejects and append the validation log.
 
     Input files are left where they are; the routed path is recorded in the log.
-    Returns the verdicts as written.
+    Returns the verdicts as written. ``sub`` reuses plans already built for
+    the same tables.
     """
-    sub = Submissions(t)
+    sub = sub or Submissions(t)
     verdicts = cut_lineage(sub.verdicts.withColumn("run_id", F.lit(run_id).cast("long")))
     rejects = reject_rows(sub).withColumn("run_id", F.lit(run_id).cast("long"))
     storage.overwrite_partitions(rejects, f"{root}/load_control/rejects", ["run_id"])
@@ -103,7 +105,8 @@ def dataset_columns(staged: DataFrame) -> dict[str, list[str]]:
     return {r["dataset"]: list(r["ks"]) for r in keys.collect()}
 
 
-def run_staging(t: Tables, root: str, run_id: int) -> DataFrame:
+def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = None,
+                staged_maps: DataFrame | None = None) -> DataFrame:
     """Stage every VALID workbook not yet in the ledger, then record it in the ledger.
 
     Each dataset goes to its own table ``stage/dataset_NNNN``, partitioned by
@@ -111,18 +114,19 @@ def run_staging(t: Tables, root: str, run_id: int) -> DataFrame:
     typed envelope, and new columns simply appear as nulls for older batches.
     A rerun of the same run overwrites its own partitions; the ledger is
     written last, so a batch is visible only once all its sheets are written.
-    Returns the staged cells (one row per non-empty cell).
+    Returns the staged cells (one row per non-empty cell). ``sub`` and
+    ``staged_maps`` reuse plans or tables already built for the same inbox.
     """
     spark = t.spark
-    sub = Submissions(t)
+    sub = sub or Submissions(t)
+    maps = staged_maps if staged_maps is not None else sub.staged_maps
     ledger_path = f"{root}/load_control/ledger"
     todo = sub.staged_uploads.join(sub.fingerprints, "upload_id")
     if storage.exists(spark, ledger_path):
         done = spark.read.parquet(ledger_path).select("fingerprint")
         todo = todo.join(done, "fingerprint", "left_anti")
     todo = cut_lineage(todo.select("upload_id"))
-    staged = cut_lineage(sub.staged_maps.join(todo.withColumnRenamed("upload_id", "batch_id"), "batch_id",
-                                              "left_semi"))
+    staged = cut_lineage(maps.join(todo.withColumnRenamed("upload_id", "batch_id"), "batch_id", "left_semi"))
     for code, cols in dataset_columns(staged).items():
         rows = staged.filter(F.col("dataset") == code)
         wide = rows.select(

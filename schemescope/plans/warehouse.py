@@ -188,13 +188,14 @@ def seed_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Insert the risk categories, indicators and impact bands once (insert-only)."""
     added = [
         ("risk_category", storage.insert_new(risk_categories(spark), f"{root}/business/risk_category",
-                                             ["risk_category_id"])),
-        ("risk", storage.insert_new(risk_indicators(spark), f"{root}/business/risk", ["kri_id"])),
+                                             ["risk_category_id"], count=True)),
+        ("risk", storage.insert_new(risk_indicators(spark), f"{root}/business/risk", ["kri_id"], count=True)),
     ]
     storage.insert_new(risk_categories(spark), f"{root}/datamart/risk_category", ["risk_category_id"])
     storage.insert_new(risk_indicators(spark), f"{root}/datamart/risk", ["kri_id"])
     added.append(("impact_factor_values", storage.insert_new(
-        impact_bands(spark), f"{root}/datamart/impact_factor_values", ["impact_code", "aum_limit_from"])))
+        impact_bands(spark), f"{root}/datamart/impact_factor_values", ["impact_code", "aum_limit_from"],
+        count=True)))
     return spark.createDataFrame(added, "table_name string, rows_added long")
 
 

@@ -139,12 +139,14 @@ def read_csv_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_submissions(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_folder(spark, "validate")
-    return jobs.run_validation(tables_for(spark, root), out, RUN_TIME, run_id=1)
+    r = returns_for(spark, root)
+    return jobs.run_validation(r.t, out, RUN_TIME, run_id=1, sub=r.sub)
 
 
 def stage_submissions(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_folder(spark, "stage")
-    return jobs.run_staging(tables_for(spark, root), out, run_id=1)
+    r = returns_for(spark, root)
+    return jobs.run_staging(r.t, out, run_id=1, sub=r.sub, staged_maps=r.staged)
 
 
 def snapshot_register(spark: SparkSession, root: str) -> DataFrame:

@@ -63,6 +63,23 @@ def flag_corrupt(uploads: DataFrame) -> DataFrame:
             .select("upload_id", "file_name", "read_error"))
 
 
+def scan_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """List the workbook and CSV files under ``root`` (recursively) as upload rows.
+
+    Uses the ``binaryFile`` source for its file listing only: the content
+    column is never selected, so no file body is read. Paths are relative to
+    ``root``; ``upload_id`` is a stable hash of the relative path.
+    """
+    prefix = re.escape(root.rstrip("/").lstrip("/")) + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length", "modificationTime"))
+    rel = F.regexp_replace(F.col("path"), "^.*?" + prefix, "")
+    name = F.regexp_extract(rel, r"([^/]+)$", 1)
+    listed = files.select(F.xxhash64(rel).alias("upload_id"), rel.alias("file_path"), name.alias("file_name"),
+                          F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
+    return listed.filter(F.col("file_name").rlike(WORKBOOK_NAME) | F.lower(F.col("file_name")).endswith(".csv"))
+
+
 def read_csv_submissions(spark: SparkSession, uploads: DataFrame, root: str) -> DataFrame:
     """Read the CSV uploads stored under ``root`` into sheet rows.
 

@@ -78,8 +78,28 @@ def aum_sheet(upload_id: int, entity: str, aum: str, header_extra=None, rows_ext
     return sheet(upload_id, "Dataset_0301", header, [row])
 
 
+ENVELOPE_SCHEMA = ("reportcode string, entity_id string, entityname string, referenceperiodyear long, "
+                   "referenceperiod string, batch_id long, row_no long, loaded_at timestamp")
+STAGED_SCHEMAS = {
+    "contributions": ENVELOPE_SCHEMA + ", surname string, first_name string, other_names string, "
+    "social_security_number string, ghana_card_number string, employee_number string, date_of_birth string, "
+    "employer_name string, hired_date string, pay_period string, contributions_allocation_date string, "
+    "contributions_receipt_date string, original_date_earned string, contribution_amount decimal(20,2), "
+    "contribution_receivables decimal(20,2), basic_salary decimal(20,2)",
+    "complaints": ENVELOPE_SCHEMA + ", compliant_id_number string, type_of_complaints string, "
+    "employment_status string",
+    "holdings": ENVELOPE_SCHEMA + ", date_of_investment string, maturity_date string, reporting_date string, "
+    "coupon_rate_percent double, face_value_ghs decimal(20,2), market_value_ghs decimal(20,2), "
+    "accrued_interest_for_the_month decimal(20,2), amount_impaired_ghs decimal(20,2)",
+    "accrued_benefits": ENVELOPE_SCHEMA + ", ssnit_employer_enrolment_number string, ghana_card_id string, "
+    "value_d decimal(20,2)",
+}
+
+
 def tables(spark: SparkSession, uploads: list[tuple], sheet_rows: list[tuple], rule_rows=None) -> Tables:
     frames = register(spark)
+    for name, schema in STAGED_SCHEMAS.items():
+        frames[name] = spark.createDataFrame([], schema)
     frames["uploads"] = spark.createDataFrame(uploads, UPLOADS_SCHEMA)
     frames["sheet_rows"] = spark.createDataFrame(sheet_rows, SHEET_SCHEMA)
     frames["field_rules"] = rules(spark, rule_rows)

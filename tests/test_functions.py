@@ -47,3 +47,22 @@ def test_names(spark):
     r = df.select(norm_name(F.col("a")), norm_entity(F.col("b")), norm_label(F.col("c"))).first()
     assert tuple(r) == ("entity_id", "SCH001", "November")
     assert indicator_id("KRI", 7) == "KRI_ID_0007" and indicator_id("STAT", 14) == "STAT_ID_0014"
+
+
+def test_scan_and_read_csv_submissions(spark, tmp_path):
+    from schemescope.sources.workbooks import read_csv_submissions, scan_submissions
+    inbox = tmp_path / "inbox" / "p1"
+    inbox.mkdir(parents=True)
+    # Made-up submission files for the test.
+    (inbox / "Dataset_0404-SCH000001-SEP_2024.csv").write_text(
+        "ReportCode,Entity_ID,Amount\n0404,SCH000001,10\n0404,SCH000001,\"1,5\"\n")
+    (inbox / "Return_SCH000001.xlsx").write_bytes(b"not really a workbook")
+    (inbox / "notes.txt").write_text("ignored")
+    listed = scan_submissions(spark, str(tmp_path))
+    names = sorted(r.file_name for r in listed.collect())
+    assert names == ["Dataset_0404-SCH000001-SEP_2024.csv", "Return_SCH000001.xlsx"]
+    rows = read_csv_submissions(spark, listed, str(tmp_path)).orderBy("row_no").collect()
+    assert [(r.sheet_name, r.row_no, list(r.cells)) for r in rows] == [
+        ("Dataset_0404", 0, ["ReportCode", "Entity_ID", "Amount"]),
+        ("Dataset_0404", 1, ["0404", "SCH000001", "10"]),
+        ("Dataset_0404", 2, ["0404", "SCH000001", "1,5"])]
