@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_name, strip
-from ..session import bounded_broadcast
+from ..session import bounded_broadcast, cut_lineage
 from ..sources.tables import Tables
 from ..sources.workbooks import (base_name, dataset_code, extension, is_data_sheet,
                                  workbook_uploads)
@@ -99,12 +99,19 @@ class Submissions:
     """Plans of one validation run over ``uploads`` and ``sheet_rows``.
 
     ``strict``: a dataset with mandatory rules is checked against them; when
-    false every dataset is checked on the envelope only.
+    false every dataset is checked on the envelope only. ``materialize``: the
+    small per-sheet and per-file tables (profiles, sheet facts, fingerprints,
+    verdicts) are written once to the checkpoint folder and shared.
     """
 
-    def __init__(self, tables: Tables, strict: bool = True):
+    def __init__(self, tables: Tables, strict: bool = True, materialize: bool = True):
         self.t = tables
         self.strict = strict
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a small per-sheet or per-file table once; its consumers plan on a scan."""
+        return cut_lineage(df) if self.materialize else df
 
     # ------------------------------------------------------------------ inputs
     @cached_property
@@ -191,11 +198,11 @@ class Submissions:
         req = self.required_lists
         p = self.headers.join(F.broadcast(req), "dataset", "left")
         fields = F.coalesce(F.col("req_fields"), F.array().cast("array<string>"))
-        return p.select(
+        return self._keep(p.select(
             "*",
             F.transform(fields, lambda f: F.array_position(F.col("names"), f).cast("int")).alias("req_pos"),
             F.filter(fields, lambda f: ~F.array_contains(F.col("names"), f)).alias("missing_columns"),
-            F.array_position(F.col("names"), F.lit("entity_id")).cast("int").alias("entity_pos"))
+            F.array_position(F.col("names"), F.lit("entity_id")).cast("int").alias("entity_pos")))
 
     # -------------------------------------------------------------- data rows
     @cached_property
@@ -241,11 +248,11 @@ class Submissions:
                     F.count_if(F.col("entity").isNull()).alias("null_ids")))
         p = self.profile.select("upload_id", "sheet_name", "dataset", "missing_columns", "variant_collision")
         j = p.join(agg, ["upload_id", "sheet_name"], "left")
-        return j.select("upload_id", "sheet_name", "dataset", "missing_columns", "variant_collision",
+        return self._keep(j.select("upload_id", "sheet_name", "dataset", "missing_columns", "variant_collision",
                         F.coalesce("null_cells", F.lit(0)).cast("long").alias("null_cells"),
                         F.coalesce("filled", F.lit(0)).cast("long").alias("filled"),
                         F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
-                        F.coalesce("null_ids", F.lit(0)).cast("long").alias("null_ids"))
+                        F.coalesce("null_ids", F.lit(0)).cast("long").alias("null_ids")))
 
     @cached_property
     def check_mandatory(self) -> DataFrame:
@@ -265,8 +272,8 @@ class Submissions:
         """Per sheet: the most frequent non-null entity id; ties go to the smallest."""
         counts = (self.filled_rows.filter(F.col("entity").isNotNull())
                   .groupBy("upload_id", "sheet_name", "entity").agg(F.count(F.lit(1)).alias("n")))
-        return (counts.groupBy("upload_id", "sheet_name")
-                .agg(F.min_by("entity", F.struct(-F.col("n"), F.col("entity"))).alias("modal_id")))
+        return self._keep(counts.groupBy("upload_id", "sheet_name")
+                          .agg(F.min_by("entity", F.struct(-F.col("n"), F.col("entity"))).alias("modal_id")))
 
     @cached_property
     def registered_ids(self) -> DataFrame:
@@ -407,7 +414,7 @@ class Submissions:
         j = files.join(agg, "upload_id", "left")
         parts = [F.coalesce(F.col("n"), F.lit(0)).cast("string")] + [
             F.coalesce(F.col(f"x{i}"), F.lit(0)).cast("string") for i in range(4)]
-        return j.select("upload_id", F.sha2(F.concat_ws(",", *parts), 256).alias("fingerprint"))
+        return self._keep(j.select("upload_id", F.sha2(F.concat_ws(",", *parts), 256).alias("fingerprint")))
 
     @cached_property
     def dedupe_run(self) -> DataFrame:
@@ -451,10 +458,10 @@ class Submissions:
         fn = F.col("file_name")
         routed = F.when(reason.isNull(), fn).otherwise(F.concat(base_name(fn), reason, extension(fn)))
         v = j.withColumn("status", status)
-        return v.select("upload_id", "file_name", "file_path", "received_at", "status",
+        return self._keep(v.select("upload_id", "file_name", "file_path", "received_at", "status",
                         code_of(F.col("status")).alias("error_code"), routed.alias("routed_name"),
                         F.coalesce("mandatory_fail", F.lit(False)).alias("mandatory_fail"),
-                        F.coalesce("entity_fail", F.lit(False)).alias("entity_fail"))
+                        F.coalesce("entity_fail", F.lit(False)).alias("entity_fail")))
 
     @cached_property
     def stage_verdicts(self) -> DataFrame:
@@ -466,8 +473,8 @@ class Submissions:
         status = (F.when(F.coalesce("duplicate", F.lit(False)), F.lit("RESUBMISSION"))
                   .when(F.coalesce("collision", F.lit(False)), F.lit("DUPLICATE_COLUMN"))
                   .otherwise(F.lit("VALID")))
-        return j.select("upload_id", "file_name", status.alias("status")).withColumn(
-            "code", code_of(F.col("status")))
+        return self._keep(j.select("upload_id", "file_name", status.alias("status")).withColumn(
+            "code", code_of(F.col("status"))))
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -518,7 +525,7 @@ class Submissions:
         """
         ts = F.lit(cutoff).cast("timestamp")
         before = self.t.with_frames(uploads=self.t.uploads.filter(F.col("received_at") < ts))
-        earlier = Submissions(before, self.strict)
+        earlier = Submissions(before, self.strict, self.materialize)
         ledger = (earlier.verdicts.filter(F.col("status") == "VALID").select("upload_id")
                   .join(earlier.dedupe_run.filter(~F.col("duplicate")).select("upload_id"), "upload_id")
                   .join(self.fingerprints, "upload_id").select("fingerprint").distinct()
