@@ -83,3 +83,28 @@ def test_kri10_cap_is_strict(spark):
     t = tables(spark, [upload(1, "a.xlsx", 1), upload(2, "b.xlsx", 2)], rows)
     got = {x.entity_id: (x.metric, x.score) for x in K.kri10_investment_limits(Returns(t, materialize=False)).collect()}
     assert got == {"SCH000001": (0.0, 1), "SCH000002": (1.0, 4)}
+
+
+def test_kri17_december_to_january_unchanged_scores_3(spark):
+    from tests.builders import ENVELOPE, sheet, tables, upload
+    header = ENVELOPE + ["Total Balance as at Reporting Date"]
+    rows = (sheet(1, "Dataset_0406", header, [["0406", "SCH000001", "N", "2024", "December", "60"],
+                                              ["0406", "SCH000001", "N", "2024", "December", "40"]])
+            + sheet(2, "Dataset_0406", header, [["0406", "SCH000001", "N", "2025", "January", "100"]])
+            + sheet(3, "Dataset_0406", header, [["0406", "SCH000002", "N", "2025", "January", "0"]]))
+    t = tables(spark, [upload(1, "a.xlsx", 1), upload(2, "b.xlsx", 2), upload(3, "c.xlsx", 3)], rows)
+    got = {x.entity_id: (x.referenceperiodyear, x.referenceperiod, x.metric, x.score)
+           for x in K.kri17_suspense_account(Returns(t, materialize=False)).collect()}
+    assert got == {"SCH000001": (2025, "January", 0.0, 3)}
+
+
+def test_kri25_continuity_points(spark):
+    from tests.builders import ENVELOPE, sheet, tables, upload
+    header = ENVELOPE + ["Availability of a BCP", "Testing of BCP", "Remediation/Mitigation"]
+    rows = (sheet(1, "Dataset_0504", header, [["0504", "CT0001", "N", "2024", "Annual", "Yes", " no", "yes"],
+                                              ["0504", "CT0001", "N", "2024", "Annual", "NO", "NO", "NO"]])
+            + sheet(2, "Dataset_0504", header, [["0504", "CT0002", "N", "2024", "Annual", "NO", "YES", "YES"]]))
+    t = tables(spark, [upload(1, "a.xlsx", 1), upload(2, "b.xlsx", 2)], rows)
+    got = {x.entity_id: (x.referenceperiod, x.metric, x.score)
+           for x in K.kri25_business_continuity(Returns(t, materialize=False)).collect()}
+    assert got == {"CT0001": ("Annual", 4.0, 3), "CT0002": ("Annual", 6.0, 4)}
