@@ -102,3 +102,54 @@ FROM filed
 WHERE entity_id IN (SELECT scheme_id FROM schemes)
 GROUP BY entity_id, referenceperiodyear, referenceperiod, trim(employer_name)
 """
+
+KRI01_LATE_CONTRIBUTIONS_SQL = f"""
+WITH {filed_cte('contributions', 'contributions_receipt_date')},
+m AS (
+  SELECT filed.entity_id,
+         max(CASE WHEN regexp_full_match(trim(contributions_receipt_date), '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}')
+                  THEN day(try_strptime(trim(contributions_receipt_date), '%d/%m/%Y')) END) AS metric
+  FROM filed JOIN cur ON filed.entity_id = cur.entity_id AND filed.referenceperiodyear = cur.referenceperiodyear
+                     AND filed.referenceperiod = cur.referenceperiod
+  GROUP BY filed.entity_id)
+SELECT cur.entity_id, cur.referenceperiodyear, cur.referenceperiod, 'KRI_ID_0001' AS kri_id,
+       CAST(m.metric AS DOUBLE) AS metric, CASE WHEN m.metric <= 14 THEN 1 ELSE 4 END AS score
+FROM cur JOIN m ON cur.entity_id = m.entity_id
+WHERE m.metric IS NOT NULL AND cur.entity_id IN (SELECT scheme_id FROM schemes)
+"""
+
+STREAM_CONTRIBUTION_TOTALS_SQL = """
+SELECT upper(trim(entity_id)) AS entity_id, referenceperiodyear,
+       upper(substr(trim(referenceperiod), 1, 1)) || lower(substr(trim(referenceperiod), 2)) AS referenceperiod,
+       CAST(sum(contribution_amount) AS DECIMAL(38,2)) AS amount, count(*) AS rows,
+       count(DISTINCT batch_id) AS batches
+FROM contributions GROUP BY 1, 2, 3
+"""
+
+
+def _correction_one(table: str) -> str:
+    return f"""
+SELECT * FROM (
+WITH rows AS (
+  SELECT t.reportcode, t.batch_id, t.row_no, t.loaded_at, t.entity_id,
+         t.referenceperiodyear * 12 + months.m - 1 AS pidx
+  FROM {table} t LEFT JOIN (SELECT lower(name) AS name, m FROM {MONTHS_VALUES})
+    AS months ON lower(trim(t.referenceperiod)) = months.name),
+b AS (
+  SELECT reportcode AS dataset, batch_id, upper(trim(arg_min(entity_id, row_no))) AS entity_id,
+         max(pidx) AS period_index, min(loaded_at) AS batch_time
+  FROM rows GROUP BY reportcode, batch_id),
+w AS (
+  SELECT *, max(period_index) OVER (PARTITION BY dataset, entity_id ORDER BY batch_time, batch_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM b WHERE period_index IS NOT NULL)
+SELECT dataset, batch_id, entity_id, CAST(period_index AS BIGINT) AS period_index,
+       CAST(latest_before AS BIGINT) AS latest_before,
+       CAST(date_diff('day', last_day(make_date(CAST(period_index // 12 AS BIGINT),
+                                                CAST(period_index % 12 + 1 AS BIGINT), 1)),
+                      CAST(batch_time AS DATE)) AS BIGINT) AS lag_days
+FROM w WHERE latest_before > period_index)"""
+
+
+CORRECTION_FILINGS_SQL = " UNION ALL ".join(
+    _correction_one(t) for t in ["contributions", "complaints", "holdings", "accrued_benefits"])

@@ -15,6 +15,9 @@ ORACLE_SQL: dict[str, str] = {
     "current_period": filing_sql.CURRENT_PERIOD_SQL,
     "kri04_lack_of_communication": filing_sql.KRI04_LACK_OF_COMMUNICATION_SQL,
     "employer_remittances": filing_sql.EMPLOYER_REMITTANCES_SQL,
+    "kri01_late_contributions": filing_sql.KRI01_LATE_CONTRIBUTIONS_SQL,
+    "stream_contribution_totals": filing_sql.STREAM_CONTRIBUTION_TOTALS_SQL,
+    "correction_filings": filing_sql.CORRECTION_FILINGS_SQL,
     "repeated_staged_rows": quality.REPEATED_STAGED_ROWS_SQL,
     "missing_returns": quality.MISSING_RETURNS_SQL,
     "scheme_providers": register.SCHEME_PROVIDERS_SQL,

@@ -29,7 +29,8 @@ def contribution_totals(rows: DataFrame) -> DataFrame:
                  F.collect_set("batch_id").alias("batch_ids")))
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def final_totals(df: DataFrame) -> DataFrame:
+    """The published columns of the aggregation: the batch set becomes its size."""
     return df.select("entity_id", "referenceperiodyear", "referenceperiod", "amount", "rows",
                      F.size("batch_ids").cast("long").alias("batches"))
 
@@ -43,11 +44,11 @@ def stream_contribution_totals(spark: SparkSession, input_dir: str, schema, out:
     agg = contribution_totals(reader.parquet(input_dir))
 
     def write(df: DataFrame, epoch: int) -> None:
-        _finish(df).write.mode("overwrite").parquet(f"{out}/totals")
+        final_totals(df).write.mode("overwrite").parquet(f"{out}/totals")
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     if not storage.exists(spark, f"{out}/totals"):
-        return _finish(contribution_totals(spark.createDataFrame([], schema)))
+        return final_totals(contribution_totals(spark.createDataFrame([], schema)))
     return spark.read.parquet(f"{out}/totals")

@@ -12,7 +12,18 @@ import duckdb
 import pytest
 
 import schemescope.queries as q
+from schemescope.sources.tables import load_tables
 from schemescope.sql import ORACLE_SQL
+from schemescope.streaming.contributions import contribution_totals, final_totals
+
+
+def _batch_contribution_totals(spark, root):
+    """The streaming totals' aggregation run as a batch over the whole table."""
+    return final_totals(contribution_totals(load_tables(spark, root).contributions))
+
+
+# Queries whose registered form streams; their batch form is compared here.
+BATCH_FORMS = {"stream_contribution_totals": _batch_contribution_totals}
 
 
 def _norm(v):
@@ -44,7 +55,7 @@ def duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, sf01, name):
-    df = getattr(q, name)(spark, sf01)
+    df = (BATCH_FORMS.get(name) or getattr(q, name))(spark, sf01)
     cols, expected = duck(sf01, ORACLE_SQL[name])
     assert [c.lower() for c in cols] == [c.lower() for c in df.columns]
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
