@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import day_of_month
 from ..functions.periods import month_number, period_index
 from ..functions.text import strip
+from ..session import bounded_broadcast
 from ..sources.tables import STAGED_CODES, STAGED_RETURNS, Tables
 from .filing import filed_rows, normalize_envelope
 
@@ -76,7 +77,7 @@ def missing_returns(t: Tables) -> DataFrame:
                             .alias("pidx"))
              .filter(F.col("pidx").isNotNull()).distinct())
         parts.append(p)
-    have = reduce(DataFrame.unionByName, parts).join(F.broadcast(schemes), "entity_id", "left_semi")
+    have = reduce(DataFrame.unionByName, parts).join(bounded_broadcast(schemes), "entity_id", "left_semi")
     span = have.groupBy("dataset", "entity_id").agg(F.min("pidx").alias("lo"), F.max("pidx").alias("hi"))
     months = span.select("dataset", "entity_id", F.explode(F.sequence("lo", "hi")).alias("pidx"))
     gaps = months.join(have, ["dataset", "entity_id", "pidx"], "left_anti")
@@ -118,7 +119,7 @@ def contribution_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
 def employer_remittances(t: Tables) -> DataFrame:
     """Per scheme, employer and month: amount remitted, members covered, latest receipt day."""
     schemes = t.schemes.select(F.col("scheme_id").alias("entity_id"))
-    rows = filed_rows(_period_groups(t.contributions)).join(F.broadcast(schemes), "entity_id", "left_semi")
+    rows = filed_rows(_period_groups(t.contributions)).join(bounded_broadcast(schemes), "entity_id", "left_semi")
     out = (rows.groupBy("entity_id", "referenceperiodyear", "referenceperiod",
                         strip(F.col("employer_name")).alias("employer_name"))
            .agg(F.sum("contribution_amount").cast("decimal(38,2)").alias("amount"),

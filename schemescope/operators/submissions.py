@@ -160,8 +160,8 @@ class Submissions:
     @cached_property
     def required_lists(self) -> DataFrame:
         """Per dataset: required fields in order, with their error codes (``None`` if uncoded)."""
-        coded = (self.required_fields.join(F.broadcast(self.codes.withColumnRenamed("datafield_name", "field")),
-                                           "field", "left")
+        codes = bounded_broadcast(self.codes.withColumnRenamed("datafield_name", "field"))
+        coded = (self.required_fields.join(codes, "field", "left")
                  .withColumn("code_text", F.coalesce(F.col("code").cast("string"), F.lit("None"))))
         return (coded.groupBy("dataset")
                 .agg(F.sort_array(F.collect_list(F.struct("ordinal", "field", "code_text"))).alias("r"))
@@ -196,7 +196,7 @@ class Submissions:
     def profile(self) -> DataFrame:
         """One row per data sheet: headers plus required-field positions and the entity column."""
         req = self.required_lists
-        p = self.headers.join(F.broadcast(req), "dataset", "left")
+        p = self.headers.join(bounded_broadcast(req), "dataset", "left")
         fields = F.coalesce(F.col("req_fields"), F.array().cast("array<string>"))
         return self._keep(p.select(
             "*",

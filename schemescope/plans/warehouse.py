@@ -289,6 +289,7 @@ def weighted_risk_score(spark: SparkSession, scores: DataFrame, stats: DataFrame
     """
     cats = risk_categories(spark)
     inds = risk_indicators(spark)
+    # The catalogs are fixed literal tables (29 indicators, 6 categories), so broadcasting them is bounded.
     s = (scores.filter((F.col("entity_kind") == "scheme") & F.col("score").isNotNull())
          .join(F.broadcast(inds.select("kri_id", "risk_category_id", "kri_weight")), "kri_id"))
     per_cat = (s.groupBy("entity_id", "risk_category_id")
