@@ -170,8 +170,15 @@ class Submissions:
     # ----------------------------------------------------------- sheet profile
     @cached_property
     def headers(self) -> DataFrame:
-        """Header row of every data sheet, with normalised and de-duplicated names."""
-        h = self.sheet_rows.filter(F.col("row_no") == 0)
+        """Header row of every data sheet, with normalised and de-duplicated names.
+
+        Every data sheet with any row is listed; a sheet without a header row
+        gets no names, so all its required columns count as missing.
+        """
+        sheets = self.sheet_rows.select("upload_id", "sheet_name").distinct()
+        head = self.sheet_rows.filter(F.col("row_no") == 0).select("upload_id", "sheet_name", "cells")
+        h = sheets.join(head, ["upload_id", "sheet_name"], "left").withColumn(
+            "cells", F.coalesce(F.col("cells"), F.array().cast("array<string>")))
         raw = F.col("cells")
         names = F.transform(raw, lambda x: norm_name(x))
         # An exact repeat of a raw header gets ``.k`` on its k-th repeat.

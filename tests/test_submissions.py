@@ -108,3 +108,11 @@ def test_required_fields_fall_back_to_envelope(spark):
     assert got[("0301", 1)] == ("entity_id", "rule") and got[("0301", 3)][0] == "total assets under management"
     assert [got[("0603", i)][0] for i in range(1, 6)] == ["reportcode", "entity_id", "entityname",
                                                          "referenceperiodyear", "referenceperiod"]
+
+
+def test_sheet_without_header_row_fails_mandatory(spark):
+    rows = [(1, "Dataset_0301", 1, ["0301", "SCH000001", "N", "2024", "September", "5"])]
+    sub = _sub(spark, [upload(1, "f.xlsx", 1)], rows)
+    cm = sub.check_mandatory.first()
+    assert not cm.passed and cm.missing_columns == ["entity_id", "reportcode", "total assets under management"]
+    assert sub.verdicts.first().status == "INVALID"
