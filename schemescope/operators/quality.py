@@ -17,7 +17,7 @@ from ..functions.parse import day_of_month
 from ..functions.periods import month_number, period_index
 from ..functions.text import strip
 from ..session import bounded_broadcast
-from ..sources.tables import STAGED_CODES, STAGED_RETURNS, Tables
+from ..sources.tables import STAGED_RETURNS, Tables
 from .filing import filed_rows, normalize_envelope
 
 
@@ -128,10 +128,6 @@ def employer_remittances(t: Tables) -> DataFrame:
     return out.withColumn("late", F.col("latest_day") > 14)
 
 
-def staged_code(name: str) -> str:
-    return STAGED_CODES[name]
-
-
 # Reference SQL (DuckDB) of the reports above, used to test the Spark plans.
 REPEATED_STAGED_ROWS_SQL = " UNION ALL ".join(f"""
 SELECT reportcode AS dataset, batch_id, count(*) AS keys, sum(n - 1) AS extra_rows

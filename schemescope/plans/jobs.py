@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import parse_long
-from ..operators.register import dim_scheme
 from ..operators.returns import Returns
 from ..operators.scoring import kri_evidence, unscored
 from ..operators.statistics import industry_totals, scheme_statistics
@@ -35,11 +34,22 @@ REGISTER_TABLES = ("schemes", "scheme_types", "providers", "appointments")
 
 
 # ------------------------------------------------------------------ rules
-def refresh_rules(t: Tables, root: str) -> DataFrame:
-    """Replace the mandatory-rule table with the cleaned inventory."""
-    rules = refresh_field_rules(t.field_rules)
-    rules.write.mode("overwrite").parquet(f"{root}/load_control/mandatory_fields")
-    return t.spark.read.parquet(f"{root}/load_control/mandatory_fields")
+def refresh_rules(t: Tables, root: str, version: int) -> DataFrame:
+    """Replace the mandatory-rule table with the cleaned inventory, as rule version ``version``.
+
+    Each refresh is a new version partition; readers take the newest
+    (:func:`current_rules`), so replacing never deletes an earlier version.
+    """
+    rules = refresh_field_rules(t.field_rules).withColumn("rules_version", F.lit(version).cast("long"))
+    storage.overwrite_partitions(rules, f"{root}/load_control/mandatory_fields", ["rules_version"])
+    return current_rules(t.spark, root)
+
+
+def current_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The rule table in force: the newest version."""
+    rules = spark.read.parquet(f"{root}/load_control/mandatory_fields")
+    newest = rules.agg(F.max("rules_version").alias("rules_version"))
+    return rules.join(newest, "rules_version", "left_semi").drop("rules_version")
 
 
 # ------------------------------------------------------------- validation
@@ -226,7 +236,3 @@ def publish(r: Returns, root: str, calc_id: int, run_date: dt.date, flag: str) -
     warehouse.seed_catalog(spark, root)
     warehouse.write_parameter_snapshot(r.t, root, calc_id)
     return spark.read.parquet(f"{root}/datamart/fact_scheme_ri").filter(F.col("calc_id") == calc_id)
-
-
-def scheme_names(t: Tables) -> DataFrame:
-    return dim_scheme(t).select("scheme_id", "scheme_name")

@@ -162,7 +162,7 @@ def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
         path = f"{root}/{name}"
         created = not storage.exists(spark, path)
         if created:
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         out.append((name, created, len(schema.fields)))
     return spark.createDataFrame(out, "table_name string, created boolean, columns int")
 

@@ -5,8 +5,8 @@ aggregation keeps, per (scheme, year, month), the running amount, row count
 and the set of batch ids (a handful per month); its state lives in the
 checkpoint, so a restart continues where it stopped and a late batch for an
 old month updates that month. Each trigger writes the complete result table
-(overwrite), so the output after the last trigger is the final answer however
-the input was split.
+under its epoch, so the newest epoch holds the final answer however the input
+was split, and a replayed epoch only rewrites itself.
 """
 
 from __future__ import annotations
@@ -44,11 +44,14 @@ def stream_contribution_totals(spark: SparkSession, input_dir: str, schema, out:
     agg = contribution_totals(reader.parquet(input_dir))
 
     def write(df: DataFrame, epoch: int) -> None:
-        final_totals(df).write.mode("overwrite").parquet(f"{out}/totals")
+        storage.overwrite_partitions(final_totals(df).withColumn("epoch", F.lit(epoch).cast("long")),
+                                     f"{out}/totals", ["epoch"])
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     if not storage.exists(spark, f"{out}/totals"):
         return final_totals(contribution_totals(spark.createDataFrame([], schema)))
-    return spark.read.parquet(f"{out}/totals")
+    totals = spark.read.parquet(f"{out}/totals")
+    newest = totals.agg(F.max("epoch").alias("epoch"))
+    return totals.join(newest, "epoch", "left_semi").drop("epoch")

@@ -71,3 +71,13 @@ def test_publish_twice_changes_nothing(spark):
     assert snap.filter(F.col("calc_id") == 7).count() == 3 * 29
     facts = spark.read.parquet(f"{root}/datamart/fact_scheme_ri")
     assert facts.filter(F.col("kri_id") == "KRI_ID_0010").count() == 2
+
+
+def test_rule_refresh_replaces_by_version(spark):
+    t = _inbox(spark)
+    root = tempfile.mkdtemp(prefix="rules-test-")
+    first = jobs.refresh_rules(t, root, 1).count()
+    fewer = t.with_frames(field_rules=t.field_rules.filter(F.col("datafield_name") != "Entity_ID "))
+    assert jobs.refresh_rules(fewer, root, 2).count() == first - 1
+    versions = spark.read.parquet(f"{root}/load_control/mandatory_fields").select("rules_version").distinct()
+    assert sorted(r[0] for r in versions.collect()) == [1, 2]
