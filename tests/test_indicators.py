@@ -108,3 +108,67 @@ def test_kri25_continuity_points(spark):
     got = {x.entity_id: (x.referenceperiod, x.metric, x.score)
            for x in K.kri25_business_continuity(Returns(t, materialize=False)).collect()}
     assert got == {"CT0001": ("Annual", 4.0, 3), "CT0002": ("Annual", 6.0, 4)}
+
+
+ACCRUED_SCHEMA = ("reportcode string, entity_id string, entityname string, referenceperiodyear long, "
+                  "referenceperiod string, batch_id long, row_no long, loaded_at timestamp, "
+                  "ssnit_employer_enrolment_number string, ghana_card_id string, value_d decimal(20,2)")
+
+
+def test_kri19_unchanged_members(spark):
+    from decimal import Decimal
+    rows = [
+        ("0405", "SCH000001", "N", 2024, "December", 1, 1, ts(5, 12), "E1", "G1", Decimal("10.00")),
+        ("0405", "SCH000001", "N", 2024, "December", 1, 2, ts(5, 12), "E1", "G2", Decimal("20.00")),
+        ("0405", "SCH000001", "N", 2024, "December", 1, 3, ts(5, 12), None, "G3", Decimal("30.00")),
+        ("0405", "SCH000001", "N", 2025, "January", 2, 1, ts(5, 1, 2025), "E1", " G1 ", Decimal("10.00")),
+        ("0405", "SCH000001", "N", 2025, "January", 2, 2, ts(5, 1, 2025), "E1", " G1 ", Decimal("10.00")),
+        ("0405", "SCH000001", "N", 2025, "January", 2, 3, ts(5, 1, 2025), "E1", "G2", Decimal("21.00")),
+        ("0405", "SCH000001", "N", 2025, "January", 2, 4, ts(5, 1, 2025), None, "G3", Decimal("30.00")),
+        ("0405", "SCH000002", "N", 2025, "January", 3, 1, ts(5, 1, 2025), "E1", "G1", Decimal("10.00")),
+    ]
+    r = _returns(spark, accrued_benefits=spark.createDataFrame(rows, ACCRUED_SCHEMA))
+    got = {x.entity_id: (x.referenceperiod, x.metric, x.score) for x in K.kri19_crediting_returns(r).collect()}
+    assert got == {"SCH000001": ("January", 1.0, 4)}
+
+
+HOLDINGS_SCHEMA = ("reportcode string, entity_id string, entityname string, referenceperiodyear long, "
+                   "referenceperiod string, batch_id long, row_no long, loaded_at timestamp, "
+                   "date_of_investment string, maturity_date string, reporting_date string, "
+                   "coupon_rate_percent double, face_value_ghs decimal(20,2), market_value_ghs decimal(20,2), "
+                   "accrued_interest_for_the_month decimal(20,2), amount_impaired_ghs decimal(20,2)")
+
+
+def test_kri15_accrued_interest(spark):
+    from decimal import Decimal
+    # 364 face at rate 1 over 100 days: expected 100; the error is |expected - reported| / 364.
+    rows = [
+        ("0302", "SCH000001", "N", 2024, "October", 1, 1, ts(5), "23/07/2024", None, "31/10/2024", 1.0,
+         Decimal("364.00"), None, Decimal("100.00"), None),
+        ("0302", "SCH000002", "N", 2024, "October", 2, 1, ts(5), "23/07/2024", None, "31/10/2024", 1.0,
+         Decimal("364.00"), None, Decimal("99.00"), None),
+        ("0302", "SCH000003", "N", 2024, "October", 3, 1, ts(5), "N/A", None, "31/10/2024", 1.0,
+         Decimal("364.00"), None, Decimal("99.00"), None),
+    ]
+    r = _returns(spark, holdings=spark.createDataFrame(rows, HOLDINGS_SCHEMA))
+    got = {x.entity_id: (round(x.metric, 6), x.score) for x in K.kri15_accrued_interest(r).collect()}
+    assert got == {"SCH000001": (0.0, 1), "SCH000002": (round(1 / 364, 6), 4)}
+
+
+def test_mitigation_quarter_label_matches_months(spark):
+    from schemescope.operators.scoring import attach_mitigation, mitigation_lookup
+    from tests.builders import ENVELOPE, sheet, tables, upload
+    header = ENVELOPE + ["KRI_ID_0004-Regulatory", "KRI_ID_0005-Regulatory"]
+    rows = (sheet(1, "Dataset_0606", header, [["0606", "SCH000001", "N", "2024", "Q4", "2", "x"]])
+            + sheet(2, "Dataset_0606", header, [["0606", "SCH000001", "N", "2024", "Q4", "3", "1"]]))
+    t = tables(spark, [upload(1, "a.xlsx", 1), upload(2, "b.xlsx", 2)], rows)
+    r = Returns(t, materialize=False)
+    keys = spark.createDataFrame([("SCH000001", 2024, "November"), ("SCH000001", 2024, "March")],
+                                 "entity_id string, referenceperiodyear long, referenceperiod string")
+    got = {(x.referenceperiod, x.kri_id): (x.regulatory_mitigation, x.onsite_mitigation)
+           for x in mitigation_lookup(r, keys).collect()}
+    assert got[("November", "KRI_ID_0004")] == (2, None)
+    assert got[("November", "KRI_ID_0005")] == (None, None)
+    assert ("March", "KRI_ID_0004") not in got
+    filed = attach_mitigation(r).collect()
+    assert {x.referenceperiod for x in filed} == {"Q4"} and len(filed) == 29
