@@ -63,8 +63,10 @@ CURRENT_PERIOD_SQL = " UNION ALL ".join(
     _current_one(t, c) for t, c in [("contributions", "0404"), ("complaints", "0601"), ("holdings", "0302"),
                                     ("accrued_benefits", "0405")])
 
-KRI04_LACK_OF_COMMUNICATION_SQL = f"""
-WITH {filed_cte('complaints', 'type_of_complaints')},
+def complaint_quarter_sql(kri: str, predicate: str, score: str) -> str:
+    """An indicator counting the current quarter's complaints that match ``predicate``."""
+    return f"""
+WITH {filed_cte('complaints', 'type_of_complaints, employment_status')},
 q AS (
   SELECT cur.entity_id, cur.referenceperiodyear,
          CASE WHEN months.m IS NOT NULL THEN (months.m + 2) // 3
@@ -78,17 +80,26 @@ fq AS (
                          THEN CAST(substr(filed.referenceperiod, 2) AS INT) END AS quarter
   FROM filed LEFT JOIN (SELECT * FROM {MONTHS_VALUES}) mm ON mm.name = filed.referenceperiod),
 counts AS (
-  SELECT q.entity_id, q.referenceperiodyear, q.quarter,
-         count(*) FILTER (WHERE lower(trim(fq.type_of_complaints)) = 'lack of communication') AS n
+  SELECT q.entity_id, q.referenceperiodyear, q.quarter, count(*) FILTER (WHERE {predicate}) AS n
   FROM q JOIN fq ON q.entity_id = fq.entity_id AND q.referenceperiodyear = fq.referenceperiodyear
                 AND q.quarter = fq.quarter
   GROUP BY q.entity_id, q.referenceperiodyear, q.quarter)
 SELECT entity_id, referenceperiodyear, 'Q' || CAST(quarter AS VARCHAR) AS referenceperiod,
-       'KRI_ID_0004' AS kri_id, CAST(n AS DOUBLE) AS metric,
-       CASE WHEN n <= 4 THEN 1 WHEN n <= 10 THEN 2 WHEN n <= 20 THEN 3 ELSE 4 END AS score
+       '{kri}' AS kri_id, CAST(n AS DOUBLE) AS metric, {score} AS score
 FROM counts
 """
 
+
+LACK = "lower(trim(fq.type_of_complaints)) = 'lack of communication'"
+FOUR_BANDS = "CASE WHEN n <= 4 THEN 1 WHEN n <= 10 THEN 2 WHEN n <= 20 THEN 3 ELSE 4 END"
+KRI04_LACK_OF_COMMUNICATION_SQL = complaint_quarter_sql("KRI_ID_0004", LACK, FOUR_BANDS)
+KRI05_INACCURATE_INFORMATION_SQL = complaint_quarter_sql(
+    "KRI_ID_0005", "lower(trim(fq.type_of_complaints)) = 'inaccurate information to scheme members'",
+    "CASE WHEN n = 0 THEN 1 ELSE 4 END")
+KRI06_RETIREE_COMMUNICATION_SQL = complaint_quarter_sql(
+    "KRI_ID_0006", LACK + " AND lower(trim(fq.employment_status)) = '59 years and above(upcoming retiree)'",
+    FOUR_BANDS)
+
 EMPLOYER_REMITTANCES_SQL = f"""
 WITH {filed_cte('contributions', 'contribution_amount, employee_number, employer_name, contributions_receipt_date')}
 SELECT entity_id, referenceperiodyear, referenceperiod, trim(employer_name) AS employer_name,

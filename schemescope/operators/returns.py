@@ -14,6 +14,7 @@ indicators that share a dataset share one plan for it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -141,6 +142,23 @@ class Returns:
             norm_label(cell("referenceperiod")).alias("referenceperiod"),
             "batch_id", "row_no", "loaded_at", "values", "ncols")
 
+    def prepare(self, codes: list[str], threads: int = 8) -> None:
+        """Materialise the filing tables of several datasets concurrently.
+
+        Each dataset's summary, newest batches and current periods are small
+        independent jobs; submitting them from a few threads lets the
+        scheduler run them side by side instead of one after another.
+        """
+        if self.materialize:
+            self.staged.count()
+        filings = [self.filing(c) for c in codes]
+
+        def build(f: Filing) -> int:
+            return f.summary.count() + f.newest.count() + f.current.count()
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(build, filings))
+
     def filing(self, code: str) -> Filing:
         if code not in self._filings:
             self._filings[code] = Filing(self.rows(code), self.materialize)

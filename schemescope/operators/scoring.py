@@ -22,6 +22,9 @@ from .register import propagate_to_schemes
 from .returns import Returns
 
 KRI_NUMBERS = list(range(1, 30))
+# Datasets the indicators read, prepared together before a scoring run.
+INDICATOR_DATASETS = ["0404", "0601", "0302", "0405", "0201", "0204", "0205", "0301", "0303", "0401", "0402",
+                      "0403", "0406", "0503", "0504", "0602", "0603", "0604", "0605", "0606", "0607"]
 SCORE_COLUMNS = ["calc_id", "entity_kind", "entity_id", "kri_id", "referenceperiodyear", "referenceperiod",
                  "score", "regulatory_mitigation", "onsite_mitigation"]
 
@@ -77,6 +80,7 @@ def attach_mitigation(r: Returns) -> DataFrame:
 
 def indicator_rows(r: Returns, numbers: list[int] | None = None) -> DataFrame:
     """The union of the scheme and trustee indicators, tagged with ``entity_kind``."""
+    r.prepare(INDICATOR_DATASETS)
     parts = []
     for n, f in {**SCHEME_INDICATORS, **TRUSTEE_INDICATORS}.items():
         if numbers is not None and n not in numbers:

@@ -14,6 +14,8 @@ ORACLE_SQL: dict[str, str] = {
     "latest_batch": filing_sql.LATEST_BATCH_SQL,
     "current_period": filing_sql.CURRENT_PERIOD_SQL,
     "kri04_lack_of_communication": filing_sql.KRI04_LACK_OF_COMMUNICATION_SQL,
+    "kri05_inaccurate_information": filing_sql.KRI05_INACCURATE_INFORMATION_SQL,
+    "kri06_retiree_communication": filing_sql.KRI06_RETIREE_COMMUNICATION_SQL,
     "employer_remittances": filing_sql.EMPLOYER_REMITTANCES_SQL,
     "kri01_late_contributions": filing_sql.KRI01_LATE_CONTRIBUTIONS_SQL,
     "stream_contribution_totals": filing_sql.STREAM_CONTRIBUTION_TOTALS_SQL,
