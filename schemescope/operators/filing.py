@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.periods import month_number, quarter_label, quarter_number
+from ..functions.periods import month_name, month_number, previous_month, quarter_label, quarter_number
 from ..functions.text import norm_entity, norm_label
 
 ENVELOPE = ["reportcode", "entity_id", "entityname", "referenceperiodyear", "referenceperiod"]
@@ -91,6 +91,13 @@ def current_period(rows: DataFrame, summary: DataFrame | None = None) -> DataFra
                         "batch_id"))
 
 
+def previous_month_keys(current: DataFrame) -> DataFrame:
+    """(entity, year, month name) of the calendar month before each entity's current month."""
+    y, m = previous_month(F.col("referenceperiodyear"), F.col("month"))
+    return current.filter(F.col("month").isNotNull()).select(
+        "entity_id", y.alias("referenceperiodyear"), month_name(m).alias("referenceperiod"))
+
+
 def month_slice(filed: DataFrame, current: DataFrame) -> DataFrame:
     """Filed rows of each entity's current period (same year and label)."""
     return semi_join(filed, current.select(*PERIOD_KEYS), PERIOD_KEYS)

@@ -5,8 +5,8 @@ in the indicator's dataset, keep the newest batch of each period (the filing
 rule), aggregate per entity, band the metric. Outputs share one schema:
 ``entity_id, referenceperiodyear, referenceperiod, kri_id, metric, score``.
 
-Entities without usable data get no row; the reason is kept in
-:func:`unscored` for the scoring job's side table.
+Entities without usable data get no row; the scoring run lists them with a
+reason (:func:`~schemescope.operators.scoring.unscored`).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from ..functions.parse import day_of_month, days_between, parse_date, parse_numb
 from ..functions.periods import MONTHS, month_name, month_number, period_index, quarter_number
 from ..functions.scoring import accrued_interest, band, indicator_id
 from ..functions.text import norm_entity, same_text, strip
-from .filing import PERIOD_KEYS, first_row, semi_join, with_quarter
+from .filing import PERIOD_KEYS, first_row, previous_month_keys, semi_join, with_quarter
 from .returns import Returns, cell
 
 OUTPUT = ["entity_id", "referenceperiodyear", "referenceperiod", "kri_id", "metric", "score"]
@@ -348,11 +348,7 @@ def kri17_suspense_account(r: Returns) -> DataFrame:
     cur, rows = r.month("0406")
     bal = parse_number(cell("total balance as at reporting date"))
     now = rows.groupBy("entity_id").agg(F.coalesce(F.sum(bal), F.lit(0)).alias("cur"))
-    idx = period_index(F.col("referenceperiodyear"), F.col("month")) - 1
-    prev_key = cur.filter(F.col("month").isNotNull()).select(
-        "entity_id", F.floor(idx / 12).cast("long").alias("referenceperiodyear"),
-        month_name((idx % 12 + 1).cast("int")).alias("referenceperiod"))
-    prev_rows = semi_join(r.filing("0406").filed, prev_key, PERIOD_KEYS)
+    prev_rows = semi_join(r.filing("0406").filed, previous_month_keys(cur), PERIOD_KEYS)
     prev = prev_rows.groupBy("entity_id").agg(F.coalesce(F.sum(bal), F.lit(0)).alias("prev"))
     j = cur.join(now, "entity_id").join(prev, "entity_id")
     j = j.withColumn("metric", F.col("cur") - F.col("prev"))
@@ -382,11 +378,7 @@ def kri19_crediting_returns(r: Returns) -> DataFrame:
            strip(F.col("ssnit_employer_enrolment_number")).alias("ssnit")]
     now = (rows.select("entity_id", *key, "value_d")
            .filter(F.col("card").isNotNull() & F.col("ssnit").isNotNull() & F.col("value_d").isNotNull()))
-    idx = period_index(F.col("referenceperiodyear"), F.col("month")) - 1
-    prev_key = cur.filter(F.col("month").isNotNull()).select(
-        "entity_id", F.floor(idx / 12).cast("long").alias("referenceperiodyear"),
-        month_name((idx % 12 + 1).cast("int")).alias("referenceperiod"))
-    prev_rows = semi_join(r.filing("0405").filed, prev_key, PERIOD_KEYS)
+    prev_rows = semi_join(r.filing("0405").filed, previous_month_keys(cur), PERIOD_KEYS)
     prev = (prev_rows.select("entity_id", *key, "value_d")
             .filter(F.col("card").isNotNull() & F.col("ssnit").isNotNull() & F.col("value_d").isNotNull()))
     same = now.join(prev, ["entity_id", "card", "ssnit", "value_d"], "left_semi")

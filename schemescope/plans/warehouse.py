@@ -325,8 +325,7 @@ def calculation_inputs(r, calc_id: int) -> DataFrame:
     batch of the previous month (month-on-month indicators) and, for the member
     lists 0401 and 0402, every batch.
     """
-    from ..functions.periods import month_name, period_index
-    from ..operators.filing import PERIOD_KEYS, quarter_slice, semi_join
+    from ..operators.filing import PERIOD_KEYS, previous_month_keys, quarter_slice, semi_join
     codes = ["0404", "0601", "0302", "0405", "0201", "0202", "0203", "0204", "0205", "0208", "0301", "0303",
              "0403", "0406", "0503", "0504", "0602", "0603", "0604", "0605", "0606", "0607"]
     parts = []
@@ -335,11 +334,7 @@ def calculation_inputs(r, calc_id: int) -> DataFrame:
         cur = r.current(code, "trustee" if code in ("0503", "0504") else "scheme")
         month = semi_join(f.rows, cur.select(*PERIOD_KEYS), PERIOD_KEYS)
         quarter = quarter_slice(f.filed, cur)
-        idx = period_index(F.col("referenceperiodyear"), F.col("month")) - 1
-        prev_key = cur.filter(F.col("month").isNotNull()).select(
-            "entity_id", F.floor(idx / 12).cast("long").alias("referenceperiodyear"),
-            month_name((idx % 12 + 1).cast("int")).alias("referenceperiod"))
-        prev = semi_join(f.filed, prev_key, PERIOD_KEYS)
+        prev = semi_join(f.filed, previous_month_keys(cur), PERIOD_KEYS)
         for part in (month, quarter, prev):
             parts.append(part.select("entity_id", "batch_id").withColumn("dataset", F.lit(code)))
     for code in ("0401", "0402"):
