@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_long
+from ..functions.parse import parse_date, parse_long, parse_number
 from ..operators.returns import Returns
 from ..operators.scoring import kri_evidence, unscored
 from ..operators.statistics import industry_totals, scheme_statistics
@@ -115,13 +115,57 @@ def dataset_columns(staged: DataFrame) -> dict[str, list[str]]:
     return {r["dataset"]: list(r["ks"]) for r in keys.collect()}
 
 
+# Header words that type a staged column: money or count first (a header such as
+# "total balance as at reporting date" is an amount), then dates, then numbers.
+AMOUNT_PREFIXES = ("total", "accrued", "amount", "current value", "yearly")
+DATE_WORDS = ("date",)
+NUMBER_WORDS = ("amount", "balance", "benefit", "contribution", "fee", "income", "investment", "liabilit",
+                "nav", "number of", "percentage", "price", "rate", "receivable", "return", "salary", "securities",
+                "shares", "value", "withdrawal", "expenses", "assets", "gfim", "index", "kri_id")
+TEXT_COLUMNS = ("reportcode", "entity_id", "entityname", "referenceperiod")
+
+
+def column_type(name: str) -> str:
+    """Stage type of a submitted column, decided by its header alone (stable across runs)."""
+    if name in TEXT_COLUMNS or name.startswith("type of") or "ghana card" in name or "ssn" in name:
+        return "string"
+    if name.startswith(AMOUNT_PREFIXES):
+        return "decimal"
+    if any(w in name for w in DATE_WORDS):
+        return "date"
+    if any(w in name for w in NUMBER_WORDS):
+        return "decimal"
+    return "string"
+
+
+def typed_columns(cols: list[str]) -> list:
+    """Typed select list for staged cell maps, plus the names of cells whose text failed to cast."""
+    out, failed = [], []
+    for c in cols:
+        raw = F.try_element_at("values", F.lit(c))
+        kind = column_type(c)
+        if kind == "date":
+            typed = parse_date(raw)
+        elif kind == "decimal":
+            typed = parse_number(raw)
+        else:
+            typed = raw
+        out.append(typed.alias(c))
+        if kind != "string":
+            failed.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(c)))
+    fails = F.filter(F.array(*failed), lambda x: x.isNotNull()) if failed else F.array().cast("array<string>")
+    return out + [fails.alias("_cast_failures")]
+
+
 def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = None,
                 staged_maps: DataFrame | None = None) -> DataFrame:
     """Stage every VALID workbook not yet in the ledger, then record it in the ledger.
 
     Each dataset goes to its own table ``stage/dataset_NNNN``, partitioned by
-    run and reference year; columns are the submitted headers (text), with a
-    typed envelope, and new columns simply appear as nulls for older batches.
+    run and reference year; columns are the submitted headers, typed by name
+    (:func:`column_type`: dates, decimals, else text), with ``_cast_failures``
+    naming the cells whose text did not parse; new columns simply appear as
+    nulls for older batches.
     A rerun of the same run overwrites its own partitions; the ledger is
     written last, so a batch is visible only once all its sheets are written.
     Returns the staged cells (one row per non-empty cell). ``sub`` and
@@ -142,7 +186,7 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
         wide = rows.select(
             F.lit(run_id).cast("long").alias("run_id"), "batch_id", "row_no", "loaded_at",
             parse_long(F.try_element_at("values", F.lit("referenceperiodyear"))).alias("referenceperiodyear"),
-            *[F.try_element_at("values", F.lit(c)).alias(c) for c in cols if c != "referenceperiodyear"])
+            *typed_columns([c for c in cols if c != "referenceperiodyear"]))
         storage.overwrite_partitions(wide, f"{root}/stage/dataset_{code}", ["run_id", "referenceperiodyear"])
     log = sub.stage_verdicts.withColumn("run_id", F.lit(run_id).cast("long"))
     storage.overwrite_partitions(log, f"{root}/load_control/stage_log", ["run_id"])

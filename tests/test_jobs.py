@@ -27,6 +27,9 @@ def test_staging_rerun_adds_nothing(spark):
     assert jobs.run_staging(t, root, run_id=2).count() == 0
     staged = spark.read.parquet(f"{root}/stage/dataset_0301")
     assert staged.select("batch_id").distinct().count() == 3
+    types = dict(staged.dtypes)
+    assert types["total assets under management"].startswith("decimal") and types["entity_id"] == "string"
+    assert staged.filter("size(_cast_failures) > 0").count() == 0
     assert spark.read.parquet(f"{root}/load_control/ledger").count() == 3
 
 
