@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.periods import label_order, month_number
-from ..operators.register import dim_scheme, dim_scheme_type, dim_trustee
+from ..operators.register import SCHEME_TYPE_WEIGHT, dim_scheme, dim_scheme_type, dim_trustee
 from ..sources.tables import Tables
 from . import storage
 
@@ -277,16 +277,17 @@ def latest_kri(t: Tables, scores: DataFrame) -> DataFrame:
             .select("entity_kind", "entity_id", "entityname", "p.referenceperiodyear", "p.referenceperiod"))
 
 
-def weighted_risk_score(spark: SparkSession, scores: DataFrame, stats: DataFrame,
-                        industry: DataFrame) -> DataFrame:
-    """One overall risk score per scheme: probability (weighted KRIs) times impact (AUM share band).
+def weighted_risk_score(t: Tables, scores: DataFrame, stats: DataFrame, industry: DataFrame) -> DataFrame:
+    """One overall risk score per scheme: probability x impact x scheme-type weight.
 
-    probability: within each risk category the indicator weights average the
-    scores; categories are then averaged with the category weights, over the
-    categories the scheme has scores in. impact: the factor of the band that
-    holds the scheme's share of industry assets under management (statistic 1)
-    for the same period. The scheme-type weight scales the result.
+    probability (1-4): within each risk category the indicator weights average
+    the scheme's scores; the categories it has scores in are then averaged with
+    the category weights. impact (1-4): the factor of the impact band holding
+    the scheme's share of industry assets under management (statistic 1) for
+    the same period; 1 when the share is unknown. The scheme-type weight comes
+    from the scheme-type dimension.
     """
+    spark = t.spark
     cats = risk_categories(spark)
     inds = risk_indicators(spark)
     # The catalogs are fixed literal tables (29 indicators, 6 categories), so broadcasting them is bounded.
@@ -308,12 +309,16 @@ def weighted_risk_score(spark: SparkSession, scores: DataFrame, stats: DataFrame
     b = IMPACT_BANDS
     impact = (F.when(F.col("share") < float(b[0][2]), b[0][3]).when(F.col("share") < float(b[1][2]), b[1][3])
               .when(F.col("share") < float(b[2][2]), b[2][3]).otherwise(b[3][3]))
-    share = share.withColumn("impact", F.when(F.col("share").isNotNull(), impact).otherwise(F.lit(1)))
-    weight = 0.125
-    j = prob.join(share, "entity_id", "left")
-    return j.select("entity_id", "probability", F.coalesce("share", F.lit(None).cast("double")).alias("aum_share"),
-                    F.coalesce("impact", F.lit(1)).cast("int").alias("impact"),
-                    (F.col("probability") * F.coalesce("impact", F.lit(1)) * weight * 8).alias("risk_score"),
+    share = share.withColumn("impact", F.when(F.col("share").isNotNull(), impact))
+    weights = (dim_scheme(t).select(F.col("scheme_id").alias("entity_id"), "scheme_type_code")
+               .join(dim_scheme_type(t).select(F.col("scheme_type_id_code").alias("scheme_type_code"),
+                                               "scheme_type_weight"), "scheme_type_code", "left"))
+    j = prob.join(share, "entity_id", "left").join(weights, "entity_id", "left")
+    weight = F.coalesce(F.col("scheme_type_weight"), F.lit(SCHEME_TYPE_WEIGHT).cast("decimal(10,4)")).cast("double")
+    impact_f = F.coalesce(F.col("impact"), F.lit(1))
+    return j.select("entity_id", "probability", F.col("share").alias("aum_share"),
+                    impact_f.cast("int").alias("impact"), weight.alias("scheme_type_weight"),
+                    (F.col("probability") * impact_f * weight).alias("risk_score"),
                     F.col("scored_kris").cast("long"))
 
 

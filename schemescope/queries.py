@@ -322,7 +322,8 @@ def scheme_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_risk_score(spark: SparkSession, root: str) -> DataFrame:
     stats = scheme_statistics(spark, root)
-    return warehouse.weighted_risk_score(spark, _scores(spark, root), stats, statistics.industry_totals(stats))
+    return warehouse.weighted_risk_score(tables_for(spark, root), _scores(spark, root), stats,
+                                         statistics.industry_totals(stats))
 
 
 # ------------------------------------------------------------- reports

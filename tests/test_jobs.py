@@ -84,3 +84,27 @@ def test_rule_refresh_replaces_by_version(spark):
     assert jobs.refresh_rules(fewer, root, 2).count() == first - 1
     versions = spark.read.parquet(f"{root}/load_control/mandatory_fields").select("rules_version").distinct()
     assert sorted(r[0] for r in versions.collect()) == [1, 2]
+
+
+def test_weighted_risk_score(spark):
+    from decimal import Decimal
+
+    from schemescope.operators.statistics import industry_totals
+    from tests.builders import register
+    from schemescope.sources.tables import Tables
+    t = Tables(spark, None, register(spark))
+    scores = spark.createDataFrame(
+        [("scheme", "SCH000001", "KRI_ID_0001", 1), ("scheme", "SCH000001", "KRI_ID_0002", 4),
+         ("scheme", "SCH000001", "KRI_ID_0003", 2), ("trustee", "CT0001", "KRI_ID_0024", 4)],
+        "entity_kind string, entity_id string, kri_id string, score int")
+    stats = spark.createDataFrame(
+        [("SCH000001", "STAT_ID_0001", 2024, "May", Decimal("30")),
+         ("SCH000002", "STAT_ID_0001", 2024, "May", Decimal("70"))],
+        "entity_id string, statki_id string, referenceperiodyear long, referenceperiod string, value decimal(38,6)")
+    out = warehouse.weighted_risk_score(t, scores, stats, industry_totals(stats)).collect()
+    assert len(out) == 1
+    row = out[0]
+    # Employer category: (1*50 + 4*50) / 100 = 2.5 at weight 0.12; market conduct: 2 at weight 0.13.
+    assert abs(row.probability - (2.5 * 0.12 + 2 * 0.13) / 0.25) < 1e-9
+    assert (row.impact, row.scored_kris) == (4, 3)
+    assert abs(row.risk_score - row.probability * 4 * 0.125) < 1e-9
