@@ -181,13 +181,15 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
         todo = todo.join(done, "fingerprint", "left_anti")
     todo = cut_lineage(todo.select("upload_id"))
     staged = cut_lineage(maps.join(todo.withColumnRenamed("upload_id", "batch_id"), "batch_id", "left_semi"))
+    writes = []
     for code, cols in dataset_columns(staged).items():
         rows = staged.filter(F.col("dataset") == code)
         wide = rows.select(
             F.lit(run_id).cast("long").alias("run_id"), "batch_id", "row_no", "loaded_at",
             parse_long(F.try_element_at("values", F.lit("referenceperiodyear"))).alias("referenceperiodyear"),
             *typed_columns([c for c in cols if c != "referenceperiodyear"]))
-        storage.overwrite_partitions(wide, f"{root}/stage/dataset_{code}", ["run_id", "referenceperiodyear"])
+        writes.append((wide, f"{root}/stage/dataset_{code}", ["run_id", "referenceperiodyear"]))
+    storage.overwrite_partitions_all(writes)
     log = sub.stage_verdicts.withColumn("run_id", F.lit(run_id).cast("long"))
     storage.overwrite_partitions(log, f"{root}/load_control/stage_log", ["run_id"])
     ledger = record_submissions(sub).join(todo, "upload_id", "left_semi").withColumn(
@@ -237,15 +239,13 @@ def run_scoring(r: Returns, root: str, calc_id: int, run_time: dt.datetime) -> D
                        f"{root}/business/calculation", ["calc_id"])
     ind = r.indicators
     scores = r.scores(calc_id)
-    for kind in ("scheme", "trustee"):
-        part = scores.filter(F.col("entity_kind") == kind).drop("entity_kind")
-        storage.overwrite_partitions(part, f"{root}/business/{kind}_kri", ["calc_id"])
-    stats = scheme_statistics(r).withColumn("calc_id", F.lit(calc_id).cast("long"))
-    storage.overwrite_partitions(stats, f"{root}/business/statistics", ["calc_id"])
-    storage.overwrite_partitions(kri_evidence(ind).withColumn("calc_id", F.lit(calc_id).cast("long")),
-                                 f"{root}/business/kri_evidence", ["calc_id"])
-    storage.overwrite_partitions(unscored(r, ind).withColumn("calc_id", F.lit(calc_id).cast("long")),
-                                 f"{root}/business/unscored", ["calc_id"])
+    run = F.lit(calc_id).cast("long")
+    writes = [(scores.filter(F.col("entity_kind") == kind).drop("entity_kind"), f"{root}/business/{kind}_kri",
+               ["calc_id"]) for kind in ("scheme", "trustee")]
+    writes += [(scheme_statistics(r).withColumn("calc_id", run), f"{root}/business/statistics", ["calc_id"]),
+               (kri_evidence(ind).withColumn("calc_id", run), f"{root}/business/kri_evidence", ["calc_id"]),
+               (unscored(r, ind).withColumn("calc_id", run), f"{root}/business/unscored", ["calc_id"])]
+    storage.overwrite_partitions_all(writes)
     return scores
 
 
@@ -268,14 +268,13 @@ def publish(r: Returns, root: str, calc_id: int, run_date: dt.date, flag: str) -
     warehouse.create_warehouse_tables(spark, root)
     scores = read_scores(spark, root, calc_id)
     stats = spark.read.parquet(f"{root}/business/statistics").filter(F.col("calc_id") == calc_id)
-    storage.overwrite_partitions(warehouse.fact_scheme_ri(scores, calc_id, run_date, flag),
-                                 f"{root}/datamart/fact_scheme_ri", ["calc_id"])
-    storage.overwrite_partitions(warehouse.fact_trustee_ri(scores, calc_id, run_date, flag),
-                                 f"{root}/datamart/fact_trustee_ri", ["calc_id"])
-    storage.overwrite_partitions(warehouse.fact_stat_ki(stats, calc_id, run_date, flag),
-                                 f"{root}/datamart/fact_stat_ki", ["calc_id"])
     totals = industry_totals(stats).withColumn("calc_id", F.lit(calc_id).cast("long"))
-    storage.overwrite_partitions(totals, f"{root}/datamart/stat_ki_sum", ["calc_id"])
+    storage.overwrite_partitions_all([
+        (warehouse.fact_scheme_ri(scores, calc_id, run_date, flag), f"{root}/datamart/fact_scheme_ri", ["calc_id"]),
+        (warehouse.fact_trustee_ri(scores, calc_id, run_date, flag), f"{root}/datamart/fact_trustee_ri",
+         ["calc_id"]),
+        (warehouse.fact_stat_ki(stats, calc_id, run_date, flag), f"{root}/datamart/fact_stat_ki", ["calc_id"]),
+        (totals, f"{root}/datamart/stat_ki_sum", ["calc_id"])])
     warehouse.load_dimensions(r.t, root)
     warehouse.seed_catalog(spark, root)
     warehouse.write_parameter_snapshot(r.t, root, calc_id)
