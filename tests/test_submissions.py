@@ -116,3 +116,16 @@ def test_sheet_without_header_row_fails_mandatory(spark):
     cm = sub.check_mandatory.first()
     assert not cm.passed and cm.missing_columns == ["entity_id", "reportcode", "total assets under management"]
     assert sub.verdicts.first().status == "INVALID"
+
+
+def test_repartitioning_changes_nothing(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from schemescope.sources.tables import load_tables
+    t = load_tables(spark, sf001)
+    shuffled = t.with_frames(sheet_rows=t.sheet_rows.repartition(7, F.rand(seed=3)),
+                             uploads=t.uploads.repartition(5, F.rand(seed=4)))
+    a, b = Submissions(t, materialize=False), Submissions(shuffled, materialize=False)
+    assert sorted(a.fingerprints.collect()) == sorted(b.fingerprints.collect())
+    cols = ["upload_id", "status", "error_code", "routed_name"]
+    assert sorted(a.verdicts.select(*cols).collect()) == sorted(b.verdicts.select(*cols).collect())
