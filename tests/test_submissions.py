@@ -129,3 +129,14 @@ def test_repartitioning_changes_nothing(spark, sf001):
     assert sorted(a.fingerprints.collect()) == sorted(b.fingerprints.collect())
     cols = ["upload_id", "status", "error_code", "routed_name"]
     assert sorted(a.verdicts.select(*cols).collect()) == sorted(b.verdicts.select(*cols).collect())
+
+
+def test_every_workbook_gets_one_verdict(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from schemescope.sources.tables import load_tables
+    t = load_tables(spark, sf001)
+    v = Submissions(t).verdicts
+    workbooks = t.uploads.filter(F.col("file_name").rlike(r"(?i)\.(xlsx|xls)$")).count()
+    assert v.count() == workbooks == v.select("upload_id").distinct().count()
+    assert v.filter(F.col("status").isNull() | F.col("error_code").isNull()).count() == 0
