@@ -73,10 +73,12 @@ class Filing:
 class Returns:
     """All returns of one inbox and register, by dataset code."""
 
-    def __init__(self, tables: Tables, submissions: Submissions | None = None, materialize: bool = True):
+    def __init__(self, tables: Tables, submissions: Submissions | None = None, materialize: bool = True,
+                 staged: DataFrame | None = None):
         self.t = tables
         self.sub = submissions or Submissions(tables)
         self.materialize = materialize
+        self._staged = staged
         self._filings: dict[str, Filing] = {}
         self._scores: dict[int, DataFrame] = {}
         self._memo: dict[str, DataFrame] = {}
@@ -94,8 +96,12 @@ class Returns:
 
         Materialised once in the shared checkpoint folder: every sheet-based
         indicator and statistic reads this table rather than re-planning the
-        validation lineage.
+        validation lineage. A scoring run after a staging job passes the
+        committed stage instead (:func:`~schemescope.plans.jobs.committed_stage`),
+        so the inbox is not validated again.
         """
+        if self._staged is not None:
+            return self._staged
         m = self.sub.staged_maps
         return cut_lineage(m) if self.materialize else m
 

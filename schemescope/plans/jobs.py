@@ -2,7 +2,8 @@
 
 1. :func:`refresh_rules` - clean the field inventory into the mandatory-rule table.
 2. :func:`run_validation` - one verdict per received workbook, reject rows, validation log.
-3. :func:`run_staging` - load VALID workbooks into one table per dataset, then the ledger.
+3. :func:`run_staging` - load VALID workbooks into one table per dataset, then the ledger;
+   :func:`committed_stage` reads back what the ledger committed.
 4. :func:`snapshot_register` - stamped full copy of the register.
 5. :func:`create_tables` / :func:`load_dimensions` - warehouse set-up and dimensions.
 6. :func:`run_scoring` - a calculation run: indicators, mitigation, statistics, evidence.
@@ -189,6 +190,8 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
             parse_long(F.try_element_at("values", F.lit("referenceperiodyear"))).alias("referenceperiodyear"),
             *typed_columns([c for c in cols if c != "referenceperiodyear"]))
         writes.append((wide, f"{root}/stage/dataset_{code}", ["run_id", "referenceperiodyear"]))
+    writes.append((staged.withColumn("run_id", F.lit(run_id).cast("long")), f"{root}/stage/staged_rows",
+                   ["run_id"]))
     storage.overwrite_partitions_all(writes)
     log = sub.stage_verdicts.withColumn("run_id", F.lit(run_id).cast("long"))
     storage.overwrite_partitions(log, f"{root}/load_control/stage_log", ["run_id"])
@@ -199,6 +202,18 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
                           "loaded_at"))
 
 
+def committed_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows (cell maps) of every batch the ledger has committed, across runs.
+
+    This is what a scoring run reads after staging: rows of a run whose ledger
+    entry is missing (an interrupted run) are not visible.
+    """
+    rows = spark.read.parquet(f"{root}/stage/staged_rows")
+    ledger = spark.read.parquet(f"{root}/load_control/ledger").select(
+        F.col("upload_id").alias("batch_id"), "run_id")
+    return rows.join(ledger, ["batch_id", "run_id"], "left_semi").drop("run_id")
+
+
 # --------------------------------------------------------------- register
 def snapshot_register(t: Tables, root: str, snapshot_id: int) -> DataFrame:
     """Append a full copy of each register table under ``snapshot_id``; earlier copies stay."""

@@ -31,6 +31,11 @@ def test_staging_rerun_adds_nothing(spark):
     assert types["total assets under management"].startswith("decimal") and types["entity_id"] == "string"
     assert staged.filter("size(_cast_failures) > 0").count() == 0
     assert spark.read.parquet(f"{root}/load_control/ledger").count() == 3
+    committed = jobs.committed_stage(spark, root)
+    assert committed.count() == 3
+    r = Returns(t, staged=committed)
+    from schemescope.operators import indicators as K
+    assert {x.entity_id for x in K.kri10_investment_limits(r).collect()} == {"SCH000001", "SCH000002"}
 
 
 def test_insert_only_keeps_first_value(spark):
