@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemescope.llm import credentials, decontaminate, embeddings, languages, licenses, packing, toxicity, urls
+from schemescope.llm import credentials, decontaminate, embeddings, languages, licenses, packing, shingles, toxicity, urls
 from schemescope.llm.workers import use_package
 
 
@@ -67,3 +67,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of similar embeddings."""
     return embeddings.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def text_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingles.similarity_groups(_table(spark, folder, "documents"), words=3, percent=90)
