@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemescope.llm import credentials, decontaminate, embeddings, languages, licenses, packing, shingles, toxicity, urls
+from schemescope.llm import credentials, decontaminate, embeddings, languages, licenses, packing, repeats, shingles, toxicity, urls
 from schemescope.llm.workers import use_package
 
 
@@ -72,3 +72,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingles.similarity_groups(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses if passages of 50 bytes that earlier documents hold are removed."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")
