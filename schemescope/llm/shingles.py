@@ -28,9 +28,9 @@ from schemescope.llm.components import connected_components
 from schemescope.llm.rows import row_key
 from schemescope.session import bounded_broadcast, cut_lineage
 
-GROUPS = 64
+GROUPS = 128
 _FANOUT = 32
-_CHUNK = 100_000
+_CHUNK = 30_000
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -112,8 +112,8 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 often = _contained(s, frequent)
                 first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
-                counts = np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32)
-                out.append((node, len(s), counts.tobytes(), np.concatenate([s[~often], s[often]])[:first].view(np.int64)))
+                out.append((node, len(s), _packed_counts(s),
+                            np.concatenate([s[~often], s[often]])[:first].view(np.int64)))
             yield pd.DataFrame({"id": rows["id"], "h": rows["h"]}).assign(
                 **dict(zip(("node", "n", "counts", "first"), map(list, zip(*out)))))
 
@@ -122,8 +122,16 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.struct("id", "h").alias("row"), "node", "n", "counts", "first")
 
 
+def _packed_counts(shingles: np.ndarray) -> bytes:
+    counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _counts(packed: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(packed), dtype=np.uint32).reshape(-1, GROUPS)
+    """Counts of each set; one that a byte can't hold is taken as unlimited."""
+    counts = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, GROUPS).astype(np.int32)
+    counts[counts == 255] = 1 << 22
+    return counts
 
 
 def _possible(common: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -254,13 +262,16 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
               .filter("lo <> hi").select("shingle", "lo"))
     members = cut_lineage(first.join(shared, "shingle"))
     points = points.select("node", "n", "counts")
+    sizes, counts = points.select("node", "n"), points.select("node", "counts")
 
     @F.pandas_udf("boolean")
     def possible(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
         return pd.Series(_possible(np.minimum(_counts(x), _counts(y)).sum(axis=1), n.to_numpy(), m.to_numpy(), percent))
 
     stars = (members.filter("node <> lo").select(F.col("node").alias("a"), F.col("lo").alias("b")).distinct()
-             .join(points.toDF("a", "n", "x"), "a").join(points.toDF("b", "m", "y"), "b")
+             .join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
+             .filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
+             .join(counts.toDF("a", "x"), "a").join(counts.toDF("b", "y"), "b")
              .filter(possible("x", "y", "n", "m")).select("a", "b"))
     links = _verified(stars, docs, profiles, words, percent)
     rest = _open_pairs(members.select("shingle", "node"), points, connected_components(links), percent)
