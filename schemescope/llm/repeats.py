@@ -21,12 +21,12 @@ stretches are dealt by their own hash instead.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,10 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_BORDERS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)  # smallest numbers of 2 to 8 bytes
 
 
+def _pressed(text: bytes) -> bytes:
+    return zstandard.compress(text, 3)
+
+
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(29))
@@ -70,6 +74,25 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - span)], values[width - span:])
 
 
+def _anchors(data: np.ndarray, size: int, block: int = 100_000) -> np.ndarray:
+    """Anchor of the stretch at each position, a number of 48 bits. Blocks keep the arrays in the processor's cache."""
+    n = len(data) - size + 1
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *(
+        _window_minima(_string_hashes(data[i:min(i + block, n) + size - 1], _GRAM), size - _GRAM + 1) >> np.uint64(16)
+        for i in range(0, n, block))])
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Keys of 48 bits as 6 bytes each."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // 6, 8), dtype=np.uint8)
+    out[:, :6] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 @dataclass
 class Shard:
     """Texts of some documents, end to end, and the runs of stretches that share an anchor."""
@@ -82,7 +105,7 @@ class Shard:
     @classmethod
     def unpack(cls, ids: bytes, sizes: bytes, text: bytes, size: int) -> "Shard":
         return cls(np.frombuffer(ids, dtype=np.int64), np.frombuffer(sizes, dtype=np.int64),
-                   np.frombuffer(zlib.decompress(text), dtype=np.uint8), size)
+                   np.frombuffer(zstandard.decompress(text), dtype=np.uint8), size)
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(start, number of stretches, document's place, anchor) of each run."""
@@ -90,7 +113,7 @@ class Shard:
         n = len(self.data) - self.size + 1
         if n <= 0:
             return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),)
-        anchors = _window_minima(_string_hashes(self.data, _GRAM), self.size - _GRAM + 1)
+        anchors = _anchors(self.data, self.size)
         change = np.ones(n, dtype=bool)
         change[1:] = anchors[1:] != anchors[:-1]
         begins = ends - self.sizes
@@ -119,7 +142,7 @@ class Shard:
         new_key = key[at]
         alone = np.flatnonzero(often[at])
         if len(alone):
-            new_key[alone] = _string_hashes(self.data, self.size)[new_start[alone]]
+            new_key[alone] = _string_hashes(self.data, self.size)[new_start[alone]] >> np.uint64(16)
         return new_start, new_count, doc[at], new_key
 
     def distinct(self, start: np.ndarray, count: np.ndarray, doc: np.ndarray, key: np.ndarray,
@@ -129,9 +152,7 @@ class Shard:
         Returns the place of each run among those sent, and for those sent one run
         that shows the text, the smallest document id and the bucket, by bucket.
         """
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(self.data.astype(np.uint64) + _ODD) * _powers(len(self.data)))])
-        end = start + count + self.size - 1
-        text = (sums[end] - sums[start]) * _inverse_powers(len(self.data))[start]
+        text = _text_hashes(self.data, start, start + count + self.size - 1)
         bucket = (key % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((self.ids[doc], text, count, key, bucket))
         new = np.ones(len(order), dtype=bool)
@@ -159,6 +180,12 @@ def _inverse_powers(n: int) -> np.ndarray:
     return _powers(n, pow(int(_ODD), -1, 1 << 64))
 
 
+def _text_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each text ``start`` to ``end``, wherever it stands."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_mix(data.astype(np.uint64) + _ODD) * _powers(len(data)))])
+    return (sums[end] - sums[start]) * _inverse_powers(len(data))[start]
+
+
 def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(values), dtype=bool)
@@ -267,7 +294,61 @@ def _first_holders(data: np.ndarray, counts: np.ndarray, ids: np.ndarray, size:
 
 
 def earlier_holders(data: np.ndarray, counts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
-    """Whether a smaller id than its own run's holds each stretch. Runs stand end to end in ``data``."""
+    """Whether a smaller id than its own run's holds each stretch. Runs stand end to end in ``data``.
+
+    Runs of equal text are merged. Only runs that may share a stretch with a run of
+    another text need to be sorted.
+    """
+    lengths = counts + size - 1
+    begins = np.cumsum(lengths) - lengths
+    text = _text_hashes(data, begins, begins + lengths)
+    order = np.lexsort((ids, text, counts))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (text[order[1:]] != text[order[:-1]]) | (counts[order[1:]] != counts[order[:-1]])
+    kind = np.empty(len(order), dtype=np.int64)
+    kind[order] = np.cumsum(new) - 1
+    first = order[new]  # of each text, the run with the smallest id
+    several = np.flatnonzero(_may_share(data, begins[first], lengths[first], size))
+    least = np.repeat(ids[first], counts[first])
+    offset = np.cumsum(counts[first]) - counts[first]
+    if len(several):
+        runs = first[several]
+        at = _ranges(offset[several], counts[runs])
+        least[at] = _smallest_holders(data[_ranges(begins[runs], lengths[runs])], counts[runs], ids[runs], size)
+    return least[_ranges(offset[kind], counts)] < np.repeat(ids, counts)
+
+
+def _may_share(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Whether each run, all of different texts, may have a stretch in common with another.
+
+    A common stretch holds the common anchor, and half of what else it holds lies
+    on one side of it. So two such runs agree on that much text to the left or to the
+    right of the anchor. An anchor that a run holds twice leaves open where the
+    stretches meet; all of its runs count.
+    """
+    hashes = _string_hashes(data, _GRAM) >> np.uint64(16)
+    first = begins[:, None] + np.arange(size - _GRAM + 1)
+    place = first[:, 0] + hashes[first].argmin(axis=1)
+    anchor = hashes[place]
+    inside = lengths - _GRAM + 1
+    again = hashes[_ranges(begins, inside)] == np.repeat(anchor, inside)
+    twice = np.add.reduceat(again, np.cumsum(inside) - inside, dtype=np.int64) > 1
+    out = _member(anchor, np.unique(anchor[twice]))
+    side = (size - _GRAM + 1) // 2
+    for left in (place - side, place):
+        fits = np.flatnonzero((left >= begins) & (left + side + _GRAM <= begins + lengths))
+        _, same, n = np.unique(_text_hashes(data, left[fits], left[fits] + side + _GRAM), return_inverse=True, return_counts=True)
+        out[fits] |= n[same] > 1
+    return out
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges of ``count`` numbers from ``start``, one range after the other."""
+    return np.arange(int(count.sum())) + np.repeat(start - (np.cumsum(count) - count), count)
+
+
+def _smallest_holders(data: np.ndarray, counts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
+    """Smallest id that holds each stretch, with one suffix array for each part of the data."""
     lengths = counts + size - 1
     part = (np.cumsum(lengths) - lengths) // _PART
     found = []
@@ -275,20 +356,18 @@ def earlier_holders(data: np.ndarray, counts: np.ndarray, ids: np.ndarray, size:
         own = np.flatnonzero(part == p)
         begin = int(lengths[:own[0]].sum())
         text = data[begin:begin + int(lengths[own].sum())]
-        kind, example, least = _first_holders(text, counts[own], ids[own], size)
-        found.append((own, kind, text, example, least))
-    if len(found) > 1:  # classes of all parts, in the order of their text
-        strings = [_strings(text, example, size) for _, _, text, example, _ in found]
-        everything = np.concatenate(strings)
-        order = np.argsort(everything, kind="stable")
-        merged = everything[order]
-        new = np.ones(len(merged), dtype=bool)
-        new[1:] = merged[1:] != merged[:-1]
-        least = np.minimum.reduceat(np.concatenate([f[4] for f in found])[order], np.flatnonzero(new))
-        merged = merged[new]
-        found = [(*f[:4], least[np.searchsorted(merged, s)]) for f, s in zip(found, strings)]
-    return np.concatenate([np.zeros(0, dtype=bool), *(
-        least[kind] < np.repeat(ids[own], counts[own]) for own, kind, _, _, least in found)])
+        found.append((text, *_first_holders(text, counts[own], ids[own], size)))
+    if len(found) == 1:
+        return found[0][3][found[0][1]]
+    # the classes of all parts are merged in the order of their text
+    strings = [_strings(text, example, size) for text, _, example, _ in found]
+    every = np.concatenate(strings)
+    order = np.argsort(every, kind="stable")
+    merged = every[order]
+    new = np.ones(len(merged), dtype=bool)
+    new[1:] = merged[1:] != merged[:-1]
+    least = np.minimum.reduceat(np.concatenate([f[3] for f in found])[order], np.flatnonzero(new))
+    return np.concatenate([least[np.searchsorted(merged[new], s)][f[1]] for f, s in zip(found, strings)])
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -307,7 +386,7 @@ def _pack_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         def shard() -> pd.DataFrame:
             return pd.DataFrame({"shard": [number], "ids": [np.array(ids, dtype=np.int64).tobytes()],
                                  "sizes": [np.array([len(t) for t in texts], dtype=np.int64).tobytes()],
-                                 "text": [zlib.compress(b"".join(texts), 1)]})
+                                 "text": [_pressed(b"".join(texts))]})
 
         for b in batches:
             for i, t in zip(b["doc_id"].astype("Int64"), b["text"]):
@@ -323,12 +402,13 @@ def _pack_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(pack, "shard long, ids binary, sizes binary, text binary")
 
 
-def _borders(bucket: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted bucket numbers, and the end."""
-    return np.searchsorted(bucket, np.arange(buckets + 1))
+def _parts(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(bucket, begin, end) of each stretch of equal numbers in sorted bucket numbers."""
+    at = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else bucket
+    yield from zip(bucket[at].tolist(), at.tolist(), [*at[1:].tolist(), len(bucket)])
 
 
-def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000, bucket_bytes: int = 64_000_000,
+def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000, bucket_bytes: int = 1_500_000,
                    hot: int = 500) -> DataFrame:
     """What is left of each document (doc_id, text) without the passages of earlier ones.
 
@@ -341,7 +421,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
     """
     shards = cut_lineage(_pack_shards(docs, shard_bytes))
     n_bytes = shards.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(64, 3 * n_bytes // bucket_bytes)
+    buckets = max(64, n_bytes // bucket_bytes)  # compressed; each gets several times that
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -356,20 +436,19 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 by_bucket = np.argsort(bucket, kind="stable")
                 key, n = key[by_bucket], n[by_bucket].astype(np.uint32)
-                at = _borders(bucket[by_bucket], buckets)
-                yield pd.DataFrame([(k, r.shard, key[i:j].tobytes(), n[i:j].tobytes())
-                                    for k, (i, j) in enumerate(zip(at, at[1:])) if i < j],
+                yield pd.DataFrame([(k, r.shard, _pack_keys(key[i:j]), n[i:j].tobytes())
+                                    for k, i, j in _parts(bucket[by_bucket])],
                                    columns=["bucket", "shard", "keys", "n"])
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, dtype=np.uint64) for k in rows["keys"]]
+        keys = [_unpack_keys(k) for k in rows["keys"]]
         every = np.concatenate(keys)
         order = np.argsort(every)
         distinct, at = np.unique(every[order], return_index=True)
         n = np.add.reduceat(np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in rows["n"]])[order].astype(np.int64), at)
         often, many = distinct[n > 1], distinct[n > hot]
-        return pd.DataFrame({"shard": rows["shard"], "shared": [k[_member(k, often)].tobytes() for k in keys],
-                             "hot": [k[_member(k, many)].tobytes() for k in keys]})
+        return pd.DataFrame({"shard": rows["shard"], "shared": [_pack_keys(k[_member(k, often)]) for k in keys],
+                             "hot": [_pack_keys(k[_member(k, many)]) for k in keys]})
 
     known = cut_lineage(
         shards.mapInPandas(anchors, "bucket int, shard long, keys binary, n binary")
@@ -379,7 +458,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
     def sent(r) -> tuple[Shard, tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
         """A shard, its candidate runs, and how they are sent; the same on every call."""
         s = Shard.unpack(r.ids, r.sizes, r.text, size)
-        keys = [np.sort(np.frombuffer(b"".join(x if x is not None else []), dtype=np.uint64)) for x in (r.shared, r.hot)]
+        keys = [np.sort(_unpack_keys(b"".join(x if x is not None else []))) for x in (r.shared, r.hot)]
         runs = s.candidates(*keys)
         return s, runs, s.distinct(*runs, buckets)
 
@@ -387,16 +466,14 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
         for b in batches:
             for r in b.itertuples():
                 s, (start, count, _, _), (_, first, ids, bucket) = sent(r)
-                at = _borders(bucket, buckets)
                 start, count = start[first], count[first]
-                for k, (i, j) in enumerate(zip(at, at[1:])):
-                    if i < j:
-                        text = b"".join(s.data[a:a + c + size - 1].tobytes() for a, c in zip(start[i:j], count[i:j]))
-                        yield pd.DataFrame({"bucket": [k], "shard": [r.shard], "text": [zlib.compress(text, 1)],
-                                            "counts": [count[i:j].astype(np.int64).tobytes()], "ids": [ids[i:j].tobytes()]})
+                yield pd.DataFrame([
+                    (k, r.shard, _pressed(s.data[_ranges(start[i:j], count[i:j] + size - 1)].tobytes()),
+                     count[i:j].astype(np.int64).tobytes(), ids[i:j].tobytes()) for k, i, j in _parts(bucket)],
+                    columns=["bucket", "shard", "text", "counts", "ids"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(map(zlib.decompress, rows["text"])), dtype=np.uint8)
+        data = np.frombuffer(b"".join(map(zstandard.decompress, rows["text"])), dtype=np.uint8)
         counts = [np.frombuffer(c, dtype=np.int64) for c in rows["counts"]]
         earlier = earlier_holders(data, np.concatenate(counts),
                                   np.frombuffer(b"".join(rows["ids"]), dtype=np.int64), size)
@@ -414,9 +491,9 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
             for r in b.itertuples():
                 s, (start, count, doc, _), (place, first, ids, bucket) = sent(r)
                 sizes = count[first]
-                at = _borders(bucket, buckets)
-                bits = [np.unpackbits(np.frombuffer(a["earlier"], dtype=np.uint8), count=int(
-                    sizes[at[a["bucket"]]:at[a["bucket"] + 1]].sum())) for a in (r.answers if r.answers is not None else [])]
+                answers = r.answers if r.answers is not None else []  # in the order of the buckets, as the runs are
+                bits = [np.unpackbits(np.frombuffer(a["earlier"], dtype=np.uint8), count=int(sizes[i:j].sum()))
+                        for a, (_, i, j) in zip(answers, _parts(bucket), strict=True)]
                 earlier = np.concatenate([np.zeros(0, dtype=np.uint8), *bits]).astype(bool)
                 offset = np.cumsum(sizes) - sizes
                 run = np.repeat(np.arange(len(start)), count)
