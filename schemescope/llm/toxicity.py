@@ -104,7 +104,7 @@ def _document_counts(rows: DataFrame, wanted: frozenset[str] | None, least: int)
         for b in batches:
             for t in b["text"]:
                 seen.update(_beginnings(t) if wanted is None else _beginnings(t) & wanted)
-            if len(seen) > 1_000_000:  # partial sums; the aggregation adds them up
+            if len(seen) > 200_000:  # partial sums; the aggregation adds them up
                 yield pd.DataFrame(seen.items(), columns=["entry", "n"])
                 seen = Counter()
         yield pd.DataFrame(seen.items(), columns=["entry", "n"]).astype({"entry": object, "n": "int64"})
