@@ -24,8 +24,9 @@ def parse_number(c: Column, dtype: str = NUMBER_TYPE) -> Column:
 
 
 def parse_long(c: Column) -> Column:
-    """Whole number from text (``2024`` or ``2024.0``); unparsable text is null."""
-    return strip(c).try_cast("decimal(38,6)").try_cast("long")
+    """Whole number from text (``2024`` or ``2024.0``); other text, such as ``2.7``, is null."""
+    number = strip(c).try_cast("decimal(38,6)")
+    return F.when(number == F.floor(number), number.try_cast("long"))
 
 
 def days_between(later: Column, earlier: Column) -> Column:

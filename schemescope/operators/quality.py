@@ -92,13 +92,18 @@ def _period_groups(df: DataFrame) -> DataFrame:
 def approx_distinct_members(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct contributing members per scheme and month (HyperLogLog++).
 
-    ``rsd`` is the relative standard deviation of the sketch; HyperLogLog++ is
-    exact for small counts. The sketch is mergeable, so partial aggregates of a
-    very large scheme combine without moving its rows.
+    ``rsd`` is the relative standard deviation of the sketch. The sketch is
+    mergeable, so partial aggregates of a very large scheme combine without
+    moving its rows. Groups with an estimate below 120, so all with fewer than
+    100 members, are counted exactly.
     """
     rows = _period_groups(t.contributions)
-    return (rows.groupBy("entity_id", "referenceperiodyear", "referenceperiod")
-            .agg(F.approx_count_distinct("ghana_card_number", rsd).alias("members")))
+    keys = ["entity_id", "referenceperiodyear", "referenceperiod"]
+    found = rows.groupBy(*keys).agg(F.approx_count_distinct("ghana_card_number", rsd).alias("members"))
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys]
+    few = rows.alias("r").join(found.filter("members < 120").alias("f"), same, "left_semi")
+    exact = few.groupBy(*keys).agg(F.count_distinct("ghana_card_number").alias("members"))
+    return found.filter("members >= 120").unionByName(exact)
 
 
 def contribution_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:

@@ -18,6 +18,7 @@ keys already present.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,46 +117,28 @@ def dataset_columns(staged: DataFrame) -> dict[str, list[str]]:
     return {r["dataset"]: list(r["ks"]) for r in keys.collect()}
 
 
-# Header words that type a staged column: money or count first (a header such as
-# "total balance as at reporting date" is an amount), then dates, then numbers.
-AMOUNT_PREFIXES = ("total", "accrued", "amount", "current value", "yearly")
-DATE_WORDS = ("date",)
-NUMBER_WORDS = ("amount", "balance", "benefit", "contribution", "fee", "income", "investment", "liabilit",
-                "nav", "number of", "percentage", "price", "rate", "receivable", "return", "salary", "securities",
-                "shares", "value", "withdrawal", "expenses", "assets", "gfim", "index", "kri_id")
-TEXT_COLUMNS = ("reportcode", "entity_id", "entityname", "referenceperiod")
+def declared_types(t: Tables) -> dict[tuple[str, str], str]:
+    """Declared type (text, number or date) by dataset and column: a small table, one row per known column."""
+    return {(r["dataset"], r["column_name"]): r["data_type"] for r in
+            t.dataset_columns.select("dataset", "column_name", "data_type").distinct().collect()}
 
 
-def column_type(name: str) -> str:
-    """Stage type of a submitted column, decided by its header alone (stable across runs)."""
-    if name in TEXT_COLUMNS or name.startswith("type of") or "ghana card" in name or "ssn" in name:
-        return "string"
-    if name.startswith(AMOUNT_PREFIXES):
-        return "decimal"
-    if any(w in name for w in DATE_WORDS):
-        return "date"
-    if any(w in name for w in NUMBER_WORDS):
-        return "decimal"
-    return "string"
+def typed_columns(code: str, cols: list[str], types: dict[tuple[str, str], str]) -> list:
+    """Select list for staged cell maps: each column by its declared type, text if none is declared.
 
-
-def typed_columns(cols: list[str]) -> list:
-    """Typed select list for staged cell maps, plus the names of cells whose text failed to cast."""
+    ``_unparsed`` maps the columns whose text did not parse to that text, so nothing is lost.
+    """
     out, failed = [], []
     for c in cols:
         raw = F.try_element_at("values", F.lit(c))
-        kind = column_type(c)
-        if kind == "date":
-            typed = parse_date(raw)
-        elif kind == "decimal":
-            typed = parse_number(raw)
-        else:
-            typed = raw
+        kind = types.get((code, c), "text")
+        typed = {"date": parse_date, "number": parse_number}.get(kind, lambda x: x)(raw)
         out.append(typed.alias(c))
-        if kind != "string":
-            failed.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(c)))
-    fails = F.filter(F.array(*failed), lambda x: x.isNotNull()) if failed else F.array().cast("array<string>")
-    return out + [fails.alias("_cast_failures")]
+        if kind != "text":
+            failed.append(F.when(raw.isNotNull() & typed.isNull(), F.struct(F.lit(c).alias("column"), raw.alias("text"))))
+    kept = (F.map_from_entries(F.filter(F.array(*failed), lambda x: x.isNotNull())) if failed
+            else F.create_map().cast("map<string,string>"))
+    return out + [kept.alias("_unparsed")]
 
 
 def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = None,
@@ -163,12 +146,12 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
     """Stage every VALID workbook not yet in the ledger, then record it in the ledger.
 
     Each dataset goes to its own table ``stage/dataset_NNNN``, partitioned by
-    run and reference year; columns are the submitted headers, typed by name
-    (:func:`column_type`: dates, decimals, else text), with ``_cast_failures``
-    naming the cells whose text did not parse; new columns simply appear as
-    nulls for older batches.
-    A rerun of the same run overwrites its own partitions; the ledger is
-    written last, so a batch is visible only once all its sheets are written.
+    run, attempt and reference year; columns are the submitted headers with
+    their declared types (:func:`typed_columns`). :func:`read_dataset` reads a
+    table back.
+    Every call is an attempt of its own and only adds partitions, so a retry
+    never touches what an earlier attempt of the run staged. The ledger is
+    written last, and a batch is visible only once its ledger row is.
     Returns the staged cells (one row per non-empty cell). ``sub`` and
     ``staged_maps`` reuse plans or tables already built for the same inbox.
     """
@@ -182,22 +165,23 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
         todo = todo.join(done, "fingerprint", "left_anti")
     todo = cut_lineage(todo.select("upload_id"))
     staged = cut_lineage(maps.join(todo.withColumnRenamed("upload_id", "batch_id"), "batch_id", "left_semi"))
+    attempt = f"a{uuid.uuid4().hex[:12]}"
+    stamp = {"run_id": F.lit(run_id).cast("long"), "attempt": F.lit(attempt)}
+    types = declared_types(t)
     writes = []
     for code, cols in dataset_columns(staged).items():
         rows = staged.filter(F.col("dataset") == code)
         wide = rows.select(
-            F.lit(run_id).cast("long").alias("run_id"), "batch_id", "row_no", "loaded_at",
+            stamp["run_id"].alias("run_id"), stamp["attempt"].alias("attempt"), "batch_id", "row_no", "loaded_at",
             parse_long(F.try_element_at("values", F.lit("referenceperiodyear"))).alias("referenceperiodyear"),
-            *typed_columns([c for c in cols if c != "referenceperiodyear"]))
-        writes.append((wide, f"{root}/stage/dataset_{code}", ["run_id", "referenceperiodyear"]))
-    writes.append((staged.withColumn("run_id", F.lit(run_id).cast("long")), f"{root}/stage/staged_rows",
-                   ["run_id"]))
+            *typed_columns(code, [c for c in cols if c != "referenceperiodyear"], types))
+        writes.append((wide, f"{root}/stage/dataset_{code}", ["run_id", "attempt", "referenceperiodyear"]))
+    writes.append((staged.withColumns(stamp), f"{root}/stage/staged_rows", ["run_id", "attempt"]))
     storage.overwrite_partitions_all(writes)
     log = sub.stage_verdicts.withColumn("run_id", F.lit(run_id).cast("long"))
     storage.overwrite_partitions(log, f"{root}/load_control/stage_log", ["run_id"])
-    ledger = record_submissions(sub).join(todo, "upload_id", "left_semi").withColumn(
-        "run_id", F.lit(run_id).cast("long"))
-    storage.overwrite_partitions(ledger, ledger_path, ["run_id"])
+    ledger = record_submissions(sub).join(todo, "upload_id", "left_semi").withColumns(stamp)
+    storage.overwrite_partitions(ledger, ledger_path, ["run_id", "attempt"])
     return (staged.select("batch_id", "dataset", "row_no", F.explode("values").alias("column", "value"),
                           "loaded_at"))
 
@@ -208,10 +192,17 @@ def committed_stage(spark: SparkSession, root: str) -> DataFrame:
     This is what a scoring run reads after staging: rows of a run whose ledger
     entry is missing (an interrupted run) are not visible.
     """
-    rows = spark.read.parquet(f"{root}/stage/staged_rows")
-    ledger = spark.read.parquet(f"{root}/load_control/ledger").select(
-        F.col("upload_id").alias("batch_id"), "run_id")
-    return rows.join(ledger, ["batch_id", "run_id"], "left_semi").drop("run_id")
+    return _committed(spark, root, spark.read.parquet(f"{root}/stage/staged_rows"))
+
+
+def read_dataset(spark: SparkSession, root: str, code: str) -> DataFrame:
+    """Committed rows of one staged dataset, with the columns of all its batches; missing ones are null."""
+    return _committed(spark, root, spark.read.option("mergeSchema", "true").parquet(f"{root}/stage/dataset_{code}"))
+
+
+def _committed(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    ledger = spark.read.parquet(f"{root}/load_control/ledger").select(F.col("upload_id").alias("batch_id"), "attempt")
+    return rows.join(ledger, ["batch_id", "attempt"], "left_semi").drop("run_id", "attempt")
 
 
 # --------------------------------------------------------------- register
@@ -293,4 +284,5 @@ def publish(r: Returns, root: str, calc_id: int, run_date: dt.date, flag: str) -
     warehouse.load_dimensions(r.t, root)
     warehouse.seed_catalog(spark, root)
     warehouse.write_parameter_snapshot(r.t, root, calc_id)
-    return spark.read.parquet(f"{root}/datamart/fact_scheme_ri").filter(F.col("calc_id") == calc_id)
+    facts = spark.read.parquet(f"{root}/datamart/fact_scheme_ri").filter(F.col("calc_id") == calc_id)
+    return facts.withColumn("calc_id", F.col("calc_id").cast("long"))  # a folder's name gives an int

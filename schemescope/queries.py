@@ -24,9 +24,9 @@ from .plans import jobs, warehouse
 from .plans.context import returns_for, submissions_for, tables_for
 from .session import new_work_folder
 from .sources.tables import STAGED_CODES, STAGED_RETURNS
+from .sources.workbooks import csv_sheet_rows
 from .sources.workbooks import flag_corrupt as _flag_corrupt
 from .sources.workbooks import flag_returned as _flag_returned
-from .sources.workbooks import staged_returns_as_sheet_rows
 
 # Defaults of a scoring and publishing run.
 CALC_ID = 1
@@ -130,11 +130,8 @@ def record_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_csv_submissions(spark: SparkSession, root: str) -> DataFrame:
-    """CSV uploads in sheet-row shape, rebuilt from their staged rows (the files are not kept)."""
-    t = tables_for(spark, root)
-    ids = t.uploads.filter(F.lower(F.col("file_name")).endswith(".csv")).select("upload_id")
-    parts = [staged_returns_as_sheet_rows(t[name], ids, STAGED_CODES[name]) for name in STAGED_RETURNS]
-    return reduce(DataFrame.unionByName, parts)
+    """Returns sent as CSV text, in the shape of workbook sheets."""
+    return csv_sheet_rows(tables_for(spark, root)["csv_files"].withColumnRenamed("csv_id", "upload_id"))
 
 
 def validate_submissions(spark: SparkSession, root: str) -> DataFrame:

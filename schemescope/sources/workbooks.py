@@ -11,8 +11,12 @@ into the same row shape, so they flow through the same validation.
 
 from __future__ import annotations
 
+import csv
+import io
 import re
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,59 +84,47 @@ def scan_submissions(spark: SparkSession, root: str) -> DataFrame:
     return listed.filter(F.col("file_name").rlike(WORKBOOK_NAME) | F.lower(F.col("file_name")).endswith(".csv"))
 
 
-def read_csv_submissions(spark: SparkSession, uploads: DataFrame, root: str) -> DataFrame:
-    """Read the CSV uploads stored under ``root`` into sheet rows.
-
-    Each CSV holds one dataset, named by the text before the first hyphen of its
-    file name (``Dataset_0404-SCH123456-SEP_2024.csv``); ``uploads.file_path`` is
-    relative to ``root``. The first line is the header (row 0) and data rows are
-    numbered from 1 in file order, giving the ``sheet_rows`` shape: upload_id,
-    sheet_name, row_no, cells. Files are read in parallel; a file is read whole
-    by one task (multi-line mode keeps quoted line breaks), so a per-task
-    increasing id gives the line order and ``id - min(id)`` the row number,
-    without a window over the file.
+def csv_sheet_rows(files: DataFrame) -> DataFrame:
+    """Sheet rows of CSV files given as text (upload_id, file_name, content).
+
+    Each file holds one dataset, named by the text before the first hyphen of its
+    name (``Dataset_0404-SCH123456-SEP_2024.csv``). The result has the shape of
+    workbook sheets: upload_id, sheet_name, row_no (0 is the header) and cells.
+    Empty cells are null; a record that is shorter than the header is filled up
+    with nulls, and a longer one keeps all its cells. Quoted cells may hold line
+    breaks, a byte order mark is dropped, and a file that ends inside a quoted cell
+    is left out, as an unreadable workbook is. Null content has no rows.
     """
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for upload_id, sheet_name, content in batch.itertuples(index=False):
+                if content is None:
+                    continue
+                try:
+                    records = list(csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True))
+                except csv.Error:
+                    continue
+                if not records:
+                    continue
+                width = len(records[0])
+                cells = [[c or None for c in r] + [None] * (width - len(r)) for r in records]
+                yield pd.DataFrame({"upload_id": upload_id, "sheet_name": sheet_name, "row_no": range(len(cells)),
+                                    "cells": cells}, columns=["upload_id", "sheet_name", "row_no", "cells"])
+
+    return files.select("upload_id", F.regexp_extract("file_name", r"^([^-]*)", 1), "content").mapInPandas(
+        parse, "upload_id long, sheet_name string, row_no int, cells array<string>")
+
+
+def read_csv_submissions(spark: SparkSession, uploads: DataFrame, root: str) -> DataFrame:
+    """Sheet rows of the CSV uploads stored under ``root``; ``uploads.file_path`` is relative to it."""
     csv_uploads = (uploads.filter(F.lower(F.col("file_name")).endswith(".csv"))
                           .select("upload_id", "file_path", "file_name"))
-    raw = (spark.read.option("header", "false").option("multiLine", "true")
-           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-           .csv(root))
-    cells_cols = list(raw.columns)
     prefix = re.escape(root.rstrip("/").lstrip("/")) + "/"
-    rows = raw.select(
-        F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + prefix, "").alias("file_path"),
-        F.array(*[F.col(c) for c in cells_cols]).alias("cells"),
-        F.monotonically_increasing_id().alias("_line"))
-    first = rows.groupBy("file_path").agg(F.min("_line").alias("_first"))
-    numbered = (rows.join(first, "file_path")
-                    .withColumn("row_no", (F.col("_line") - F.col("_first")).cast("int")))
-    joined = numbered.join(csv_uploads, "file_path")
-    # Trailing cells past the header width are padding from wider files in the same read.
-    width = F.max(F.when(F.col("row_no") == 0, F.size(F.filter("cells", lambda c: c.isNotNull()))))
-    widths = joined.groupBy("upload_id").agg(width.alias("_width"))
-    out = joined.join(widths, "upload_id")
-    sheet = F.regexp_extract(F.col("file_name"), r"^([^-]*)", 1)
-    return out.select("upload_id", sheet.alias("sheet_name"), "row_no",
-                      F.slice("cells", 1, F.col("_width")).alias("cells"))
-
-
-def staged_returns_as_sheet_rows(staged: DataFrame, upload_ids: DataFrame, code: str) -> DataFrame:
-    """A staged CSV return in sheet-row shape, for uploads whose file is no longer at hand.
-
-    ``staged`` has the envelope, ``batch_id`` (the upload), ``row_no`` and the
-    dataset columns; each batch becomes a sheet ``Dataset_<code>`` with a header
-    row built from the column names and one row per staged row, cells as text.
-    """
-    skip = {"batch_id", "row_no", "loaded_at"}
-    cols = [c for c in staged.columns if c not in skip]
-    cells = F.array(*[F.col(c).cast("string") for c in cols])
-    body = staged.select(F.col("batch_id").alias("upload_id"), F.col("row_no").cast("int"), cells.alias("cells"))
-    header = (staged.select(F.col("batch_id").alias("upload_id")).distinct()
-              .select("upload_id", F.lit(0).alias("row_no"),
-                      F.array(*[F.lit(c) for c in cols]).alias("cells")))
-    rows = body.unionByName(header)
-    return (rows.join(upload_ids, "upload_id", "left_semi")
-                .select("upload_id", F.lit(f"Dataset_{code}").alias("sheet_name"), "row_no", "cells"))
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+             .text(root, wholetext=True)
+             .select(F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))),
+                                      "^.*?" + prefix, "").alias("file_path"), F.col("value").alias("content")))
+    return csv_sheet_rows(files.join(csv_uploads, "file_path"))
 
 
 # Reference SQL (DuckDB) of the name-based flags, used to test the Spark plans.

@@ -26,6 +26,9 @@ from ..sources.tables import Tables
 def _handle_batch(t: Tables, out: str, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
     uploads = batch.dropDuplicates(["upload_id"])
+    if storage.exists(spark, f"{out}/verdicts"):  # an upload that is delivered again was handled before
+        handled = spark.read.parquet(f"{out}/verdicts").filter(F.col("epoch") < epoch)
+        uploads = uploads.join(handled.select("upload_id"), "upload_id", "left_anti").select(batch.columns)
     sub = Submissions(t.with_frames(uploads=uploads))
     ledger_path = f"{out}/ledger"
     prior = (spark.read.parquet(ledger_path).filter(F.col("epoch") < epoch)

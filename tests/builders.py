@@ -103,6 +103,9 @@ def tables(spark: SparkSession, uploads: list[tuple], sheet_rows: list[tuple], r
     frames["uploads"] = spark.createDataFrame(uploads, UPLOADS_SCHEMA)
     frames["sheet_rows"] = spark.createDataFrame(sheet_rows, SHEET_SCHEMA)
     frames["field_rules"] = rules(spark, rule_rows)
+    frames["dataset_columns"] = spark.createDataFrame(
+        [("0301", "total assets under management", "number"), ("0301", "bank balances", "number"),
+         ("0301", "corporate trustee", "text")], "dataset string, column_name string, data_type string")
     return Tables(spark, None, frames)
 
 

@@ -66,3 +66,23 @@ def test_scan_and_read_csv_submissions(spark, tmp_path):
         ("Dataset_0404", 0, ["ReportCode", "Entity_ID", "Amount"]),
         ("Dataset_0404", 1, ["0404", "SCH000001", "10"]),
         ("Dataset_0404", 2, ["0404", "SCH000001", "1,5"])]
+
+
+def test_csv_files_of_any_width_come_back_whole(spark):
+    from schemescope.sources.workbooks import csv_sheet_rows
+    # Made-up files: different widths, a blank header, a short record, odd quoting, and one that is cut off.
+    files = [(1, "Dataset_0404-A.csv", "a,b,c\n1,2,3\n"), (2, "Dataset_0601-A.csv", "\ufeffa,b,c,d,e\r\n1,2,3,4,5\r\n"),
+             (3, "Dataset_0404-B.csv", "a,,c\n1,2,3\n4\n"), (4, "Dataset_0404-C.csv", '"a","b"\n"x ""y""","two\nlines"\n'),
+             (5, "Dataset_0404-D.csv", 'a,b\n1,"cut'), (6, "Dataset_0404-E.csv", ""), (7, "Dataset_0404-F.csv", None)]
+    rows = csv_sheet_rows(spark.createDataFrame(files, "upload_id long, file_name string, content string")).collect()
+    got = {i: [list(r.cells) for r in sorted(rows, key=lambda r: r.row_no) if r.upload_id == i] for i in range(1, 8)}
+    assert got == {1: [["a", "b", "c"], ["1", "2", "3"]], 2: [list("abcde"), list("12345")],
+                   3: [["a", None, "c"], ["1", "2", "3"], ["4", None, None]],
+                   4: [["a", "b"], ['x "y"', "two\nlines"]], 5: [], 6: [], 7: []}
+    assert {r.sheet_name for r in rows if r.upload_id == 2} == {"Dataset_0601"}
+
+
+def test_whole_numbers_from_text(spark):
+    from schemescope.functions.parse import parse_long
+    df = spark.createDataFrame([("2024",), (" 2024.0",), ("2.7",), ("x",), (None,)], "v string")
+    assert [r[0] for r in df.select(parse_long(df.v)).collect()] == [2024, 2024, None, None, None]

@@ -29,7 +29,7 @@ def test_staging_rerun_adds_nothing(spark):
     assert staged.select("batch_id").distinct().count() == 3
     types = dict(staged.dtypes)
     assert types["total assets under management"].startswith("decimal") and types["entity_id"] == "string"
-    assert staged.filter("size(_cast_failures) > 0").count() == 0
+    assert staged.filter("size(_unparsed) > 0").count() == 0
     assert spark.read.parquet(f"{root}/load_control/ledger").count() == 3
     committed = jobs.committed_stage(spark, root)
     assert committed.count() == 3
@@ -38,6 +38,22 @@ def test_staging_rerun_adds_nothing(spark):
     assert {x.entity_id for x in K.kri10_investment_limits(r).collect()} == {"SCH000001", "SCH000002"}
 
 
+def test_retry_of_a_run_keeps_what_it_staged_before(spark):
+    rows = {i: aum_sheet(i, "SCH000001", str(100 * i)) for i in (1, 2)}
+    rows[3] = aum_sheet(3, "SCH000002", "n/a", ["Corporate Trustee"], ["Trust One"])  # text in a number column
+    files = [upload(i, f"{i}.xlsx", i) for i in (1, 2, 3)]
+    root = tempfile.mkdtemp(prefix="retry-test-")
+    jobs.run_staging(tables(spark, files[:2], rows[1] + rows[2]), root, run_id=1)
+    jobs.run_staging(tables(spark, files, rows[1] + rows[2] + rows[3]), root, run_id=1)
+    assert sorted(r[0] for r in spark.read.parquet(f"{root}/load_control/ledger").select("upload_id").collect()) == [1, 2, 3]
+    staged = {r.batch_id: r for r in jobs.read_dataset(spark, root, "0301").collect()}
+    assert sorted(staged) == [1, 2, 3]
+    assert staged[3]["corporate trustee"] == "Trust One" and staged[1]["corporate trustee"] is None
+    assert staged[3]["total assets under management"] is None
+    assert staged[3]["_unparsed"] == {"total assets under management": "n/a"}
+    assert jobs.committed_stage(spark, root).count() == 3
+
+
 def test_insert_only_keeps_first_value(spark):
     root = tempfile.mkdtemp(prefix="insert-test-")
     a = spark.createDataFrame([("k1", 1)], "k string, v int")

@@ -47,3 +47,6 @@ def test_ingest_matches_batch_verdicts_after_restart(spark):
     assert got[2] == "RESUBMISSION" and got[5] == "RESUBMISSION"
     staged = spark.read.parquet(f"{out}/staged").select("batch_id").distinct().collect()
     assert sorted(r.batch_id for r in staged) == [1, 3]
+    up.coalesce(1).write.parquet(f"{folder}/p2")  # every upload is delivered once more
+    again = ingest_new_submissions(spark, t, f"{folder}/*", out).collect()
+    assert sorted((r.upload_id, r.status) for r in again) == sorted(want.items())
