@@ -97,5 +97,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item. Columns stay as they are."""
-    hits = find_windows(docs, benchmark, size).select(F.col("row").alias("_row")).distinct()
-    return docs.join(hits, row_key() == F.col("_row"), "left_anti")
+    hits = find_windows(docs, benchmark, size).select("row").distinct()
+    return docs.join(hits, row_key() == hits["row"], "left_anti")

@@ -301,6 +301,6 @@ def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     groups = similar_texts(docs, words, percent).filter("n_shingles > 0")
     gone = groups.filter("row <> group").select("row").distinct()
     repeated = groups.filter("row = group").groupBy("row").count().filter("count > 1").select("row")
-    left = docs.join(gone, row_key() == F.col("row"), "left_anti")
-    twice = left.join(repeated, row_key() == F.col("row"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, row_key() == F.col("row"), "left_anti").unionByName(twice)
+    left = docs.join(gone, row_key() == gone["row"], "left_anti")
+    twice = left.join(repeated, row_key() == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, row_key() == repeated["row"], "left_anti").unionByName(twice)
