@@ -28,7 +28,8 @@ from schemescope.llm.components import connected_components
 from schemescope.llm.rows import row_key
 from schemescope.session import bounded_broadcast, cut_lineage
 
-GROUPS = 128
+# Groups of shingles whose counts are a point's coordinates, and finer ones that check pairs before whole sets are sent.
+GROUPS, FINE_GROUPS = 128, 1024
 _FANOUT = 32
 _CHUNK = 30_000
 
@@ -122,15 +123,15 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.struct("id", "h").alias("row"), "node", "n", "counts", "first")
 
 
-def _packed_counts(shingles: np.ndarray) -> bytes:
-    counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+def _packed_counts(shingles: np.ndarray, groups: int = GROUPS) -> bytes:
+    counts = np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _counts(packed: pd.Series) -> np.ndarray:
+def _counts(packed: pd.Series, groups: int = GROUPS) -> np.ndarray:
     """Counts of each set; one that a byte can't hold is taken as unlimited."""
-    counts = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, GROUPS).astype(np.int32)
-    counts[counts == 255] = 1 << 22
+    counts = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, groups).astype(np.int32)
+    counts[counts == 255] = 1 << 20
     return counts
 
 
@@ -197,10 +198,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in _slices(batches):
-            yield pd.DataFrame({"node": b["node"], "s": [s.tobytes() for s in shingle_sets(b["text"].tolist(), words)]})
+            found = shingle_sets(b["text"].tolist(), words)
+            yield pd.DataFrame({"node": b["node"], "n": [len(s) for s in found], "s": [s.tobytes() for s in found],
+                                "counts": [_packed_counts(s, FINE_GROUPS) for s in found]})
 
     texts = docs.select(row_key().alias("row"), "text").join(bounded_broadcast(rows), "row").select("node", "text")
-    known = cut_lineage(texts.mapInPandas(sets, "node long, s binary").dropDuplicates(["node"]))
+    known = cut_lineage(texts.mapInPandas(sets, "node long, n long, s binary, counts binary").dropDuplicates(["node"]))
+
+    @F.pandas_udf("boolean")
+    def possible(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+        common = [np.minimum(_counts(x[i:i + 1000], FINE_GROUPS), _counts(y[i:i + 1000], FINE_GROUPS)).sum(axis=1)
+                  for i in range(0, len(x), 1000)]
+        return pd.Series(_possible(np.concatenate([np.zeros(0, dtype=np.int64), *common]), n.to_numpy(), m.to_numpy(), percent))
+
+    points = known.select("node", "n", "counts")
+    pairs = cut_lineage(pairs.join(points.toDF("a", "n", "x"), "a").join(points.toDF("b", "m", "y"), "b")
+                        .filter(possible("x", "y", "n", "m")).select("a", "b"))
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
