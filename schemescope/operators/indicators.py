@@ -251,7 +251,9 @@ def kri10_investment_limits(r: Returns) -> DataFrame:
     cols = {f"c{i}": h for i, h in enumerate(INVESTMENT_CAPS)}
     cols["aum"] = AUM
     first = _first_0301(r, cur, cols)
-    above = [F.coalesce((F.col(f"c{i}") > F.col("aum") * F.lit(cap).cast("decimal(6,4)")).cast("int"), F.lit(0))
+    # share > cap, multiplied out to stay exact; the comparison turns round for negative assets
+    sign = F.when(F.col("aum") < 0, -1).otherwise(1)
+    above = [F.coalesce((F.col(f"c{i}") * sign > F.abs("aum") * F.lit(cap).cast("decimal(6,4)")).cast("int"), F.lit(0))
              for i, cap in enumerate(INVESTMENT_CAPS.values())]
     j = cur.join(first, PERIOD_KEYS).filter(F.col("aum").isNotNull() & (F.col("aum") != 0))
     j = j.withColumn("metric", sum(above[1:], above[0]))

@@ -96,7 +96,9 @@ STAGED_SCHEMAS = {
 }
 
 
-def tables(spark: SparkSession, uploads: list[tuple], sheet_rows: list[tuple], rule_rows=None) -> Tables:
+def tables(spark: SparkSession, uploads: list[tuple], sheet_rows: list[tuple], rule_rows=None,
+           **given: DataFrame) -> Tables:
+    """An inbox with its register; ``given`` replaces tables by name, which are empty otherwise."""
     frames = register(spark)
     for name, schema in STAGED_SCHEMAS.items():
         frames[name] = spark.createDataFrame([], schema)
@@ -106,7 +108,7 @@ def tables(spark: SparkSession, uploads: list[tuple], sheet_rows: list[tuple], r
     frames["dataset_columns"] = spark.createDataFrame(
         [("0301", "total assets under management", "number"), ("0301", "bank balances", "number"),
          ("0301", "corporate trustee", "text")], "dataset string, column_name string, data_type string")
-    return Tables(spark, None, frames)
+    return Tables(spark, None, frames | given)
 
 
 CONTRIB_SCHEMA = ("reportcode string, entity_id string, entityname string, referenceperiodyear long, "
