@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_long
 from ..functions.text import norm_entity, norm_label
-from ..session import bounded_broadcast, cut_lineage
+from ..session import REGISTER_BROADCAST_ROWS, bounded_broadcast, cut_lineage
 from ..sources.tables import STAGED_CODES, Tables
 from .filing import (BATCH_KEYS, batch_summary, current_period, month_slice, newest_batches,
                      normalize_envelope, quarter_slice, semi_join)
@@ -63,12 +63,21 @@ class Filing:
 
     @cached_property
     def filed(self) -> DataFrame:
-        return semi_join(self.rows, self.newest, BATCH_KEYS)
+        # the planner can't tell the size of a materialised table, so it is counted
+        return semi_join(self.rows, bounded_broadcast(self.newest) if self.materialize else self.newest, BATCH_KEYS)
 
     @cached_property
     def current(self) -> DataFrame:
         return self._keep(current_period(self.rows, self.summary))
 
+    @cached_property
+    def _few_entities(self) -> bool:
+        return self.materialize and self.current.limit(REGISTER_BROADCAST_ROWS + 1).count() <= REGISTER_BROADCAST_ROWS
+
+    def period_keys(self, current: DataFrame) -> DataFrame:
+        """``current`` (at most one row per entity) as the side of a join with the rows, broadcast if entities are few."""
+        return F.broadcast(current) if self._few_entities else current
+
 
 class Returns:
     """All returns of one inbox and register, by dataset code."""
@@ -178,9 +187,9 @@ class Returns:
     def month(self, code: str, kind: str = "scheme") -> tuple[DataFrame, DataFrame]:
         """(current period per entity, newest-batch rows of that period)."""
         cur = self.current(code, kind)
-        return cur, month_slice(self.filing(code).filed, cur)
+        return cur, month_slice(self.filing(code).filed, self.filing(code).period_keys(cur))
 
     def quarter(self, code: str) -> tuple[DataFrame, DataFrame]:
         """(current period per scheme, newest-batch rows of the quarter holding it)."""
         cur = self.current(code)
-        return cur, quarter_slice(self.filing(code).filed, cur)
+        return cur, quarter_slice(self.filing(code).filed, self.filing(code).period_keys(cur))

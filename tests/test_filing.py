@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 from schemescope.operators.filing import current_period, filed_rows, latest_batch, normalize_envelope
-from tests.builders import CONTRIB_SCHEMA, contrib, ts
+from schemescope.operators.returns import Returns
+from tests.builders import CONTRIB_SCHEMA, contrib, tables, ts
 
 
 def _rows(spark, rows):
@@ -40,3 +41,12 @@ def test_late_correction_becomes_current(spark):
 def test_ties_on_time_go_to_greater_batch(spark):
     rows = [contrib("SCH1", 2024, "May", 7, 1, ts(3)), contrib("SCH1", 2024, "May", 8, 1, ts(3))]
     assert latest_batch(_rows(spark, rows)).first().batch_id == 8
+
+
+def test_large_returns_are_not_shuffled_to_find_the_current_rows(spark):
+    rows = spark.createDataFrame([contrib("SCH000001", 2024, "October", 1, 1, ts(1))], CONTRIB_SCHEMA)
+    _, current = Returns(tables(spark, [], [], contributions=rows)).month("0404")
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3  # newest batches, current periods and registered schemes
+    assert "SortMergeJoin" not in plan
+    assert current.count() == 1

@@ -79,10 +79,12 @@ def test_kri10_cap_is_strict(spark):
     header = ENVELOPE + ["Total Assets Under Management", "Government Securities", "Bank Balances"]
     rows = (sheet(1, "Dataset_0301", header, [["0301", "SCH000001", "N", "2024", "September", "10000", "7500", "1"]])
             + sheet(2, "Dataset_0301", header, [["0301", "SCH000002", "N", "2024", "September", "10000", "7501",
+                                                 "1"]])
+            + sheet(3, "Dataset_0301", header, [["0301", "SCH000003", "N", "2024", "September", "-10000", "7501",
                                                  "1"]]))
-    t = tables(spark, [upload(1, "a.xlsx", 1), upload(2, "b.xlsx", 2)], rows)
+    t = tables(spark, [upload(i, f"{i}.xlsx", i) for i in (1, 2, 3)], rows)
     got = {x.entity_id: (x.metric, x.score) for x in K.kri10_investment_limits(Returns(t, materialize=False)).collect()}
-    assert got == {"SCH000001": (0.0, 1), "SCH000002": (1.0, 4)}
+    assert got == {"SCH000001": (0.0, 1), "SCH000002": (1.0, 4), "SCH000003": (0.0, 1)}
 
 
 def test_kri17_december_to_january_unchanged_scores_3(spark):
