@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = 512
@@ -155,24 +155,28 @@ def build_model(samples: dict[str, str], max_letters: int = 60) -> LanguageModel
 def labelled_samples(docs: DataFrame, chars: int = 40_000, longest: int = 20_000, languages: int = 50) -> dict[str, str]:
     """About ``chars`` characters of labelled text for each of the most frequent ``languages``.
 
-    The labelled rows are counted first, then a share of them is drawn by a hash
-    of their text, so the draw is the same on every run and no language's rows
-    meet in one task. One document gives at most ``longest`` characters.
+    Each language gives its distinct texts in the order of a hash until there is
+    enough, so the draw is the same on every run and copies of a text count once.
+    Texts are first summed up by the length of their hash in bits. These sums tell
+    how long hashes must be allowed to get, so no language's rows meet in one task.
+    One document gives at most ``longest`` characters.
     """
     rows = docs.filter(F.col("text").isNotNull() & (F.trim("text") != "") & F.col("lang").isNotNull()).select(
-        "lang", "text", F.least(F.length("text"), F.lit(longest)).alias("size"), F.xxhash64("text").alias("draw"))
-    totals = (rows.groupBy("lang").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "lang")
-              .limit(languages).collect())
-    if not totals:
-        return {}
-    share = F.create_map(*[F.lit(x) for r in totals for x in (r.lang, min(1.0, 2 * chars / r["size"]))])
-    drawn = (rows.filter((F.pmod("draw", F.lit(1_000_003)) / 1_000_003.0) < F.coalesce(share[F.col("lang")], F.lit(0.0)))
+        "lang", "text", F.least(F.length("text"), F.lit(longest)).alias("size"),
+        F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw")).withColumn("bits", F.length(F.bin("draw")))
+    sums = (rows.groupBy("lang", "draw", "bits").agg(F.max("size").alias("size"))
+            .groupBy("lang", "bits").agg(F.sum("size").alias("size"))
+            .withColumn("up_to", F.sum("size").over(Window.partitionBy("lang").orderBy("bits"))))
+    enough = (sums.groupBy("lang").agg(F.sum("size").alias("total"), F.coalesce(
+        F.min(F.when(F.col("up_to") >= chars, F.col("bits"))), F.max("bits")).alias("most"))
+              .orderBy(F.desc("total"), "lang").limit(languages).select("lang", "most"))
+    drawn = (rows.join(F.broadcast(enough), "lang").filter("bits <= most")
              .select("lang", "draw", F.substring("text", 1, longest).alias("text")).distinct().collect())
-    out: dict[str, list[str]] = {r.lang: [] for r in totals}
+    out: dict[str, list[str]] = {r.lang: [] for r in drawn}
     for r in sorted(drawn, key=lambda r: (r.lang, r.draw, r.text)):
         if sum(map(len, out[r.lang])) < chars:
             out[r.lang].append(r.text)
-    return {k: "\n".join(v)[:chars] for k, v in out.items() if v}
+    return {k: "\n".join(v)[:chars] for k, v in out.items()}
 
 
 @lru_cache(maxsize=1)

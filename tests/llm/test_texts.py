@@ -79,6 +79,14 @@ def test_languages(spark):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_copies_leave_a_language_its_sample(spark):
+    few = [f"{w} ist ein Wort unter vielen anderen" for w in ("Haus", "Baum", "Berg", "Fluss", "Wald", "Stein")] * 2
+    copies = docs(spark, ["immer wieder derselbe lange Satz " * 60], "de").crossJoin(spark.range(500).select("id")).drop("id")
+    labelled = copies.union(docs(spark, few, "de")).union(docs(spark, [f"house number {i}" for i in range(200)], "en"))
+    samples = languages.labelled_samples(labelled, chars=200)
+    assert {k: len(v) for k, v in samples.items()} == {"de": 200, "en": 200}
+
+
 def test_automaton_accepts_exactly_the_substrings():
     rng = random.Random(2)
     sequence = [rng.randrange(3) for _ in range(60)]
