@@ -6,14 +6,15 @@ longest phrases that the language's sample contains. Text in the sample's
 language reuses long stretches, so the language that needs the fewest phrases
 per character wins.
 
-The automata are tables of integers. A batch of texts is cut into lanes of
-equal length that advance together, one numpy step per character.
+The automata are hash tables of integers. A batch of texts is cut into lanes of
+equal length that advance together, some numpy steps per character.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANE = 512
-# Symbol 0 ends texts and lanes, 1 stands between words, 2 is any letter that the samples lack.
+# Symbol 0 ends texts and lanes, 1 stands between words, 2 is any letter that all samples lack.
 _END, _GAP, _RARE = 0, 1, 2
 
 
@@ -29,8 +30,52 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transition table of the suffix automaton of one sequence: state x symbol, -1 where no substring goes on."""
+class Transitions:
+    """Next state for a state and a symbol, -1 where there is none.
+
+    A hash table with open addressing: its size follows the number of transitions,
+    however many symbols there are. States are numbered in steps of ``width``, so
+    state plus symbol is the key.
+    """
+
+    def __init__(self, moves: list[dict[int, int]], width: int):
+        self.width = width
+        self.stop = len(moves) * width  # a state that nothing leads on from
+        key = np.repeat(np.arange(len(moves)) * width, [len(m) for m in moves])
+        key += np.fromiter(chain.from_iterable(moves), dtype=np.int64, count=len(key))
+        to = np.fromiter(chain.from_iterable(m.values() for m in moves), dtype=np.int64, count=len(key)) * width
+        bits = (4 * len(key) + 1).bit_length()  # mostly free, so few keys collide
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.to = np.full(1 << bits, -1, dtype=np.int64), np.full(1 << bits, -1, dtype=np.int64)
+        slot = self._slot(key)
+        while len(key):
+            free = self.keys[slot] < 0
+            self.keys[slot[free]] = key[free]
+            placed = self.keys[slot] == key
+            self.to[slot[placed]] = to[placed]
+            key, to, slot = key[~placed], to[~placed], (slot[~placed] + 1) & self.last
+
+    def _slot(self, key: np.ndarray) -> np.ndarray:
+        mixed = key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed >>= self.shift
+        return mixed.view(np.int64)
+
+    def __getitem__(self, at: tuple[np.ndarray | int, np.ndarray | int]) -> np.ndarray:
+        key = np.atleast_1d(np.add(*at, dtype=np.int64))
+        slot = self._slot(key)
+        out = self.to.take(slot)
+        rest = np.flatnonzero(self.keys.take(slot) != key)
+        key, slot = key.take(rest), slot.take(rest)
+        while len(rest):
+            found = self.keys.take(slot)
+            out[rest] = np.where(found == key, self.to.take(slot), -1)
+            more = np.flatnonzero((found != key) & (found >= 0))
+            rest, key, slot = rest.take(more), key.take(more), (slot.take(more) + 1) & self.last
+        return out
+
+
+def suffix_automaton(symbols: list[int], width: int) -> Transitions:
+    """Transitions of the suffix automaton of one sequence: they accept its substrings."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in symbols:
@@ -56,35 +101,23 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    table = np.full((len(moves), width), -1, dtype=np.int32)
-    for state, out in enumerate(moves):
-        for c, to in out.items():
-            table[state, c] = to
-    return table
+    return Transitions(moves, width)
 
 
 @dataclass
 class LanguageModel:
-    """Alphabet and one parsing table per language.
+    """Symbol of each character and one suffix automaton per language.
 
-    A parsing table gives the next position for a state and a symbol. Where the
-    phrase ends, the sign bit is set and the next phrase starts with the symbol.
+    Every letter of any sample has a symbol of its own.
     """
 
     languages: list[str]
-    letters: np.ndarray
-    tables: list[np.ndarray]
+    symbol_of: np.ndarray
+    tables: list[Transitions]
 
     def symbols(self, text: str) -> np.ndarray:
         """Letters as symbols; everything else collapses to one gap between words."""
-        codes = _codes(text)
-        at = np.minimum(np.searchsorted(self.letters, codes), len(self.letters) - 1)
-        known = self.letters[at] == codes
-        out = np.where(known, at + 3, _GAP).astype(np.uint8)
-        odd = np.flatnonzero(~known & (codes > 127))
-        if len(odd):
-            values, where = np.unique(codes[odd], return_inverse=True)
-            out[odd] = np.array([_RARE if chr(v).isalpha() else _GAP for v in values], dtype=np.uint8)[where]
+        out = self.symbol_of[_codes(text)]
         gap = out == _GAP
         keep = ~gap
         keep[1:] |= gap[1:] & ~gap[:-1]
@@ -96,21 +129,25 @@ class LanguageModel:
         sizes = np.array([len(p) for p in parts])
         lanes = -(-sizes // LANE)
         owner = np.repeat(np.arange(len(texts)), lanes)
-        block = np.zeros((int(lanes.sum()), LANE), dtype=np.uint8)
+        block = np.zeros((int(lanes.sum()), LANE), dtype=np.int32)
         flat, start = block.reshape(-1), 0
         for p, n in zip(parts, lanes):
             flat[start:start + len(p)] = p
             start += n * LANE
-        steps = np.ascontiguousarray(block.T).astype(np.int32)
+        steps = np.ascontiguousarray(block.T)
+        padding = lanes * LANE - sizes
         counts = np.zeros((len(texts), len(self.languages)), dtype=np.int64)
         for k, table in enumerate(self.tables):
-            state = np.zeros(len(owner), dtype=np.int32)
-            ended = np.zeros(len(owner), dtype=np.int32)
+            restart = table[0, np.arange(table.width)]
+            restart[restart < 0] = table.stop  # a letter that the sample lacks is a phrase of its own
+            state = np.zeros(len(owner), dtype=np.int64)
+            ended = np.zeros(len(owner), dtype=np.int64)
             for column in steps:
-                state = table.take(state + column)
-                ended -= state >> 31
-                state &= 0x7FFFFFFF
-            counts[:, k] = np.bincount(owner, weights=ended + 1, minlength=len(texts))
+                state = table[state, column]
+                end = np.flatnonzero(state < 0)  # a phrase ends and the next one starts with this symbol
+                ended[end] += 1
+                state[end] = restart.take(column.take(end))
+            counts[:, k] = np.bincount(owner, weights=ended + 1, minlength=len(texts)) - padding
         return counts, sizes
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -130,30 +167,21 @@ class LanguageModel:
                 np.where(has_letter, score, 0.0))
 
 
-def build_model(samples: dict[str, str], max_letters: int = 60) -> LanguageModel:
-    """Model from one text per language. The most frequent letters form the alphabet."""
+def build_model(samples: dict[str, str]) -> LanguageModel:
+    """Model from one text per language."""
     languages = sorted(samples)
-    codes, counts = np.unique(np.concatenate([_codes(samples[k]) for k in languages] or [_codes("a")]),
-                              return_counts=True)
-    letter = np.array([chr(c).isalpha() for c in codes], dtype=bool)
-    codes, counts = codes[letter], counts[letter]
-    if not len(codes):
-        codes, counts = _codes("a"), np.array([1])
-    letters = np.sort(codes[np.argsort(-counts, kind="stable")[:max_letters]])
-    model = LanguageModel(languages, letters, [])
-    width = len(letters) + 3
+    symbol_of = np.array([_RARE if chr(c).isalpha() else _GAP for c in range(0x110000)], dtype=np.int32)
+    codes = np.unique(_codes("".join(samples.values())))
+    letters = codes[symbol_of[codes] == _RARE]
+    symbol_of[letters] = np.arange(len(letters)) + 3
+    model = LanguageModel(languages, symbol_of, [])
     for k in languages:
-        table = suffix_automaton(model.symbols(samples[k]).tolist(), width)
-        restart = np.maximum(table[0], 0).astype(np.int64) * width
-        table = table.astype(np.int64) * width
-        parsing = np.where(table >= 0, table, restart | 0x80000000)
-        parsing[:, _END] = 0
-        model.tables.append(parsing.astype(np.uint32).view(np.int32).reshape(-1))
+        model.tables.append(suffix_automaton(model.symbols(samples[k]).tolist(), len(letters) + 3))
     return model
 
 
-def labelled_samples(docs: DataFrame, chars: int = 40_000, longest: int = 20_000, languages: int = 50) -> dict[str, str]:
-    """About ``chars`` characters of labelled text for each of the most frequent ``languages``.
+def labelled_samples(docs: DataFrame, chars: int = 40_000, longest: int = 20_000) -> dict[str, str]:
+    """About ``chars`` characters of labelled text for each language.
 
     Each language gives its distinct texts in the order of a hash until there is
     enough, so the draw is the same on every run and copies of a text count once.
@@ -167,9 +195,8 @@ def labelled_samples(docs: DataFrame, chars: int = 40_000, longest: int = 20_000
     sums = (rows.groupBy("lang", "draw", "bits").agg(F.max("size").alias("size"))
             .groupBy("lang", "bits").agg(F.sum("size").alias("size"))
             .withColumn("up_to", F.sum("size").over(Window.partitionBy("lang").orderBy("bits"))))
-    enough = (sums.groupBy("lang").agg(F.sum("size").alias("total"), F.coalesce(
+    enough = sums.groupBy("lang").agg(F.coalesce(
         F.min(F.when(F.col("up_to") >= chars, F.col("bits"))), F.max("bits")).alias("most"))
-              .orderBy(F.desc("total"), "lang").limit(languages).select("lang", "most"))
     drawn = (rows.join(F.broadcast(enough), "lang").filter("bits <= most")
              .select("lang", "draw", F.substring("text", 1, longest).alias("text")).distinct().collect())
     out: dict[str, list[str]] = {r.lang: [] for r in drawn}

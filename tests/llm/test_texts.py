@@ -87,6 +87,23 @@ def test_copies_leave_a_language_its_sample(spark):
     assert {k: len(v) for k, v in samples.items()} == {"de": 200, "en": 200}
 
 
+def test_every_language_and_letter_counts():
+    rng = random.Random(11)
+    # three made-up languages of 400 letters each, in one script, beside sixty of a few letters
+    wide = {f"w{k}": [chr(0x4E00 + 400 * k + i) for i in range(400)] for k in range(3)}
+    narrow = {f"n{k:02}": rng.sample(string.ascii_lowercase, 6) for k in range(60)}
+    def text(letters, n):
+        return " ".join("".join(rng.choices(letters, k=4)) for _ in range(n))
+    model = languages.build_model({k: text(v, 600) for k, v in (wide | narrow).items()})
+    asked = {k: text(v, 100) for k, v in (wide | narrow).items()}
+    assert model.predict(list(asked.values()))[0] == list(asked)
+
+
+def test_samples_of_many_languages(spark):
+    rows = [(i, f"text number {i}", f"l{i % 70}", "x", "y") for i in range(140)]
+    assert len(languages.labelled_samples(spark.createDataFrame(rows, DOCS))) == 70
+
+
 def test_automaton_accepts_exactly_the_substrings():
     rng = random.Random(2)
     sequence = [rng.randrange(3) for _ in range(60)]
