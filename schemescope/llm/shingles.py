@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemescope.llm.components import connected_components
@@ -261,11 +261,16 @@ def _open_pairs(members: DataFrame, points: DataFrame, groups: DataFrame, percen
             .groupBy("task").applyInPandas(search, "a long, b long").distinct())
 
 
+def _least_row() -> Column:
+    """Row with the smallest id; one without an id only if no row has any."""
+    return F.min_by("row", F.struct(F.col("row.id").isNull(), "row"))
+
+
 def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group of each document (doc_id, text) under links of a Jaccard similarity of ``percent`` or more.
 
     Columns: row (key of the document), n_shingles and group, the smallest key
-    that links reach, itself included. A document without words links with
+    that links reach, itself included; keys without an id come last. A document without words links with
     nothing. Repeated rows give repeated results.
     """
     profiles = cut_lineage(_profiles(docs, words, percent))
@@ -291,8 +296,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     links = links.union(_verified(rest, docs, profiles, words, percent))
 
     groups = connected_components(links)
-    least = (profiles.join(groups, "node").groupBy("component").agg(F.min("row").alias("least")))
-    alike = profiles.filter("n > 0").groupBy("node").agg(F.min("row").alias("same"))
+    least = (profiles.join(groups, "node").groupBy("component").agg(_least_row().alias("least")))
+    alike = profiles.filter("n > 0").groupBy("node").agg(_least_row().alias("same"))
     named = (alike.join(groups.join(least, "component"), "node", "left")
              .select("node", F.coalesce("least", "same").alias("group")))
     return profiles.join(named, "node", "left").select(

@@ -61,6 +61,14 @@ def test_similar_texts(spark):
     assert shingles.similarity_groups(table(spark, [])).count() == 0
 
 
+def test_a_missing_id_leaves_its_group_together(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = table(spark, [(None, text), (7, text), (5, text + " end"), (9, text + " end"), (None, "alone here")])
+    got = {(r.doc_id, r.component_id) for r in shingles.similarity_groups(rows).collect()}
+    assert got == {(None, 5), (7, 5), (5, 5), (9, 5), (None, None)}
+    assert {(r.doc_id, r.text) for r in shingles.drop_similar(rows).collect()} == {(5, text + " end"), (None, "alone here")}
+
+
 def test_repeated_passages(spark, monkeypatch):
     rows = copies(random.Random(2)) + [(200, "\x00" * 120), (201, "\x00" * 80 + "é" * 60), (202, "é" * 60)]
     want, seen = {}, set()
