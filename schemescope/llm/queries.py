@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schemescope.llm import credentials, decontaminate, embeddings, languages, licenses, packing, repeats, shingles, toxicity, urls
+from schemescope.llm import (clusters, credentials, decontaminate, embeddings, languages, licenses, lines, packing, phrases,
+                             repeats, shingles, toxicity, urls)
 from schemescope.llm.workers import use_package
 
 
@@ -77,3 +78,19 @@ def text_similarity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses if passages of 50 bytes that earlier documents hold are removed."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings of 64 components."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The firmest phrases of each language, counted over all documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses if long lines that five documents hold stay in the last one only."""
+    left = lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
