@@ -181,7 +181,9 @@ def _count(encoded: DataFrame, n: int, shorter: np.ndarray | None, min_count: in
         return pd.DataFrame({"ids": list(unpermute(keys[often]).astype(np.int64)), "count": counts[often],
                              "bit": _bit(keys[often])})
 
-    return (encoded.mapInPandas(build, "quotient int, keys binary, counts binary").groupBy("quotient")
+    # a number of partitions of our own, as small filters would all be put into one task; it changes no result
+    return (encoded.mapInPandas(build, "quotient int, keys binary, counts binary")
+            .repartition(min(quotients, 20_000), "quotient").groupBy("quotient")
             .applyInPandas(merge, "ids array<long>, count long, bit int"))
 
 
@@ -201,7 +203,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30) ->
     size = encoded.agg(F.coalesce(F.sum(F.octet_length("ids")), F.lit(0))).first()[0] // 4
     found, shorter = [], None
     for n in range(2, longest + 1):
-        level = cut_lineage(_count(encoded, n, shorter, min_count, max(1, size // 4_000_000)))
+        level = cut_lineage(_count(encoded, n, shorter, min_count, max(1, size // 1_000_000)))
         shorter = _bitmap(level)
         found.append(level.select("ids", "count"))
     phrases = found[0]
