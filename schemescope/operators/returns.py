@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_long
 from ..functions.text import norm_entity, norm_label
-from ..session import REGISTER_BROADCAST_ROWS, bounded_broadcast, cut_lineage
+from ..session import REGISTER_BROADCAST_ROWS, bounded_broadcast, cut_lineage, new_work_folder
+from ..sources.stage import write_rows
 from ..sources.tables import STAGED_CODES, Tables
 from .filing import (BATCH_KEYS, batch_summary, current_period, month_slice, newest_batches,
                      normalize_envelope, quarter_slice, semi_join)
@@ -103,16 +104,16 @@ class Returns:
     def staged(self) -> DataFrame:
         """Staged sheet rows of the inbox (validated, re-checked, as cell maps).
 
-        Materialised once in the shared checkpoint folder: every sheet-based
-        indicator and statistic reads this table rather than re-planning the
-        validation lineage. A scoring run after a staging job passes the
-        committed stage instead (:func:`~schemescope.plans.jobs.committed_stage`),
-        so the inbox is not validated again.
+        Written once to the shared folder, in one partition for each dataset, so
+        an indicator opens the files of its own datasets only. A scoring run after
+        a staging job passes the committed stage instead
+        (:func:`~schemescope.plans.jobs.committed_stage`), so the inbox is not
+        validated again.
         """
         if self._staged is not None:
             return self._staged
-        m = self.sub.staged_maps
-        return cut_lineage(m) if self.materialize else m
+        rows = self.sub.staged_maps
+        return write_rows(rows, new_work_folder(self.t.spark, "stage")) if self.materialize else rows
 
     @cached_property
     def indicators(self) -> DataFrame:
@@ -164,8 +165,7 @@ class Returns:
         independent jobs; submitting them from a few threads lets the
         scheduler run them side by side instead of one after another.
         """
-        if self.materialize:
-            self.staged.count()
+        self.staged  # written before the jobs below start
         filings = [self.filing(c) for c in codes]
 
         def build(f: Filing) -> int:

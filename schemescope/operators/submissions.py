@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.text import norm_name, strip
 from ..session import bounded_broadcast, cut_lineage
 from ..sources.tables import Tables
-from ..sources.workbooks import (base_name, dataset_code, extension, is_data_sheet,
+from ..sources.workbooks import (WORKBOOK_NAME, base_name, dataset_code, extension, is_data_sheet,
                                  workbook_uploads)
 
 # The five envelope fields every data sheet starts with; required when a dataset has no rules.
@@ -95,17 +95,33 @@ def _cells_text(cells: Column) -> Column:
     return F.concat_ws(",", one)
 
 
+def free_names(headers: Column) -> Column:
+    """Headers from left to right; one whose exact name is taken gets the first free suffix of .1, .2 and so on."""
+    def taken(names: Column, name: Column) -> Column:
+        return F.exists(names, lambda y: y.eqNullSafe(name))
+
+    def numbered(names: Column, x: Column) -> Column:
+        free = F.filter(F.sequence(F.lit(1), F.size(names) + 1),
+                        lambda k: ~taken(names, F.concat(x, F.lit("."), k.cast("string"))))
+        return F.concat(x, F.lit("."), F.get(free, F.lit(0)).cast("string"))
+
+    return F.aggregate(headers, F.array().cast("array<string>"), lambda names, x: F.concat(
+        names, F.array(F.when(x.isNotNull() & taken(names, x), numbered(names, x)).otherwise(x))))
+
+
 class Submissions:
     """Plans of one validation run over ``uploads`` and ``sheet_rows``.
 
     ``strict``: a dataset with mandatory rules is checked against them; when
     false every dataset is checked on the envelope only. ``materialize``: the
     small per-sheet and per-file tables (profiles, sheet facts, fingerprints,
-    verdicts) are written once to the checkpoint folder and shared.
+    verdicts) are written once to the checkpoint folder and shared. ``names``: pattern
+    of the file names that are submissions.
     """
 
-    def __init__(self, tables: Tables, strict: bool = True, materialize: bool = True):
+    def __init__(self, tables: Tables, strict: bool = True, materialize: bool = True, names: str = WORKBOOK_NAME):
         self.t = tables
+        self.names = names
         self.strict = strict
         self.materialize = materialize
 
@@ -116,7 +132,7 @@ class Submissions:
     # ------------------------------------------------------------------ inputs
     @cached_property
     def workbooks(self) -> DataFrame:
-        return workbook_uploads(self.t.uploads)
+        return workbook_uploads(self.t.uploads, self.names)
 
     @cached_property
     def readable(self) -> DataFrame:
@@ -181,23 +197,16 @@ class Submissions:
             "cells", F.coalesce(F.col("cells"), F.array().cast("array<string>")))
         raw = F.col("cells")
         names = F.transform(raw, lambda x: norm_name(x))
-        # An exact repeat of a raw header gets ``.k`` on its k-th repeat.
-        final = F.transform(raw, lambda x, i: F.when(
-            F.size(F.filter(F.slice(raw, 1, i), lambda y: y == x)) > 0,
-            F.concat(norm_name(x), F.lit("."),
-                     F.size(F.filter(F.slice(raw, 1, i), lambda y: y == x)).cast("string")))
-            .otherwise(norm_name(x)))
-        nonnull_raw = F.filter(raw, lambda x: x.isNotNull())
-        nonnull_names = F.filter(names, lambda x: x.isNotNull())
+        final = F.transform(free_names(raw), lambda x: norm_name(x))
+        filled = F.filter(final, lambda x: x.isNotNull())
         return h.select(
             "upload_id", "sheet_name",
             dataset_code(F.col("sheet_name")).alias("dataset"),
             raw.alias("raw"),
             names.alias("names"),
             final.alias("final_names"),
-            # Names that collide after normalising although their raw text differs.
-            (F.size(F.array_distinct(nonnull_names)) < F.size(F.array_distinct(nonnull_raw)))
-            .alias("variant_collision"))
+            # Names that are still equal once trimmed and lower-cased.
+            (F.size(F.array_distinct(filled)) < F.size(filled)).alias("variant_collision"))
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -400,20 +409,18 @@ class Submissions:
         combined with XOR per 60-bit word, a partial aggregation; equal
         sequences give equal fingerprints, a reordering changes them, and file
         or sheet names play no part. The row position needs the rank among
-        non-blank rows of a sheet: a window over one sheet, which a workbook
-        bounds at 1,048,576 rows.
+        non-blank rows of a sheet: a window over the hashes of one sheet, which a
+        workbook bounds at 1,048,576 rows.
         """
         ordn = (self.headers.select("upload_id", "sheet_name")
                 .withColumn("sheet_ord", F.dense_rank().over(Window.partitionBy("upload_id").orderBy("sheet_name"))))
-        head = self.sheet_rows.filter(F.col("row_no") == 0).select(
-            "upload_id", "sheet_name", "cells", F.lit(0).alias("pos"))
-        body = (self.sheet_rows.filter((F.col("row_no") >= 1) & F.exists("cells", lambda c: c.isNotNull()))
-                .withColumn("pos", F.row_number().over(
-                    Window.partitionBy("upload_id", "sheet_name").orderBy("row_no")))
-                .select("upload_id", "sheet_name", "cells", "pos"))
-        el = head.unionByName(body).join(ordn, ["upload_id", "sheet_name"])
-        words = _sha_words(F.concat_ws("|", F.col("sheet_ord").cast("string"), F.col("pos").cast("string"),
-                                       _cells_text(F.col("cells"))))
+        rows = (self.sheet_rows.filter((F.col("row_no") == 0) | F.exists("cells", lambda c: c.isNotNull()))
+                .select("upload_id", "sheet_name", "row_no", F.sha2(_cells_text(F.col("cells")), 256).alias("content")))
+        place = F.row_number().over(Window.partitionBy("upload_id", "sheet_name").orderBy("row_no"))
+        # a header row, if there is one, has place 0; data rows count from 1
+        first = F.min("row_no").over(Window.partitionBy("upload_id", "sheet_name")) == 0
+        el = rows.withColumn("pos", place - first.cast("int")).join(ordn, ["upload_id", "sheet_name"])
+        words = _sha_words(F.concat_ws("|", F.col("sheet_ord").cast("string"), F.col("pos").cast("string"), "content"))
         agg = (el.select("upload_id", *[w.alias(f"w{i}") for i, w in enumerate(words)])
                .groupBy("upload_id")
                .agg(F.count(F.lit(1)).alias("n"), *[F.bit_xor(f"w{i}").alias(f"x{i}") for i in range(4)]))
@@ -480,8 +487,8 @@ class Submissions:
         status = (F.when(F.coalesce("duplicate", F.lit(False)), F.lit("RESUBMISSION"))
                   .when(F.coalesce("collision", F.lit(False)), F.lit("DUPLICATE_COLUMN"))
                   .otherwise(F.lit("VALID")))
-        return self._keep(j.select("upload_id", "file_name", status.alias("status")).withColumn(
-            "code", code_of(F.col("status"))))
+        return self._keep(j.select("upload_id", "file_name", status.alias("status"), F.coalesce(
+            "collision", F.lit(False)).alias("collision")).withColumn("code", code_of(F.col("status"))))
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -498,8 +505,12 @@ class Submissions:
     # ---------------------------------------------------------------- staging
     @cached_property
     def staged_uploads(self) -> DataFrame:
-        """Uploads that stage: VALID on validation and on the staging re-check."""
-        return self.stage_verdicts.filter(F.col("status") == "VALID").select("upload_id")
+        """Uploads that stage: VALID on validation, with columns that can be told apart.
+
+        Of equal files received at one time, validation accepts the one with the
+        smallest id; it is staged, whatever the order of their paths.
+        """
+        return self.stage_verdicts.filter(~F.col("collision")).select("upload_id")
 
     @cached_property
     def staged_maps(self) -> DataFrame:
@@ -527,13 +538,13 @@ class Submissions:
         """Split the workbooks received at or after ``cutoff`` against the ledger of earlier runs.
 
         The ledger holds the content of earlier uploads that were first of
-        their content and VALID. A run upload is a resubmission when its
+        their content and pass every check when judged alone. A run upload is a resubmission when its
         content is in the ledger or repeats an earlier upload of the same run.
         """
         ts = F.lit(cutoff).cast("timestamp")
         before = self.t.with_frames(uploads=self.t.uploads.filter(F.col("received_at") < ts))
-        earlier = Submissions(before, self.strict, self.materialize)
-        ledger = (earlier.verdicts.filter(F.col("status") == "VALID").select("upload_id")
+        earlier = Submissions(before, self.strict, self.materialize, self.names)
+        ledger = (earlier.file_checks.filter(~F.col("mandatory_fail") & ~F.col("entity_fail")).select("upload_id")
                   .join(earlier.dedupe_run.filter(~F.col("duplicate")).select("upload_id"), "upload_id")
                   .join(self.fingerprints, "upload_id").select("fingerprint").distinct()
                   .withColumn("in_ledger", F.lit(True)))

@@ -23,13 +23,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parse import parse_date, parse_long, parse_number
 from ..operators.returns import Returns
 from ..operators.scoring import kri_evidence, unscored
 from ..operators.statistics import industry_totals, scheme_statistics
 from ..operators.submissions import Submissions, refresh_field_rules
 from ..session import cut_lineage
+from ..sources import stage
 from ..sources.tables import Tables
+from ..sources.workbooks import ANY_NAME, csv_inbox
 from . import storage, warehouse
 
 REGISTER_TABLES = ("schemes", "scheme_types", "providers", "appointments")
@@ -110,45 +111,13 @@ def master_log(sub: Submissions, run_time: dt.datetime, out_root: str) -> DataFr
     return j.select(*[F.coalesce(F.col(c).cast("string"), F.lit("N.A")).alias(c) for c in cols])
 
 
-def dataset_columns(staged: DataFrame) -> dict[str, list[str]]:
-    """Column names submitted per dataset: one small aggregate of map keys."""
-    keys = (staged.select("dataset", F.explode(F.map_keys("values")).alias("k")).distinct()
-            .groupBy("dataset").agg(F.sort_array(F.collect_list("k")).alias("ks")))
-    return {r["dataset"]: list(r["ks"]) for r in keys.collect()}
-
-
-def declared_types(t: Tables) -> dict[tuple[str, str], str]:
-    """Declared type (text, number or date) by dataset and column: a small table, one row per known column."""
-    return {(r["dataset"], r["column_name"]): r["data_type"] for r in
-            t.dataset_columns.select("dataset", "column_name", "data_type").distinct().collect()}
-
-
-def typed_columns(code: str, cols: list[str], types: dict[tuple[str, str], str]) -> list:
-    """Select list for staged cell maps: each column by its declared type, text if none is declared.
-
-    ``_unparsed`` maps the columns whose text did not parse to that text, so nothing is lost.
-    """
-    out, failed = [], []
-    for c in cols:
-        raw = F.try_element_at("values", F.lit(c))
-        kind = types.get((code, c), "text")
-        typed = {"date": parse_date, "number": parse_number}.get(kind, lambda x: x)(raw)
-        out.append(typed.alias(c))
-        if kind != "text":
-            failed.append(F.when(raw.isNotNull() & typed.isNull(), F.struct(F.lit(c).alias("column"), raw.alias("text"))))
-    kept = (F.map_from_entries(F.filter(F.array(*failed), lambda x: x.isNotNull())) if failed
-            else F.create_map().cast("map<string,string>"))
-    return out + [kept.alias("_unparsed")]
-
-
 def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = None,
                 staged_maps: DataFrame | None = None) -> DataFrame:
-    """Stage every VALID workbook not yet in the ledger, then record it in the ledger.
+    """Stage every VALID submission not yet in the ledger, then record it in the ledger.
 
-    Each dataset goes to its own table ``stage/dataset_NNNN``, partitioned by
-    run, attempt and reference year; columns are the submitted headers with
-    their declared types (:func:`typed_columns`). :func:`read_dataset` reads a
-    table back.
+    One write appends all rows to ``stage/rows``, which has a table for each dataset,
+    split by reference year (:mod:`~schemescope.sources.stage`); ``stage/columns`` registers
+    columns that no batch brought before. :func:`read_dataset` reads a table back.
     Every call is an attempt of its own and only adds partitions, so a retry
     never touches what an earlier attempt of the run staged. The ledger is
     written last, and a batch is visible only once its ledger row is.
@@ -164,26 +133,29 @@ def run_staging(t: Tables, root: str, run_id: int, sub: Submissions | None = Non
         done = spark.read.parquet(ledger_path).select("fingerprint")
         todo = todo.join(done, "fingerprint", "left_anti")
     todo = cut_lineage(todo.select("upload_id"))
-    staged = cut_lineage(maps.join(todo.withColumnRenamed("upload_id", "batch_id"), "batch_id", "left_semi"))
     attempt = f"a{uuid.uuid4().hex[:12]}"
     stamp = {"run_id": F.lit(run_id).cast("long"), "attempt": F.lit(attempt)}
-    types = declared_types(t)
-    writes = []
-    for code, cols in dataset_columns(staged).items():
-        rows = staged.filter(F.col("dataset") == code)
-        wide = rows.select(
-            stamp["run_id"].alias("run_id"), stamp["attempt"].alias("attempt"), "batch_id", "row_no", "loaded_at",
-            parse_long(F.try_element_at("values", F.lit("referenceperiodyear"))).alias("referenceperiodyear"),
-            *typed_columns(code, [c for c in cols if c != "referenceperiodyear"], types))
-        writes.append((wide, f"{root}/stage/dataset_{code}", ["run_id", "attempt", "referenceperiodyear"]))
-    writes.append((staged.withColumns(stamp), f"{root}/stage/staged_rows", ["run_id", "attempt"]))
-    storage.overwrite_partitions_all(writes)
-    log = sub.stage_verdicts.withColumn("run_id", F.lit(run_id).cast("long"))
+    rows = maps.join(todo.withColumnRenamed("upload_id", "batch_id"), "batch_id", "left_semi")
+    rows = stage.with_types(rows, t.dataset_columns).withColumns({"year": stage.year_of(F.col("values")), **stamp})
+    storage.overwrite_partitions(rows.hint("rebalance", "dataset", "year"), f"{root}/stage/rows",
+                                 ["dataset", "year", "run_id", "attempt"])
+    brought = (sub.profile.join(todo, "upload_id", "left_semi")
+               .select("dataset", F.explode("final_names").alias("column_name")).filter("column_name is not null"))
+    storage.insert_new(brought, f"{root}/stage/columns", ["dataset", "column_name"])
+    log = sub.stage_verdicts.drop("collision").withColumn("run_id", F.lit(run_id).cast("long"))
     storage.overwrite_partitions(log, f"{root}/load_control/stage_log", ["run_id"])
     ledger = record_submissions(sub).join(todo, "upload_id", "left_semi").withColumns(stamp)
     storage.overwrite_partitions(ledger, ledger_path, ["run_id", "attempt"])
-    return (staged.select("batch_id", "dataset", "row_no", F.explode("values").alias("column", "value"),
-                          "loaded_at"))
+    return (stage.read_rows(spark, f"{root}/stage/rows").filter(F.col("attempt") == attempt)
+            .select("batch_id", "dataset", "row_no", F.explode("values").alias("column", "value"), "loaded_at"))
+
+
+def run_csv_staging(t: Tables, root: str, run_time: dt.datetime, run_id: int) -> DataFrame:
+    """Validate the CSV submissions of ``t`` and stage those that pass, like workbooks. Returns the staged cells."""
+    inbox = csv_inbox(t)
+    sub = Submissions(inbox, names=ANY_NAME)
+    run_validation(inbox, root, run_time, run_id, sub)
+    return run_staging(inbox, root, run_id, sub)
 
 
 def committed_stage(spark: SparkSession, root: str) -> DataFrame:
@@ -192,17 +164,32 @@ def committed_stage(spark: SparkSession, root: str) -> DataFrame:
     This is what a scoring run reads after staging: rows of a run whose ledger
     entry is missing (an interrupted run) are not visible.
     """
-    return _committed(spark, root, spark.read.parquet(f"{root}/stage/staged_rows"))
+    ledger = spark.read.parquet(f"{root}/load_control/ledger").select(F.col("upload_id").alias("batch_id"), "attempt")
+    return (stage.read_rows(spark, f"{root}/stage/rows").join(ledger, ["batch_id", "attempt"], "left_semi")
+            .drop("run_id", "attempt", "year"))
 
 
-def read_dataset(spark: SparkSession, root: str, code: str) -> DataFrame:
-    """Committed rows of one staged dataset, with the columns of all its batches; missing ones are null."""
-    return _committed(spark, root, spark.read.option("mergeSchema", "true").parquet(f"{root}/stage/dataset_{code}"))
+def stage_columns(t: Tables, root: str) -> DataFrame:
+    """Columns of every staged table with their types: declared ones, and others that a batch brought."""
+    return stage.column_types(t.spark.read.schema(stage.COLUMNS).parquet(f"{root}/stage/columns"), t.dataset_columns)
 
 
-def _committed(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    ledger = spark.read.parquet(f"{root}/load_control/ledger").select(F.col("upload_id").alias("batch_id"), "attempt")
-    return rows.join(ledger, ["batch_id", "attempt"], "left_semi").drop("run_id", "attempt")
+def read_dataset(t: Tables, root: str, code: str) -> DataFrame:
+    """Committed rows of one staged dataset: batch_id, row_no, loaded_at and ``cells``.
+
+    ``cells`` is a struct with a typed field for each column that any batch brought, null
+    where a batch lacks it; ``unparsed`` maps columns to text that doesn't fit their type.
+    """
+    rows = committed_stage(t.spark, root).filter(F.col("dataset") == code)
+    # the fields of one table's schema
+    columns = stage_columns(t, root).filter(F.col("dataset") == code).orderBy("column_name").collect()
+    source = {"number": "numbers", "date": "days"}
+    fields = [F.try_element_at(source.get(c.data_type, "values"), F.lit(c.column_name)).alias(c.column_name)
+              for c in columns]
+    typed = F.array(*[F.lit(c.column_name) for c in columns if c.data_type in source]).cast("array<string>")
+    unparsed = F.map_filter("values", lambda k, v: F.array_contains(typed, k) & ~F.map_contains_key("numbers", k)
+                            & ~F.map_contains_key("days", k))
+    return rows.select("batch_id", "row_no", "loaded_at", F.struct(*fields).alias("cells"), unparsed.alias("unparsed"))
 
 
 # --------------------------------------------------------------- register

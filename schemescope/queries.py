@@ -23,6 +23,7 @@ from .operators.filing import normalize_envelope
 from .plans import jobs, warehouse
 from .plans.context import returns_for, submissions_for, tables_for
 from .session import new_work_folder
+from .sources import stage
 from .sources.tables import STAGED_CODES, STAGED_RETURNS
 from .sources.workbooks import csv_sheet_rows
 from .sources.workbooks import flag_corrupt as _flag_corrupt
@@ -126,7 +127,13 @@ def master_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_submissions(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.record_submissions(submissions_for(spark, root))
+    """Stages the inbox and reads the ledger back, without files that the stage's own check finds repeated."""
+    out = new_work_folder(spark, "stage")
+    r = returns_for(spark, root)
+    jobs.run_staging(r.t, out, run_id=1, sub=r.sub, staged_maps=r.staged)
+    first = r.sub.stage_verdicts.filter(F.col("status") == "VALID").select("upload_id")
+    return (spark.read.parquet(f"{out}/load_control/ledger").drop("run_id", "attempt")
+            .join(first, "upload_id", "left_semi"))
 
 
 def read_csv_submissions(spark: SparkSession, root: str) -> DataFrame:
@@ -146,13 +153,28 @@ def stage_submissions(spark: SparkSession, root: str) -> DataFrame:
     return jobs.run_staging(r.t, out, run_id=1, sub=r.sub, staged_maps=r.staged)
 
 
+def stage_csv_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Validates and stages the returns that were sent as CSV files."""
+    cells = jobs.run_csv_staging(tables_for(spark, root), new_work_folder(spark, "csv-stage"), RUN_TIME, run_id=1)
+    return cells.select(F.col("batch_id").alias("csv_id"), "dataset", "row_no", "column", "value")
+
+
+def typed_stage_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Stages the inbox and reads every table back with all its columns and their declared types."""
+    out = new_work_folder(spark, "stage")
+    r = returns_for(spark, root)
+    jobs.run_staging(r.t, out, run_id=1, sub=r.sub, staged_maps=r.staged)
+    return stage.all_cells(jobs.committed_stage(spark, out), jobs.stage_columns(r.t, out))
+
+
 def snapshot_register(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_folder(spark, "register")
     return jobs.snapshot_register(tables_for(spark, root), out, snapshot_id=1)
 
 
 def refresh_field_rules(spark: SparkSession, root: str) -> DataFrame:
-    return submissions_for(spark, root).rules
+    """Replaces the rule table and reads it back."""
+    return jobs.refresh_rules(tables_for(spark, root), new_work_folder(spark, "rules"), version=1)
 
 
 def create_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:

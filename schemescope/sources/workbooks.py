@@ -5,8 +5,9 @@ sheet of every workbook that could be opened (row 0 is the header row, cells in
 sheet order). Sheets named ``Dataset_NNNN`` carry dataset NNNN; other sheets
 (instructions, notes) are not data.
 
-CSV extracts (one dataset per file) are read by :func:`read_csv_submissions`
-into the same row shape, so they flow through the same validation.
+CSV files (one dataset per file) are read into the same row shape, and
+:func:`csv_inbox` makes an inbox of them, so they flow through the same
+validation and staging.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage, new_work_folder
+from .tables import Tables
+
 DATA_SHEET_PREFIX = "Dataset_"
 WORKBOOK_NAME = r"(?i)\.(xlsx|xls)$"
+ANY_NAME = ""
 # A returned reject sent back in: its name before the extension ends with one of these.
 RETURNED_NAME = r"(_ERROR|_CORRUPT)$"
 
@@ -36,13 +42,13 @@ def extension(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"(\.[^.]*)$", 1)
 
 
-def workbook_uploads(uploads: DataFrame) -> DataFrame:
-    """Uploads that are workbooks (``.xlsx``/``.xls`` in any case), flagged.
+def workbook_uploads(uploads: DataFrame, names: str = WORKBOOK_NAME) -> DataFrame:
+    """Uploads that are workbooks (``.xlsx``/``.xls`` in any case, or another pattern of names), flagged.
 
     Adds ``returned`` (a reject sent back in, recognised by name) and
     ``readable`` (the workbook opened).
     """
-    return (uploads.filter(F.col("file_name").rlike(WORKBOOK_NAME))
+    return (uploads.filter(F.col("file_name").rlike(names))
                    .withColumn("returned", base_name(F.col("file_name")).rlike(RETURNED_NAME))
                    .withColumn("readable", F.col("read_error").isNull()))
 
@@ -84,35 +90,75 @@ def scan_submissions(spark: SparkSession, root: str) -> DataFrame:
     return listed.filter(F.col("file_name").rlike(WORKBOOK_NAME) | F.lower(F.col("file_name")).endswith(".csv"))
 
 
-def csv_sheet_rows(files: DataFrame) -> DataFrame:
-    """Sheet rows of CSV files given as text (upload_id, file_name, content).
+# A quoted cell that begins and ends where cells do. Any other quote is misplaced.
+_QUOTED = re.compile(r'(?<![^,\r\n])"(?:[^"]|"")*+"(?![^,\r\n])')
+
+
+def csv_records(content: str) -> list[list[str | None]]:
+    """Records of a CSV file as cells; empty and missing cells are None.
+
+    A blank header is named ``unnamed: n`` by its position from 0. Raises ``csv.Error`` if a
+    quote is misplaced or left open, or if a record is longer than the header.
+    """
+    content = content.removeprefix("\ufeff")
+    if '"' in content and '"' in _QUOTED.sub("", content):
+        raise csv.Error("misplaced quote")
+    csv.field_size_limit(sys.maxsize)
+    records = list(csv.reader(io.StringIO(content, newline=""), strict=True))
+    if not records:
+        return []
+    width = len(records[0])
+    if any(len(r) > width for r in records):
+        raise csv.Error("record longer than the header")
+    head = [c if c.strip() else f"unnamed: {n}" for n, c in enumerate(records[0])]
+    return [head] + [[c or None for c in r] + [None] * (width - len(r)) for r in records[1:]]
+
+
+def parse_csv(files: DataFrame) -> DataFrame:
+    """Every record of CSV files given as text (upload_id, file_name, content): upload_id, sheet_name, row_no,
+    cells and ``read_error``.
 
     Each file holds one dataset, named by the text before the first hyphen of its
-    name (``Dataset_0404-SCH123456-SEP_2024.csv``). The result has the shape of
-    workbook sheets: upload_id, sheet_name, row_no (0 is the header) and cells.
-    Empty cells are null; a record that is shorter than the header is filled up
-    with nulls, and a longer one keeps all its cells. Quoted cells may hold line
-    breaks, a byte order mark is dropped, and a file that ends inside a quoted cell
-    is left out, as an unreadable workbook is. Null content has no rows.
+    name (``Dataset_0404-SCH123456-SEP_2024.csv``). Record 0 is the header. A file that
+    can't be read has one row, which says why. Null and empty content has no rows.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for upload_id, sheet_name, content in batch.itertuples(index=False):
-                if content is None:
-                    continue
                 try:
-                    records = list(csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True))
-                except csv.Error:
-                    continue
-                if not records:
-                    continue
-                width = len(records[0])
-                cells = [[c or None for c in r] + [None] * (width - len(r)) for r in records]
+                    cells, error = csv_records(content or ""), None
+                except csv.Error as e:
+                    cells, error = [None], str(e)
                 yield pd.DataFrame({"upload_id": upload_id, "sheet_name": sheet_name, "row_no": range(len(cells)),
-                                    "cells": cells}, columns=["upload_id", "sheet_name", "row_no", "cells"])
+                                    "cells": pd.Series(cells, dtype=object), "read_error": error},
+                                   columns=["upload_id", "sheet_name", "row_no", "cells", "read_error"])
+
+    return files.select("upload_id", F.regexp_extract("file_name", r"^([^-]*)-", 1), "content").mapInPandas(
+        parse, "upload_id long, sheet_name string, row_no int, cells array<string>, read_error string")
 
-    return files.select("upload_id", F.regexp_extract("file_name", r"^([^-]*)", 1), "content").mapInPandas(
-        parse, "upload_id long, sheet_name string, row_no int, cells array<string>")
+
+def csv_sheet_rows(files: DataFrame) -> DataFrame:
+    """The records of :func:`parse_csv` as rows of workbook sheets; unreadable files have none."""
+    return parse_csv(files).filter(F.col("read_error").isNull()).drop("read_error")
+
+
+def csv_inbox(t: Tables) -> Tables:
+    """An inbox whose submissions are the CSV files (csv_id, file_name, received_at, content) of ``t``.
+
+    ``uploads`` lists them with csv_id as upload_id, and ``sheet_rows`` has each file as a
+    workbook with one sheet. The files are parsed once, into the session's shared folder.
+    """
+    files = t["csv_files"].withColumnRenamed("csv_id", "upload_id")
+    path = new_work_folder(t.spark, "csv")
+    parse_csv(files).write.parquet(path)
+    parsed = t.spark.read.parquet(path)
+    errors = parsed.filter(F.col("read_error").isNotNull()).select("upload_id", "read_error")
+    uploads = files.join(errors, "upload_id", "left").select(
+        "upload_id", F.col("file_name").alias("file_path"), "file_name",
+        F.octet_length("content").cast("long").alias("size_bytes"), F.lit(None).cast("timestamp").alias("created_at"),
+        F.col("received_at").alias("modified_at"), "received_at", "read_error")
+    return t.with_frames(uploads=cut_lineage(uploads),
+                         sheet_rows=parsed.filter(F.col("read_error").isNull()).drop("read_error"))
 
 
 def read_csv_submissions(spark: SparkSession, uploads: DataFrame, root: str) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from schemescope.functions.parse import parse_date, parse_long, parse_number
@@ -77,11 +78,23 @@ def test_csv_files_of_any_width_come_back_whole(spark):
     rows = csv_sheet_rows(spark.createDataFrame(files, "upload_id long, file_name string, content string")).collect()
     got = {i: [list(r.cells) for r in sorted(rows, key=lambda r: r.row_no) if r.upload_id == i] for i in range(1, 8)}
     assert got == {1: [["a", "b", "c"], ["1", "2", "3"]], 2: [list("abcde"), list("12345")],
-                   3: [["a", None, "c"], ["1", "2", "3"], ["4", None, None]],
+                   3: [["a", "unnamed: 1", "c"], ["1", "2", "3"], ["4", None, None]],
                    4: [["a", "b"], ['x "y"', "two\nlines"]], 5: [], 6: [], 7: []}
     assert {r.sheet_name for r in rows if r.upload_id == 2} == {"Dataset_0601"}
 
 
+def test_csv_quotes_and_long_cells():
+    import csv
+
+    from schemescope.sources.workbooks import csv_records
+    # Made-up contents: good ones, then a stray quote, an open one and a record that is too long.
+    assert csv_records('a,b\r\n"1,""2""\r\n",\n\n"",3') == [["a", "b"], ['1,"2"\r\n', None], [None, None], [None, "3"]]
+    assert csv_records('a,b\n"' + "x," * 100_000 + '",1')[1][0] == "x," * 100_000
+    for broken in ('a,b\n"x"y,2', 'a,b\nx"y",2', 'a,b\n"x,2', 'a,b\n1,2,3', 'a"b,c\n1,"2"'):
+        with pytest.raises(csv.Error):
+            csv_records(broken)
+
+
 def test_whole_numbers_from_text(spark):
     from schemescope.functions.parse import parse_long
     df = spark.createDataFrame([("2024",), (" 2024.0",), ("2.7",), ("x",), (None,)], "v string")

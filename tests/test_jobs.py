@@ -25,11 +25,11 @@ def test_staging_rerun_adds_nothing(spark):
     first = jobs.run_staging(t, root, run_id=1).count()
     assert first > 0
     assert jobs.run_staging(t, root, run_id=2).count() == 0
-    staged = spark.read.parquet(f"{root}/stage/dataset_0301")
+    staged = jobs.read_dataset(t, root, "0301")
     assert staged.select("batch_id").distinct().count() == 3
-    types = dict(staged.dtypes)
+    types = dict(staged.select("cells.*").dtypes)
     assert types["total assets under management"].startswith("decimal") and types["entity_id"] == "string"
-    assert staged.filter("size(_unparsed) > 0").count() == 0
+    assert staged.filter("size(unparsed) > 0").count() == 0
     assert spark.read.parquet(f"{root}/load_control/ledger").count() == 3
     committed = jobs.committed_stage(spark, root)
     assert committed.count() == 3
@@ -44,13 +44,14 @@ def test_retry_of_a_run_keeps_what_it_staged_before(spark):
     files = [upload(i, f"{i}.xlsx", i) for i in (1, 2, 3)]
     root = tempfile.mkdtemp(prefix="retry-test-")
     jobs.run_staging(tables(spark, files[:2], rows[1] + rows[2]), root, run_id=1)
-    jobs.run_staging(tables(spark, files, rows[1] + rows[2] + rows[3]), root, run_id=1)
+    t = tables(spark, files, rows[1] + rows[2] + rows[3])
+    jobs.run_staging(t, root, run_id=1)
     assert sorted(r[0] for r in spark.read.parquet(f"{root}/load_control/ledger").select("upload_id").collect()) == [1, 2, 3]
-    staged = {r.batch_id: r for r in jobs.read_dataset(spark, root, "0301").collect()}
+    staged = {r.batch_id: r for r in jobs.read_dataset(t, root, "0301").collect()}
     assert sorted(staged) == [1, 2, 3]
-    assert staged[3]["corporate trustee"] == "Trust One" and staged[1]["corporate trustee"] is None
-    assert staged[3]["total assets under management"] is None
-    assert staged[3]["_unparsed"] == {"total assets under management": "n/a"}
+    assert staged[3].cells["corporate trustee"] == "Trust One" and staged[1].cells["corporate trustee"] is None
+    assert staged[3].cells["total assets under management"] is None
+    assert staged[3].unparsed == {"total assets under management": "n/a"}
     assert jobs.committed_stage(spark, root).count() == 3
 
 
