@@ -6,7 +6,7 @@ rule), aggregate per entity, band the metric. Outputs share one schema:
 ``entity_id, referenceperiodyear, referenceperiod, kri_id, metric, score``.
 
 Entities without usable data get no row; the scoring run lists them with a
-reason (:func:`~schemescope.operators.scoring.unscored`).
+reason (:func:`~schemescope.operators.inputs.unscored`).
 """
 
 from __future__ import annotations

@@ -117,20 +117,6 @@ def kri_evidence(indicators: DataFrame) -> DataFrame:
                              F.col("metric").cast("string").alias("value"))
 
 
-def unscored(r: Returns, indicators: DataFrame) -> DataFrame:
-    """Registered entities with no score for an indicator, with the reason."""
-    kinds = (r.scheme_ids.select("entity_id", F.lit("scheme").alias("entity_kind"))
-             .unionByName(r.trustee_ids.select("entity_id", F.lit("trustee").alias("entity_kind"))))
-    per_kind = {"scheme": [n for n in SCHEME_INDICATORS], "trustee": [n for n in TRUSTEE_INDICATORS]}
-    wanted = kinds.select("entity_id", "entity_kind", F.explode(
-        F.when(F.col("entity_kind") == "scheme",
-               F.array(*[F.lit(indicator_id("KRI", n)) for n in per_kind["scheme"]]))
-        .otherwise(F.array(*[F.lit(indicator_id("KRI", n)) for n in per_kind["trustee"]]))).alias("kri_id"))
-    scored = indicators.filter(F.col("score").isNotNull()).select("entity_id", "kri_id")
-    return (wanted.join(scored, ["entity_id", "kri_id"], "left_anti")
-            .withColumn("reason", F.lit("no usable data in the current period")))
-
-
 def scheme_scorecard(scores: DataFrame) -> DataFrame:
     """One row per scheme with its indicator scores side by side."""
     cols = [n for n in KRI_NUMBERS if n != 26]

@@ -23,8 +23,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.inputs import indicator_inputs, statistic_inputs, unscored
 from ..operators.returns import Returns
-from ..operators.scoring import kri_evidence, unscored
+from ..operators.scoring import kri_evidence
 from ..operators.statistics import industry_totals, scheme_statistics
 from ..operators.submissions import Submissions, refresh_field_rules
 from ..session import cut_lineage
@@ -221,7 +222,10 @@ def load_dimensions(t: Tables, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 def run_scoring(r: Returns, root: str, calc_id: int, run_time: dt.datetime) -> DataFrame:
-    """Open calculation ``calc_id`` and write its scores, statistics, evidence and gaps.
+    """Open calculation ``calc_id`` and write its scores, statistics, evidence, inputs and gaps.
+
+    ``business/indicator_inputs`` names the batches that each indicator read,
+    ``business/unscored`` the entities without a score, with the reason.
 
     Results are written per ``calc_id`` partition, so a rerun of the same run
     replaces it. Returns the score rows as written.
@@ -233,11 +237,15 @@ def run_scoring(r: Returns, root: str, calc_id: int, run_time: dt.datetime) -> D
     ind = r.indicators
     scores = r.scores(calc_id)
     run = F.lit(calc_id).cast("long")
+    inputs = r.memo("indicator_inputs", lambda: indicator_inputs(r))
     writes = [(scores.filter(F.col("entity_kind") == kind).drop("entity_kind"), f"{root}/business/{kind}_kri",
                ["calc_id"]) for kind in ("scheme", "trustee")]
     writes += [(scheme_statistics(r).withColumn("calc_id", run), f"{root}/business/statistics", ["calc_id"]),
                (kri_evidence(ind).withColumn("calc_id", run), f"{root}/business/kri_evidence", ["calc_id"]),
-               (unscored(r, ind).withColumn("calc_id", run), f"{root}/business/unscored", ["calc_id"])]
+               (inputs.withColumn("calc_id", run), f"{root}/business/indicator_inputs", ["calc_id"]),
+               (warehouse.calculation_inputs(inputs, statistic_inputs(r), calc_id),
+                f"{root}/business/calculation_inputs", ["calc_id"]),
+               (unscored(r, ind, inputs).withColumn("calc_id", run), f"{root}/business/unscored", ["calc_id"])]
     storage.overwrite_partitions_all(writes)
     return scores
 

@@ -8,7 +8,6 @@ per ``calc_id`` partition, so publishing a run twice leaves the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -322,28 +321,12 @@ def weighted_risk_score(t: Tables, scores: DataFrame, stats: DataFrame, industry
                     F.col("scored_kris").cast("long"))
 
 
-def calculation_inputs(r, calc_id: int) -> DataFrame:
+def calculation_inputs(indicators: DataFrame, statistics: DataFrame, calc_id: int) -> DataFrame:
     """Distinct (dataset, entity, batch) whose rows the indicators and statistics of a run read.
 
-    Per dataset: every batch reporting the entity's current month (statistics
-    read all batches), the newest batches of its current quarter, the newest
-    batch of the previous month (month-on-month indicators) and, for the member
-    lists 0401 and 0402, every batch.
+    The arguments are :func:`~schemescope.operators.inputs.indicator_inputs` and
+    :func:`~schemescope.operators.inputs.statistic_inputs`.
     """
-    from ..operators.filing import PERIOD_KEYS, previous_month_keys, quarter_slice, semi_join
-    codes = ["0404", "0601", "0302", "0405", "0201", "0202", "0203", "0204", "0205", "0208", "0301", "0303",
-             "0403", "0406", "0503", "0504", "0602", "0603", "0604", "0605", "0606", "0607"]
-    parts = []
-    for code in codes:
-        f = r.filing(code)
-        cur = r.current(code, "trustee" if code in ("0503", "0504") else "scheme")
-        month = semi_join(f.rows, cur.select(*PERIOD_KEYS), PERIOD_KEYS)
-        quarter = quarter_slice(f.filed, cur)
-        prev = semi_join(f.filed, previous_month_keys(cur), PERIOD_KEYS)
-        for part in (month, quarter, prev):
-            parts.append(part.select("entity_id", "batch_id").withColumn("dataset", F.lit(code)))
-    for code in ("0401", "0402"):
-        parts.append(r.filing(code).rows.select("entity_id", "batch_id").withColumn("dataset", F.lit(code)))
-    u = reduce(DataFrame.unionByName, parts)
-    return (u.join(r.scheme_ids.unionByName(r.trustee_ids), "entity_id", "left_semi")
-            .select(F.lit(calc_id).cast("long").alias("calc_id"), "dataset", "entity_id", "batch_id").distinct())
+    batch = ["dataset", "entity_id", "batch_id"]
+    return (indicators.select(*batch).union(statistics.select(*batch)).distinct()
+            .select(F.lit(calc_id).cast("long").alias("calc_id"), *batch))

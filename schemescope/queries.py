@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import indicators as K
-from .operators import quality, register, scoring, statistics
+from .operators import inputs, quality, register, scoring, statistics
 from .operators.filing import current_period as _current_period
 from .operators.filing import latest_batch as _latest_batch
 from .operators.filing import normalize_envelope
+from .operators.returns import Returns
 from .plans import jobs, warehouse
 from .plans.context import returns_for, submissions_for, tables_for
 from .session import new_work_folder
@@ -190,6 +191,10 @@ def _indicators(spark: SparkSession, root: str) -> DataFrame:
     return returns_for(spark, root).indicators
 
 
+def _inputs(r: Returns) -> DataFrame:
+    return r.memo("indicator_inputs", lambda: inputs.indicator_inputs(r))
+
+
 def score_entities(spark: SparkSession, root: str) -> DataFrame:
     r = returns_for(spark, root)
     return jobs.run_scoring(r, new_work_folder(spark, "scoring"), CALC_ID, RUN_TIME)
@@ -328,7 +333,13 @@ def latest_kri(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calculation_inputs(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.calculation_inputs(returns_for(spark, root), CALC_ID)
+    r = returns_for(spark, root)
+    return warehouse.calculation_inputs(_inputs(r), inputs.statistic_inputs(r), CALC_ID)
+
+
+def unscored_entities(spark: SparkSession, root: str) -> DataFrame:
+    r = returns_for(spark, root)
+    return inputs.unscored(r, r.indicators, _inputs(r))
 
 
 def parameter_snapshot(spark: SparkSession, root: str) -> DataFrame:
