@@ -128,15 +128,15 @@ def _bit(mixed: np.ndarray) -> np.ndarray:
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
     """One bit for each value of the leading bits of a permuted phrase, set if a phrase of the table has it."""
-    half = _MAP_BITS // 2
-    rows = phrases.select(F.shiftright("bit", half).alias("slice"), F.col("bit").bitwiseAND((1 << half) - 1).alias("bit"))
+    width = 20  # bits of a slice's positions: few slices, as each is a group of its own
+    rows = phrases.select(F.shiftright("bit", width).alias("slice"), F.col("bit").bitwiseAND((1 << width) - 1).alias("bit"))
 
     def draw(some: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << half, dtype=bool)
+        bits = np.zeros(1 << width, dtype=bool)
         bits[some["bit"].to_numpy()] = True
         return pd.DataFrame({"slice": some["slice"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
 
-    out = np.zeros((1 << (_MAP_BITS - half), 1 << half >> 3), dtype=np.uint8)
+    out = np.zeros((1 << (_MAP_BITS - width), 1 << width >> 3), dtype=np.uint8)
     for r in rows.distinct().groupBy("slice").applyInPandas(draw, "slice int, bits binary").collect():
         out[r.slice] = np.frombuffer(r.bits, dtype=np.uint8)
     return out.ravel()
