@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from schemescope.llm.rows import ascii_lower, row_key
-from schemescope.session import bounded_broadcast
+from schemescope.session import bounded_broadcast, cut_lineage
 
 # Everything but digits, letters and characters beyond ASCII separates words.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -55,7 +55,7 @@ def anchored_windows(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 def find_windows(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Each place where a window stands: row (key of the document), start, end (in words from 0) and item_ids."""
-    windows = anchored_windows(benchmark_windows(benchmark, size), docs)
+    windows = cut_lineage(anchored_windows(benchmark_windows(benchmark, size), docs))  # counted, then joined
     places = (docs.select(row_key().alias("row"), words_of(F.col("text")).alias("words"))
               .select("row", F.size("words").alias("n"), "words", F.posexplode("words").alias("at", "anchor"))
               # the words around the anchor that a window can reach; a broadcast join cuts them for matches only
@@ -97,5 +97,5 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, size: int = 10)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` without the documents that hold a window of a benchmark item. Columns stay as they are."""
-    hits = find_windows(docs, benchmark, size).select("row").distinct()
-    return docs.join(hits, row_key() == hits["row"], "left_anti")
+    hits = cut_lineage(find_windows(docs, benchmark, size).select("row").distinct())
+    return docs.join(bounded_broadcast(hits), row_key() == hits["row"], "left_anti")  # texts stay where they are

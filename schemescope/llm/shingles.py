@@ -316,9 +316,12 @@ def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     Columns stay as they are. Of rows that repeat an id and a text one stays;
     every document without words stays.
     """
-    groups = similar_texts(docs, words, percent).filter("n_shingles > 0")
-    gone = groups.filter("row <> group").select("row").distinct()
-    repeated = groups.filter("row = group").groupBy("row").count().filter("count > 1").select("row")
-    left = docs.join(gone, row_key() == gone["row"], "left_anti")
+    groups = cut_lineage(similar_texts(docs, words, percent).filter("n_shingles > 0").select("row", "group"))
+    gone = cut_lineage(groups.filter("row <> group").select("row").distinct())
+    repeated = cut_lineage(groups.filter("row = group").groupBy("row").count().filter("count > 1").select("row"))
+    left = docs.join(bounded_broadcast(gone), row_key() == gone["row"], "left_anti")
+    if repeated.isEmpty():
+        return left
+    repeated = bounded_broadcast(repeated)
     twice = left.join(repeated, row_key() == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
     return left.join(repeated, row_key() == repeated["row"], "left_anti").unionByName(twice)
