@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and returns a table; ``folder`` holds the
 labels and benchmark items that some stages need. All stages but the last return
-the columns of their input.
+the columns of their input. A document with a null or empty text passes every stage
+and ends as a piece that holds only the mark of a text's end.
 """
 
 from __future__ import annotations
@@ -36,10 +37,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Secrets are masked in the texts; every document stays."""
+    """Secrets are masked in the texts; every document stays. ``n_chars``, if there is one, counts the new text."""
     use_package(spark)
     masked = credentials.redact_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
