@@ -225,7 +225,8 @@ def run_scoring(r: Returns, root: str, calc_id: int, run_time: dt.datetime) -> D
     """Open calculation ``calc_id`` and write its scores, statistics, evidence, inputs and gaps.
 
     ``business/indicator_inputs`` names the batches that each indicator read,
-    ``business/unscored`` the entities without a score, with the reason.
+    ``business/unscored`` the entities without a score, with the reason, and
+    ``business/latest_kri`` is brought up to date.
 
     Results are written per ``calc_id`` partition, so a rerun of the same run
     replaces it. Returns the score rows as written.
@@ -247,6 +248,7 @@ def run_scoring(r: Returns, root: str, calc_id: int, run_time: dt.datetime) -> D
                 f"{root}/business/calculation_inputs", ["calc_id"]),
                (unscored(r, ind, inputs).withColumn("calc_id", run), f"{root}/business/unscored", ["calc_id"])]
     storage.overwrite_partitions_all(writes)
+    warehouse.refresh_latest_kri(r.t, root, scores, run_time.date())
     return scores
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -256,16 +256,17 @@ def fact_stat_ki(stats: DataFrame, calc_id: int, run_date: dt.date, flag: str) -
                         F.round("value", 2).cast("decimal(20,2)").alias("statki_value"))
 
 
-def latest_kri(t: Tables, scores: DataFrame) -> DataFrame:
-    """Latest scored period of each entity, with its registered name.
+def _period_order(period: str | None = None) -> Column:
+    """Order of periods: by year, then month index (month n, ``Qn`` 3n, ``Annual`` 12); a month name wins a tie."""
+    at = f"{period}." if period else ""
+    label = F.col(f"{at}referenceperiod")
+    return F.struct(F.col(f"{at}referenceperiodyear"), label_order(label), month_number(label).isNotNull())
 
-    Periods order by year, then month index (month n, ``Qn`` 3n, ``Annual``
-    12); a month name wins over a quarter label of equal index.
-    """
-    order = F.struct(F.col("referenceperiodyear"), label_order(F.col("referenceperiod")),
-                     month_number(F.col("referenceperiod")).isNotNull())
+
+def latest_kri(t: Tables, scores: DataFrame) -> DataFrame:
+    """Latest scored period of each entity, with its registered name."""
     best = (scores.groupBy("entity_kind", "entity_id")
-            .agg(F.max_by(F.struct("referenceperiodyear", "referenceperiod"), order).alias("p")))
+            .agg(F.max_by(F.struct("referenceperiodyear", "referenceperiod"), _period_order()).alias("p")))
     names = (dim_scheme(t).select(F.lit("scheme").alias("entity_kind"), F.col("scheme_id").alias("entity_id"),
                                   F.col("scheme_name").alias("entityname"))
              .unionByName(dim_trustee(t).select(F.lit("trustee").alias("entity_kind"),
@@ -276,6 +277,44 @@ def latest_kri(t: Tables, scores: DataFrame) -> DataFrame:
             .select("entity_kind", "entity_id", "entityname", "p.referenceperiodyear", "p.referenceperiod"))
 
 
+def stored_latest_kri(spark: SparkSession, root: str, before: dt.date | None = None) -> DataFrame | None:
+    """The stored table of latest periods as its last run left it, or the last run ``before`` a date; None if empty."""
+    path = f"{root}/business/latest_kri"
+    if not storage.exists(spark, path):
+        return None
+    rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.filter(F.col("run_date") < F.lit(before))
+    newest = rows.agg(F.max("run_date")).first()[0]
+    return None if newest is None else rows.filter(F.col("run_date") == F.lit(newest)).drop("run_date")
+
+
+def refresh_latest_kri(t: Tables, root: str, scores: DataFrame, run_date: dt.date) -> DataFrame:
+    """Bring the stored table of each entity's latest scored period up to date with one run's scores.
+
+    A row is replaced by a later period only, so a late correction of an old
+    period never sets it back, and an entity that the run doesn't score keeps its
+    row. ``set_on`` is the date of the run that last wrote a row and ``writes`` counts
+    such runs. Each run stores a version of the table and starts from the last one
+    before its date: a repeated run changes nothing, and readers always find a
+    whole table. Returns the table after the run.
+    """
+    key = ["entity_kind", "entity_id"]
+    value = ["entityname", "referenceperiodyear", "referenceperiod"]
+    new = latest_kri(t, scores).select(*key, F.struct(*value).alias("new"))
+    old = stored_latest_kri(t.spark, root, run_date)
+    if old is None:
+        old = new.limit(0).select(*key, "new.*", F.lit(None).cast("date").alias("set_on"), F.lit(0).cast("long").alias("writes"))
+    j = old.select(*key, F.struct(*value, "set_on", "writes").alias("old")).join(new, key, "full_outer")
+    later = F.col("new").isNotNull() & (F.col("old").isNull() | (_period_order("new") > _period_order("old")))
+    rows = j.select(*key, *[F.when(later, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in value],
+                    F.when(later, F.lit(run_date)).otherwise(F.col("old.set_on")).alias("set_on"),
+                    (F.coalesce("old.writes", F.lit(0)) + later.cast("long")).alias("writes"),
+                    F.lit(run_date).alias("run_date"))
+    storage.overwrite_partitions(rows, f"{root}/business/latest_kri", ["run_date"])
+    return t.spark.read.parquet(f"{root}/business/latest_kri").filter(F.col("run_date") == F.lit(run_date)).drop("run_date")
+
+
 def weighted_risk_score(t: Tables, scores: DataFrame, stats: DataFrame, industry: DataFrame) -> DataFrame:
     """One overall risk score per scheme: probability x impact x scheme-type weight.
 

@@ -53,6 +53,22 @@ def workbook_uploads(uploads: DataFrame, names: str = WORKBOOK_NAME) -> DataFram
                    .withColumn("readable", F.col("read_error").isNull()))
 
 
+def lay_out_by_upload(sheet_rows: DataFrame, path: str, buckets: int = 256) -> DataFrame:
+    """Stores sheet rows in ``buckets`` partitions by upload, so that :func:`rows_of_uploads` opens few of them."""
+    bucket = F.pmod(F.xxhash64("upload_id"), F.lit(buckets)).cast("int").alias("bucket")
+    rows = sheet_rows.select("*", bucket)
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    return sheet_rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def rows_of_uploads(sheet_rows: DataFrame, uploads: DataFrame, buckets: int = 256) -> DataFrame:
+    """Sheet rows of a few uploads. If the rows are laid out by upload, only the partitions of these are read."""
+    if "bucket" in sheet_rows.columns:
+        wanted = uploads.select(F.pmod(F.xxhash64("upload_id"), F.lit(buckets)).cast("int").alias("b")).distinct().collect()
+        sheet_rows = sheet_rows.filter(F.col("bucket").isin([r.b for r in wanted])).drop("bucket")  # at most ``buckets``
+    return sheet_rows.join(uploads.select("upload_id"), "upload_id", "left_semi")
+
+
 def is_data_sheet(sheet_name: Column) -> Column:
     return sheet_name.startswith(DATA_SHEET_PREFIX)
 

@@ -130,3 +130,27 @@ def test_weighted_risk_score(spark):
     assert abs(row.probability - (2.5 * 0.12 + 2 * 0.13) / 0.25) < 1e-9
     assert (row.impact, row.scored_kris) == (4, 3)
     assert abs(row.risk_score - row.probability * 4 * 0.125) < 1e-9
+
+
+def test_latest_periods_never_go_back(spark):
+    from schemescope.sources.tables import Tables
+    from tests.builders import register
+    t = Tables(spark, None, register(spark))
+    root = tempfile.mkdtemp(prefix="latest-test-")
+
+    def run(day, *periods):
+        scores = spark.createDataFrame([("scheme", e, y, p) for e, y, p in periods],
+                                       "entity_kind string, entity_id string, referenceperiodyear long, referenceperiod string")
+        rows = warehouse.refresh_latest_kri(t, root, scores, day).collect()
+        return {r.entity_id[-1]: (r.referenceperiodyear, r.referenceperiod, r.set_on.month, r.writes) for r in rows}
+
+    first, second, third = dt.date(2024, 4, 1), dt.date(2024, 7, 1), dt.date(2024, 10, 1)
+    assert run(first, ("SCH000001", 2024, "March"), ("SCH000002", 2024, "Q1")) == {
+        "1": (2024, "March", 4, 1), "2": (2024, "Q1", 4, 1)}
+    after = {"1": (2024, "March", 4, 1), "2": (2024, "March", 7, 2), "3": (2023, "Annual", 7, 1)}
+    again = [("SCH000001", 2024, "January"), ("SCH000002", 2024, "March"), ("SCH000003", 2023, "Annual")]
+    assert run(second, *again) == after
+    assert run(second, *again) == after  # a repeated run changes nothing
+    assert run(third, ("SCH000003", 2024, "May")) == after | {"3": (2024, "May", 10, 2)}
+    assert run(first, ("SCH000001", 2024, "March"), ("SCH000002", 2024, "Q1"))["1"] == (2024, "March", 4, 1)
+    assert {r.entity_id[-1]: r.writes for r in warehouse.stored_latest_kri(spark, root).collect()} == {"1": 1, "2": 2, "3": 2}

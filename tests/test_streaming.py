@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from schemescope.operators.submissions import Submissions
+from schemescope.sources.workbooks import lay_out_by_upload, rows_of_uploads
 from schemescope.streaming.contributions import contribution_totals, stream_contribution_totals
 from schemescope.streaming.ingest import ingest_new_submissions
 from tests.builders import CONTRIB_SCHEMA, aum_sheet, contrib, tables, ts, upload
@@ -35,6 +37,10 @@ def test_ingest_matches_batch_verdicts_after_restart(spark):
     rows = (aum_sheet(1, "SCH000001", "1") + aum_sheet(2, "SCH000001", "1") + aum_sheet(3, "SCH000002", "2")
             + aum_sheet(4, "SCH000002", "3") + aum_sheet(5, "SCH000002", "2"))
     t = tables(spark, uploads, rows)
+    stored = lay_out_by_upload(t.sheet_rows, tempfile.mkdtemp(prefix="ingest-rows-") + "/rows")
+    plan = rows_of_uploads(stored, t.uploads.limit(1))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket", plan)
+    t = t.with_frames(sheet_rows=stored)
     folder = tempfile.mkdtemp(prefix="ingest-in-")
     out = tempfile.mkdtemp(prefix="ingest-out-")
     up = t.uploads
@@ -42,6 +48,7 @@ def test_ingest_matches_batch_verdicts_after_restart(spark):
     ingest_new_submissions(spark, t, f"{folder}/*", out, max_files_per_trigger=1)
     up.filter("upload_id > 2").coalesce(1).write.parquet(f"{folder}/p1")
     got = {r.upload_id: r.status for r in ingest_new_submissions(spark, t, f"{folder}/*", out).collect()}
+    t = t.with_frames(sheet_rows=stored.drop("bucket"))
     want = {r.upload_id: r.status for r in Submissions(t).verdicts.collect()}
     assert got == want
     assert got[2] == "RESUBMISSION" and got[5] == "RESUBMISSION"
