@@ -25,6 +25,7 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # How byte-level vocabularies of this kind split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -169,15 +170,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, tiers: tuple[int, ...] = (1
         packer = Packer(tiers, step_tokens, TaskContext.get().partitionId() << 40)
 
         def rows() -> pd.DataFrame:
-            out = pd.DataFrame(packer.rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
+            out = pd.DataFrame(packer.rows, columns=[c.split()[0] for c in SCHEMA.split(", ")], dtype=object)
             packer.rows = []
-            return out.astype({"doc_id": "Int64"})
+            return out.astype({c: "Int64" for c in out.columns})
 
         for b in batches:
-            for doc_id, text in zip(b["doc_id"].astype("Int64"), b["text"]):
+            for doc_id, known, text in b.itertuples(index=False):
                 ids = encoder.encode(text or "", allowed_special="all")
                 ids.append(end_id)
-                packer.add(None if doc_id is pd.NA else int(doc_id), np.array(ids, dtype="<u4"))
+                packer.add(int(doc_id) if known else None, np.array(ids, dtype="<u4"))
                 if packer.pool.tokens > 2 * pool_tokens:
                     packer.fill(pool_tokens)
                 if len(packer.rows) > 20_000:
@@ -185,4 +186,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, tiers: tuple[int, ...] = (1
         packer.finish()
         yield rows()
 
-    return docs.select("doc_id", "text").mapInPandas(pack, SCHEMA)
+    # pandas would turn ids beside a null into floating-point numbers
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.col("doc_id").isNotNull(),
+                       "text").mapInPandas(pack, SCHEMA)

@@ -389,8 +389,8 @@ def _pack_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
                                  "text": [_pressed(b"".join(texts))]})
 
         for b in batches:
-            for i, t in zip(b["doc_id"].astype("Int64"), b["text"]):
-                ids.append(_LAST if i is pd.NA else int(i))
+            for i, t in zip(b["doc_id"].tolist(), b["text"]):
+                ids.append(i)
                 texts.append((t or "").encode("utf-8", "surrogatepass"))
                 held += len(texts[-1])
                 if held >= shard_bytes:
@@ -399,7 +399,9 @@ def _pack_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         if ids:
             yield shard()
 
-    return docs.select("doc_id", "text").mapInPandas(pack, "shard long, ids binary, sizes binary, text binary")
+    # pandas would turn ids beside a null into floating-point numbers
+    exact = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id")
+    return docs.select(exact, "text").mapInPandas(pack, "shard long, ids binary, sizes binary, text binary")
 
 
 def _parts(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -518,5 +520,5 @@ def _documents(s: Shard, removed: np.ndarray) -> pd.DataFrame:
         spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         rows.append((None if i == _LAST else i, n, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
         begin += n
-    return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype(
-        {"doc_id": "Int64"})
+    return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+                        dtype=object).astype({c: "Int64" for c in ("doc_id", "n_bytes", "n_removed", "n_spans")})

@@ -115,12 +115,14 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
                 out.append((node, len(s), _packed_counts(s),
                             np.concatenate([s[~often], s[often]])[:first].view(np.int64)))
-            yield pd.DataFrame({"id": rows["id"], "h": rows["h"]}).assign(
+            yield rows[["id", "known", "h"]].assign(
                 **dict(zip(("node", "n", "counts", "first"), map(list, zip(*out)))))
 
-    return docs.select(row_key().alias("row"), "text").select("row.*", "text").mapInPandas(
-        profile, "id long, h long, node long, n long, counts binary, first array<long>").select(
-        F.struct("id", "h").alias("row"), "node", "n", "counts", "first")
+    # pandas would turn ids beside a null into floating-point numbers
+    key = [F.coalesce("row.id", F.lit(0)).cast("long").alias("id"), F.col("row.id").isNotNull().alias("known"), "row.h"]
+    return docs.select(row_key().alias("row"), "text").select(*key, "text").mapInPandas(
+        profile, "id long, known boolean, h long, node long, n long, counts binary, first array<long>").select(
+        F.struct(F.when(F.col("known"), F.col("id")).alias("id"), "h").alias("row"), "node", "n", "counts", "first")
 
 
 def _packed_counts(shingles: np.ndarray, groups: int = GROUPS) -> bytes:
