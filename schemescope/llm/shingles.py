@@ -6,12 +6,13 @@ The join is exact and works in steps that each cut down what the next one sees:
 2. Similar sets must share one of the first few shingles in any common order, so
    nodes meet on those only. Frequent shingles come last in that order; they are
    counted over all texts.
-3. Each shared shingle links its nodes to the smallest of them. These pairs are
-   verified first and join most of each group, however large it is.
-4. Nodes that share a shingle but are still apart are searched with a tree. Each
-   set is a point: its shingles are hashed into groups and counted. The summed
+3. Each set is a point: its shingles are hashed into groups and counted. The summed
    minima of two points, or of the corners of two boxes of points, bound how much
-   the sets can have in common. Pairs that pass are verified.
+   the sets can have in common. A tree of such boxes finds nodes that may be similar.
+   Only as many pairs are kept as it takes to connect them into families.
+4. Similar texts lie in one family. The text of each node travels to its family, where
+   a tree of finer counts picks the pairs whose sets are compared. Nodes that are
+   connected already aren't compared again, so links grow with the number of texts.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from schemescope.llm.components import connected_components
 from schemescope.llm.rows import row_key
 from schemescope.session import bounded_broadcast, cut_lineage
 
-# Groups of shingles whose counts are a point's coordinates, and finer ones that check pairs before whole sets are sent.
+# Groups of shingles whose counts are a point's coordinates: those that find families, and finer ones within a family.
 GROUPS, FINE_GROUPS = 128, 1024
 _FANOUT = 32
 _CHUNK = 30_000
+# Nodes of a shingle and shingles of a family that are searched at once; larger ones are split into parts.
+_PART_NODES, _PART_SHINGLES = 4000, 2_000_000
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -186,81 +189,113 @@ class CountTree:
                 yield from self._descend(level - 1, x[near], y[near], apart)
 
     def pairs(self, components: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of points of one slot and of different components whose sets may be similar."""
+        """Positions of points of one slot and of different components whose sets may be similar.
+
+        The caller may join components between two steps; their points then meet no more.
+        """
         root = np.zeros(1, dtype=np.int64)
         if len(self.order) > 1:
             yield from self._descend(len(self.levels) - 1, root, root, components)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of nodes (a, b) whose sets are similar enough."""
-    pairs = cut_lineage(pairs)
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    rows = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+class _Components:
+    """Components of the points of one task, which links join."""
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in _slices(batches):
-            found = shingle_sets(b["text"].tolist(), words)
-            yield pd.DataFrame({"node": b["node"], "n": [len(s) for s in found], "s": [s.tobytes() for s in found],
-                                "counts": [_packed_counts(s, FINE_GROUPS) for s in found]})
+    def __init__(self, names: np.ndarray):
+        self.of = np.unique(names, return_inverse=True)[1]
 
-    texts = docs.select(row_key().alias("row"), "text").join(bounded_broadcast(rows), "row").select("node", "text")
-    known = cut_lineage(texts.mapInPandas(sets, "node long, n long, s binary, counts binary").dropDuplicates(["node"]))
+    def join(self, i: int, j: int) -> bool:
+        """Whether ``i`` and ``j`` were apart until now."""
+        a, b = self.of[i], self.of[j]
+        if a != b:
+            self.of[self.of == b] = a
+        return bool(a != b)
 
-    @F.pandas_udf("boolean")
-    def possible(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        common = [np.minimum(_counts(x[i:i + 1000], FINE_GROUPS), _counts(y[i:i + 1000], FINE_GROUPS)).sum(axis=1)
-                  for i in range(0, len(x), 1000)]
-        return pd.Series(_possible(np.concatenate([np.zeros(0, dtype=np.int64), *common]), n.to_numpy(), m.to_numpy(), percent))
 
-    points = known.select("node", "n", "counts")
-    pairs = cut_lineage(pairs.join(points.toDF("a", "n", "x"), "a").join(points.toDF("b", "m", "y"), "b")
-                        .filter(possible("x", "y", "n", "m")).select("a", "b"))
+def _pairs_of(node: np.ndarray, found: list[tuple[int, int]]) -> pd.DataFrame:
+    i, j = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    return pd.DataFrame({"a": node[i], "b": node[j]})
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-            both = np.sort(np.concatenate([x, y]))
-            common = int((both[1:] == both[:-1]).sum())
-            out.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(out, dtype=bool)
 
-    return cut_lineage(pairs.join(known.select(F.col("node").alias("a"), F.col("s").alias("x")), "a")
-                       .join(known.select(F.col("node").alias("b"), F.col("s").alias("y")), "b")
-                       .filter(similar("x", "y")).select("a", "b"))
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a slot for each pair of the ``parts`` that the rows of one ``key`` are dealt into by node.
+
+    Any two rows of a key meet in some slot. A key of one part has one slot.
+    """
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("slot", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
+            .drop("own", "other", "parts"))
 
 
-def _open_pairs(members: DataFrame, points: DataFrame, groups: DataFrame, percent: int, bucket: int = 4000) -> DataFrame:
-    """Pairs of nodes that share a joined shingle, lie in different components and may be similar.
+def _connecting_pairs(members: DataFrame, points: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect the nodes which share a joined shingle, may be similar and lie in different components.
 
-    A shingle with more than ``bucket`` nodes is split: its nodes are dealt into
-    parts, and each pair of parts is searched on its own.
+    A very frequent shingle is split into parts, and each pair of parts is searched on its own.
     """
     placed = (members.join(groups, "node", "left")
               .select("shingle", "node", F.coalesce("component", "node").alias("component")))
     still = (placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
                                            F.count("*").alias("size"))
-             .filter("lo <> hi").select("shingle", F.ceil(F.col("size") / bucket).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = cut_lineage(placed.join(still, "shingle").select("shingle", "node", "component", "parts", own.alias("own"))
-                        .select("node", "component", "shingle", "own",
-                                F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-                        .select("node", "component", F.xxhash64(
-                            "shingle", F.least("own", "other"), F.greatest("own", "other")).alias("slot")))
+             .filter("lo <> hi").select("shingle", F.ceil(F.col("size") / _PART_NODES).cast("int").alias("parts")))
+    dealt = cut_lineage(_dealt(placed.join(still, "shingle"), "shingle").select("node", "component", "slot"))
     tasks = max(1, dealt.count() // 20_000)
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
         tree = CountTree(rows["slot"].to_numpy(), rows["n"].to_numpy(), _counts(rows["counts"]), percent)
-        found = [np.unique(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]), axis=1)
-                 for i, j in tree.pairs(component)]
-        a, b = np.unique(np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1), axis=1)
-        return pd.DataFrame({"a": a, "b": b})
+        known = _Components(rows["component"].to_numpy())
+        found = [(i, j) for x, y in tree.pairs(known.of) for i, j in zip(x.tolist(), y.tolist()) if known.join(i, j)]
+        return _pairs_of(rows["node"].to_numpy(), found)
 
     return (dealt.join(points, "node").withColumn("task", F.pmod("slot", F.lit(tasks)))
-            .groupBy("task").applyInPandas(search, "a long, b long").distinct())
+            .groupBy("task").applyInPandas(search, "a long, b long"))
+
+
+def _links(families: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of similar nodes (a, b) that connect all similar nodes of each family.
+
+    A large family is split into parts, and each pair of parts is searched on its own.
+    """
+    nodes = cut_lineage(profiles.join(families, "node").groupBy("component", "node", "n", "row").agg(F.count("*").alias("copies"))
+                        .groupBy("component", "node", "n").agg(F.min(F.struct("row", "copies")).alias("first"))
+                        .select("component", "node", "n", "first.*"))
+    sizes = nodes.groupBy("component").agg(F.sum("n").alias("n"), F.max("copies").alias("copies")).withColumn(
+        "parts", F.ceil(F.col("n") / _PART_SHINGLES).cast("int"))
+    sent, copies = sizes.agg(F.sum(F.col("n") * F.col("parts")), F.max("copies")).first()
+    tasks = max(1, (sent or 0) // _PART_SHINGLES)
+    wanted = nodes.join(sizes.select("component", "parts"), "component").select("row", "node", "component", "parts")
+    texts = docs.select(row_key().alias("row"), "text").join(bounded_broadcast(wanted), "row")
+    if (copies or 0) > 1:  # rows may repeat an id and a text
+        texts = texts.groupBy("node", "component", "parts").agg(F.first("text").alias("text"))
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [s for part in _slices(iter([rows])) for s in shingle_sets(part["text"].tolist(), words)]
+        n = np.array([len(s) for s in sets])
+        tree = CountTree(rows["slot"].to_numpy(), n, _counts(pd.Series([_packed_counts(s, FINE_GROUPS) for s in sets]),
+                                                             FINE_GROUPS), percent)
+        codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(n)[:-1])
+        marked = np.zeros(max(int(c.max()) for c in codes) + 1, dtype=bool)
+        known, found = _Components(rows["node"].to_numpy()), []
+        for x, y in tree.pairs(known.of):
+            order = np.argsort(x, kind="stable")
+            last = -1
+            for i, j in zip(x[order].tolist(), y[order].tolist()):
+                if known.of[i] == known.of[j]:
+                    continue
+                if i != last:
+                    if last >= 0:
+                        marked[codes[last]] = False
+                    marked[codes[i]], last = True, i
+                common = np.count_nonzero(marked[codes[j]])
+                if 100 * common >= percent * (n[i] + n[j] - common):
+                    known.join(i, j)
+                    found.append((i, j))
+            if last >= 0:
+                marked[codes[last]] = False
+        return _pairs_of(rows["node"].to_numpy(), found)
+
+    return (_dealt(texts, "component").select("node", "text", "slot", F.pmod("slot", F.lit(tasks)).alias("task"))
+            .groupBy("task").applyInPandas(search, "a long, b long"))
 
 
 def _least_row() -> Column:
@@ -293,9 +328,10 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
              .filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
              .join(counts.toDF("a", "x"), "a").join(counts.toDF("b", "y"), "b")
              .filter(possible("x", "y", "n", "m")).select("a", "b"))
-    links = _verified(stars, docs, profiles, words, percent)
-    rest = _open_pairs(members.select("shingle", "node"), points, connected_components(links), percent)
-    links = links.union(_verified(rest, docs, profiles, words, percent))
+    stars = cut_lineage(stars)
+    rest = _connecting_pairs(members.select("shingle", "node"), points, connected_components(stars), percent)
+    families = connected_components(stars.union(rest))
+    links = _links(families, docs, profiles, words, percent)
 
     groups = connected_components(links)
     least = (profiles.join(groups, "node").groupBy("component").agg(_least_row().alias("least")))

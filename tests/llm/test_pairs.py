@@ -43,9 +43,12 @@ def groups_of(ids, linked):
     return least
 
 
-def test_similar_texts(spark):
-    rows = copies(random.Random(1))
+def test_similar_texts(spark, monkeypatch):
+    rows = copies(random.Random(1), n=300)
     for words, percent in ((3, 90), (5, 80)):
+        if percent == 80:  # frequent shingles and large groups are split
+            monkeypatch.setattr(shingles, "_PART_NODES", 20)
+            monkeypatch.setattr(shingles, "_PART_SHINGLES", 2000)
         sets = {}
         for i, t in rows:
             w = (t or "").lower().split()
