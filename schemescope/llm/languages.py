@@ -213,7 +213,9 @@ def _model_of(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 
 def language_of(text: Column, samples: dict[str, str]) -> Column:
-    """Struct of lang_pred and score for each text, by the model of the samples."""
+    """Struct of lang_pred and score for each text, by the model of the samples; without samples ``und`` and 0."""
+    if not samples:
+        return F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     given = tuple(sorted(samples.items()))
 
     @F.pandas_udf("lang_pred string, score double")
@@ -242,8 +244,5 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ``labelled`` (text, lang) is what the model learns from. Without any labelled
     text each prediction is ``und`` with score 0.
     """
-    samples = labelled_samples(labelled)
-    if not samples:
-        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    guess = language_of(F.col("text"), samples)
+    guess = language_of(F.col("text"), labelled_samples(labelled))
     return docs.select("doc_id", guess.alias("g")).select("doc_id", "g.*")

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from schemescope.llm import credentials, languages, licenses, packing, toxicity, urls
+from schemescope.llm import credentials, languages, licenses, packing, queries, toxicity, urls
 
 DOCS = "doc_id long, text string, lang string, spans string, _row string"
 
@@ -44,7 +44,7 @@ def test_random_tokens_are_told_from_words(spark):
 
 
 def test_licenses(spark):
-    quoted = licenses.TEMPLATES["mit-text"]
+    quoted = licenses.TEMPLATES["mit-text"][0]
     texts = ["Released under the MIT License; MIT license!", "GNU General\nPublic License, Apache License", "mit licenses",
              f"intro words {quoted} and more", quoted.replace("free of charge", "at no charge"), None, "", "CC BY 4.0"]
     got = {r.doc_id: r for r in licenses.license_report(docs(spark, texts)).collect()}
@@ -170,3 +170,19 @@ def test_url_rules(spark):
         assert got[i].rule == rule and got[i].verdict in ([verdict] if verdict else ["allow", "block"])
     assert (got[0].host, got[0].path) == ("www.example.net", "/en/1") and (got[6].host, got[6].path) == ("", "")
     assert urls.judge_urls(table.limit(0)).count() == 0
+
+
+def test_later_pages_of_a_licence_give_its_label():
+    for label, passages in licenses.TEMPLATES.items():
+        for text in passages:
+            _, _, found = licenses.license_spans(f"some code {text.lower()} more code")
+            assert {s.label for s in found} == {label}, text
+            half = " ".join(text.split()[:len(text.split()) // 2])
+            assert not licenses.license_spans(half)[2], text
+
+
+def test_no_label_means_no_language(spark, tmp_path):
+    rows = [(1, "some words", None), (2, None, None), (3, "", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.document_languages(spark, str(tmp_path)).collect()
+    assert {(r.doc_id, r.lang_pred, r.score) for r in got} == {(i, "und", 0.0) for i in (1, 2, 3)}
