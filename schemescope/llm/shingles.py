@@ -32,9 +32,11 @@ from schemescope.session import bounded_broadcast, cut_lineage
 # Groups of shingles whose counts are a point's coordinates: those that find families, and finer ones within a family.
 GROUPS, FINE_GROUPS = 128, 1024
 _FANOUT = 32
-_CHUNK = 30_000
+# Pairs of points that are looked at together, and counts of theirs that are held at once.
+_CHUNK, _CHUNK_COUNTS = 30_000, 4_000_000
 # Nodes of a shingle and shingles of a family that are searched at once; larger ones are split into parts.
-_PART_NODES, _PART_SHINGLES = 4000, 2_000_000
+# The counts of a node take as much memory as some shingles more.
+_PART_NODES, _PART_SHINGLES, _NODE_SHINGLES = 4000, 2_000_000, FINE_GROUPS // 4
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -134,15 +136,19 @@ def _packed_counts(shingles: np.ndarray, groups: int = GROUPS) -> bytes:
 
 
 def _counts(packed: pd.Series, groups: int = GROUPS) -> np.ndarray:
-    """Counts of each set; one that a byte can't hold is taken as unlimited."""
-    counts = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, groups).astype(np.int32)
-    counts[counts == 255] = 1 << 20
-    return counts
+    """Counts of each set, a row of bytes each. 255 stands for any count from there on."""
+    return np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, groups)
+
+
+def _most_common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Upper bound of what the sets of each row of ``x`` and ``y`` have in common; unlimited where both counts are 255."""
+    least = np.minimum(x, y)
+    return least.sum(axis=1, dtype=np.int64) + ((least.max(axis=1) == 255).astype(np.int64) << 40)
 
 
 def _possible(common: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of ``n`` and ``m`` shingles that share ``common`` can reach the similarity."""
-    return common.astype(np.int64) * (100 + percent) >= percent * (n + m)
+    return common * (100 + percent) >= percent * (n + m)
 
 
 class CountTree:
@@ -162,9 +168,11 @@ class CountTree:
     def _near(self, level: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         first, last, least, most = self.levels[level]
         near = (first[j] <= last[i]) & (first[i] <= last[j])
-        rest = np.flatnonzero(near)
-        common = np.minimum(most[i[rest]], most[j[rest]]).sum(axis=1)
-        near[rest] = _possible(common, least[i[rest]], least[j[rest]], self.percent)
+        rest, step = np.flatnonzero(near), max(1, _CHUNK_COUNTS // most.shape[1])
+        for s in range(0, len(rest), step):
+            part = rest[s:s + step]
+            x, y = i[part], j[part]
+            near[part] = _possible(_most_common(most[x], most[y]), least[x], least[y], self.percent)
         return near
 
     def _descend(self, level: int, i: np.ndarray, j: np.ndarray, apart: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -259,7 +267,7 @@ def _links(families: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
     nodes = cut_lineage(profiles.join(families, "node").groupBy("component", "node", "n", "row").agg(F.count("*").alias("copies"))
                         .groupBy("component", "node", "n").agg(F.min(F.struct("row", "copies")).alias("first"))
                         .select("component", "node", "n", "first.*"))
-    sizes = nodes.groupBy("component").agg(F.sum("n").alias("n"), F.max("copies").alias("copies")).withColumn(
+    sizes = nodes.groupBy("component").agg(F.sum(F.col("n") + _NODE_SHINGLES).alias("n"), F.max("copies").alias("copies")).withColumn(
         "parts", F.ceil(F.col("n") / _PART_SHINGLES).cast("int"))
     sent, copies = sizes.agg(F.sum(F.col("n") * F.col("parts")), F.max("copies")).first()
     tasks = max(1, (sent or 0) // _PART_SHINGLES)
@@ -269,7 +277,8 @@ def _links(families: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
         texts = texts.groupBy("node", "component", "parts").agg(F.first("text").alias("text"))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [s for part in _slices(iter([rows])) for s in shingle_sets(part["text"].tolist(), words)]
+        # only a small part of the texts is split into words at a time
+        sets = [s for part in _slices(iter([rows]), 1_000_000) for s in shingle_sets(part["text"].tolist(), words)]
         n = np.array([len(s) for s in sets])
         tree = CountTree(rows["slot"].to_numpy(), n, _counts(pd.Series([_packed_counts(s, FINE_GROUPS) for s in sets]),
                                                              FINE_GROUPS), percent)
@@ -321,7 +330,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     @F.pandas_udf("boolean")
     def possible(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        return pd.Series(_possible(np.minimum(_counts(x), _counts(y)).sum(axis=1), n.to_numpy(), m.to_numpy(), percent))
+        return pd.Series(_possible(_most_common(_counts(x), _counts(y)), n.to_numpy(), m.to_numpy(), percent))
 
     stars = (members.filter("node <> lo").select(F.col("node").alias("a"), F.col("lo").alias("b")).distinct()
              .join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
