@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import indicators as K
-from .operators import inputs, quality, register, scoring, statistics
+from .operators import histories, inputs, quality, register, scoring, statistics
 from .operators.filing import current_period as _current_period
 from .operators.filing import latest_batch as _latest_batch
 from .operators.filing import normalize_envelope
@@ -379,3 +379,24 @@ def employer_remittances(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_staged_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_staged_rows(tables_for(spark, root))
+
+
+# ----------------------------------------------------------- histories
+def contribution_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return histories.contribution_gaps(tables_for(spark, root))
+
+
+def complaint_cases(spark: SparkSession, root: str) -> DataFrame:
+    return histories.complaint_cases(tables_for(spark, root))
+
+
+def portfolio_movements(spark: SparkSession, root: str) -> DataFrame:
+    return histories.portfolio_movements(tables_for(spark, root))
+
+
+def member_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return histories.member_accounts(tables_for(spark, root))
+
+
+def issuer_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return histories.issuer_exposure(tables_for(spark, root))

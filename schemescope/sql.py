@@ -7,7 +7,7 @@ table name) and compare with the Spark result.
 
 from __future__ import annotations
 
-from .operators import filing_sql, quality, register, submissions
+from .operators import filing_sql, histories_sql, quality, register, submissions
 from .sources import workbooks
 
 ORACLE_SQL: dict[str, str] = {
@@ -22,6 +22,11 @@ ORACLE_SQL: dict[str, str] = {
     "correction_filings": filing_sql.CORRECTION_FILINGS_SQL,
     "repeated_staged_rows": quality.REPEATED_STAGED_ROWS_SQL,
     "missing_returns": quality.MISSING_RETURNS_SQL,
+    "contribution_gaps": histories_sql.CONTRIBUTION_GAPS_SQL,
+    "complaint_cases": histories_sql.COMPLAINT_CASES_SQL,
+    "portfolio_movements": histories_sql.PORTFOLIO_MOVEMENTS_SQL,
+    "member_accounts": histories_sql.MEMBER_ACCOUNTS_SQL,
+    "issuer_exposure": histories_sql.ISSUER_EXPOSURE_SQL,
     "scheme_providers": register.SCHEME_PROVIDERS_SQL,
     "dim_scheme": register.DIM_SCHEME_SQL,
     "dim_trustee": register.DIM_TRUSTEE_SQL,
