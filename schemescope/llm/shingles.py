@@ -8,7 +8,8 @@ The join is exact and works in steps that each cut down what the next one sees:
    counted over all texts.
 3. Each set is a point: its shingles are hashed into groups and counted. The summed
    minima of two points, or of the corners of two boxes of points, bound how much
-   the sets can have in common. A tree of such boxes finds nodes that may be similar.
+   the sets can have in common. Large sets have more groups, as the bound says nothing
+   once most groups are full. A tree of such boxes finds nodes that may be similar.
    Only as many pairs are kept as it takes to connect them into families.
 4. Similar texts lie in one family. The text of each node travels to its family, where
    a tree of finer counts picks the pairs whose sets are compared. Nodes that are
@@ -18,19 +19,23 @@ The join is exact and works in steps that each cut down what the next one sees:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schemescope.llm.components import connected_components
 from schemescope.llm.rows import row_key
 from schemescope.session import bounded_broadcast, cut_lineage
 
-# Groups of shingles whose counts are a point's coordinates: those that find families, and finer ones within a family.
-GROUPS, FINE_GROUPS = 128, 1024
+# Groups of shingles whose counts are a point's coordinates. To find families a set has the fewest groups that
+# hold _GROUP_SHINGLES each on average, or the most there are; within a family there are finer ones.
+GROUPS = [128 << k for k in range(8)]
+_GROUP_SHINGLES = 8
+FINE_GROUPS = 1024
 _FANOUT = 32
 # Pairs of points that are looked at together, and counts of theirs that are held at once.
 _CHUNK, _CHUNK_COUNTS = 30_000, 4_000_000
@@ -118,7 +123,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 often = _contained(s, frequent)
                 first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
-                out.append((node, len(s), _packed_counts(s),
+                out.append((node, len(s), _packed_counts(s, _groups_of(len(s))),
                             np.concatenate([s[~often], s[often]])[:first].view(np.int64)))
             yield rows[["id", "known", "h"]].assign(
                 **dict(zip(("node", "n", "counts", "first"), map(list, zip(*out)))))
@@ -130,14 +135,32 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.struct(F.when(F.col("known"), F.col("id")).alias("id"), "h").alias("row"), "node", "n", "counts", "first")
 
 
-def _packed_counts(shingles: np.ndarray, groups: int = GROUPS) -> bytes:
+def _groups_of(n: int) -> int:
+    """Number of groups of a set of ``n`` shingles."""
+    return next((g for g in GROUPS if n <= _GROUP_SHINGLES * g), GROUPS[-1])
+
+
+def _size_bands(n: Column, percent: int) -> Column:
+    """Bands of size in which a set of ``n`` shingles may meet similar ones; two similar sets share a band."""
+    step = math.log(100 / percent) * 1.0001 + 1e-6  # a little more than the largest ratio, so that rounding parts no pair
+    band = F.floor(F.log(n) / step)
+    return F.array(band - 1, band)
+
+
+def _packed_counts(shingles: np.ndarray, groups: int) -> bytes:
     counts = np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _counts(packed: pd.Series, groups: int = GROUPS) -> np.ndarray:
-    """Counts of each set, a row of bytes each. 255 stands for any count from there on."""
-    return np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, groups)
+def _counts(packed: pd.Series, groups: int) -> np.ndarray:
+    """Counts of each set, a row of bytes each. 255 stands for any count from there on. Finer groups are put together."""
+    out = np.empty((len(packed), groups), dtype=np.uint8)
+    sizes = packed.map(len).to_numpy()
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        counts = np.frombuffer(b"".join(packed.iloc[own]), dtype=np.uint8).reshape(len(own), -1, groups)
+        out[own] = counts[:, 0] if size == groups else np.minimum(counts.sum(axis=1, dtype=np.uint32), 255)
+    return out
 
 
 def _most_common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -152,12 +175,16 @@ def _possible(common: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) ->
 
 
 class CountTree:
-    """Packed R-tree over count vectors. Points lie in order of their slot; only points of one slot are compared."""
+    """Packed R-tree over count vectors. Points lie in order of their slot; only points of one slot are compared.
+
+    ``names`` are the numbers by which pairs and components know the points; without them it's their positions.
+    """
 
-    def __init__(self, slots: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int):
-        self.order = np.lexsort((counts[:, 0], sizes, slots))
+    def __init__(self, slots: np.ndarray, sizes: np.ndarray, counts: np.ndarray, percent: int, names: np.ndarray | None = None):
+        order = np.lexsort((counts[:, 0], sizes, slots))
+        self.order = order if names is None else names[order]
         self.percent = percent
-        slots, sizes, counts = slots[self.order], sizes[self.order], counts[self.order]
+        slots, sizes, counts = slots[order], sizes[order], counts[order]
         self.levels = [(slots, slots, sizes, counts)]  # first and last slot, smallest size, largest counts
         while len(self.levels[-1][0]) > 1:
             first, last, least, most = self.levels[-1]
@@ -197,7 +224,7 @@ class CountTree:
                 yield from self._descend(level - 1, x[near], y[near], apart)
 
     def pairs(self, components: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of points of one slot and of different components whose sets may be similar.
+        """Names of points of one slot and of different components whose sets may be similar.
 
         The caller may join components between two steps; their points then meet no more.
         """
@@ -236,26 +263,31 @@ def _dealt(rows: DataFrame, key: str) -> DataFrame:
             .drop("own", "other", "parts"))
 
 
-def _connecting_pairs(members: DataFrame, points: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that connect the nodes which share a joined shingle, may be similar and lie in different components.
+def _connecting_pairs(members: DataFrame, counts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect the nodes which share a joined shingle and a band, may be similar and lie in different components.
 
     A very frequent shingle is split into parts, and each pair of parts is searched on its own.
     """
     placed = (members.join(groups, "node", "left")
-              .select("shingle", "node", F.coalesce("component", "node").alias("component")))
-    still = (placed.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                           F.count("*").alias("size"))
-             .filter("lo <> hi").select("shingle", F.ceil(F.col("size") / _PART_NODES).cast("int").alias("parts")))
-    dealt = cut_lineage(_dealt(placed.join(still, "shingle"), "shingle").select("node", "component", "slot"))
-    tasks = max(1, dealt.count() // 20_000)
+              .select(F.xxhash64("shingle", "band").alias("place"), "node", "n", F.coalesce("component", "node").alias("component")))
+    still = (placed.groupBy("place").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                         F.count("*").alias("size"))
+             .filter("lo <> hi").select("place", F.ceil(F.col("size") / _PART_NODES).cast("int").alias("parts")))
+    dealt = cut_lineage(_dealt(placed.join(still, "place"), "place").select("node", "n", "component", "slot"))
+    least = _GROUP_SHINGLES * GROUPS[0]  # larger sets have more counts
+    tasks = max(1, (dealt.agg(F.sum(F.greatest("n", F.lit(least)))).first()[0] or 0) // (20_000 * least))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = CountTree(rows["slot"].to_numpy(), rows["n"].to_numpy(), _counts(rows["counts"]), percent)
-        known = _Components(rows["component"].to_numpy())
-        found = [(i, j) for x, y in tree.pairs(known.of) for i, j in zip(x.tolist(), y.tolist()) if known.join(i, j)]
+        slots, sizes = rows["slot"].to_numpy(), rows["n"].to_numpy()
+        groups = rows["counts"].map(len).groupby(slots).transform("min").to_numpy()
+        known, found = _Components(rows["component"].to_numpy()), []
+        for g in np.unique(groups).tolist():
+            own = np.flatnonzero(groups == g)
+            tree = CountTree(slots[own], sizes[own], _counts(rows["counts"].iloc[own], g), percent, own)
+            found += [(i, j) for x, y in tree.pairs(known.of) for i, j in zip(x.tolist(), y.tolist()) if known.join(i, j)]
         return _pairs_of(rows["node"].to_numpy(), found)
 
-    return (dealt.join(points, "node").withColumn("task", F.pmod("slot", F.lit(tasks)))
+    return (dealt.join(counts, "node").withColumn("task", F.pmod("slot", F.lit(tasks)))
             .groupBy("task").applyInPandas(search, "a long, b long"))
 
 
@@ -321,16 +353,19 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     profiles = cut_lineage(_profiles(docs, words, percent))
     points = profiles.filter("n > 0").dropDuplicates(["node"]).select("node", "n", "counts", "first")
-    first = points.select("node", F.explode("first").alias("shingle"))
-    shared = (first.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .filter("lo <> hi").select("shingle", "lo"))
-    members = cut_lineage(first.join(shared, "shingle"))
-    points = points.select("node", "n", "counts")
+    holders = Window.partitionBy("shingle")
+    members = cut_lineage(points.select("node", F.explode("first").alias("shingle"))
+                          .withColumns({"lo": F.min("node").over(holders), "hi": F.max("node").over(holders)})
+                          .filter("lo <> hi").drop("hi"))
     sizes, counts = points.select("node", "n"), points.select("node", "counts")
 
     @F.pandas_udf("boolean")
     def possible(x: pd.Series, y: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        return pd.Series(_possible(_most_common(_counts(x), _counts(y)), n.to_numpy(), m.to_numpy(), percent))
+        common, groups = np.zeros(len(x), dtype=np.int64), np.minimum(x.map(len), y.map(len)).to_numpy()
+        for g in np.unique(groups).tolist():
+            own = np.flatnonzero(groups == g)
+            common[own] = _most_common(_counts(x.iloc[own], g), _counts(y.iloc[own], g))
+        return pd.Series(_possible(common, n.to_numpy(), m.to_numpy(), percent))
 
     stars = (members.filter("node <> lo").select(F.col("node").alias("a"), F.col("lo").alias("b")).distinct()
              .join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
@@ -338,7 +373,8 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
              .join(counts.toDF("a", "x"), "a").join(counts.toDF("b", "y"), "b")
              .filter(possible("x", "y", "n", "m")).select("a", "b"))
     stars = cut_lineage(stars)
-    rest = _connecting_pairs(members.select("shingle", "node"), points, connected_components(stars), percent)
+    meeting = members.join(sizes, "node").select("shingle", "node", "n", F.explode(_size_bands(F.col("n"), percent)).alias("band"))
+    rest = _connecting_pairs(meeting, counts, connected_components(stars), percent)
     families = connected_components(stars.union(rest))
     links = _links(families, docs, profiles, words, percent)
 

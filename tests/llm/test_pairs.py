@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from schemescope.llm import decontaminate, embeddings, repeats, shingles
 
@@ -64,6 +65,25 @@ def test_similar_texts(spark, monkeypatch):
     assert shingles.similarity_groups(table(spark, [])).count() == 0
 
 
+def test_long_texts_that_share_a_passage_are_no_family(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(100)]
+    texts = [" ".join(passage + [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]) for n in (6000, 6010, 6020)]
+    texts.append(texts[0] + " end")
+    families, links = [], shingles._links
+    monkeypatch.setattr(shingles, "_links", lambda found, *rest: families.append(found.count()) or links(found, *rest))
+    got = {r.doc_id: r.component_id for r in shingles.similarity_groups(table(spark, enumerate(texts))).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 0}
+    assert families == [2]
+
+
+def test_similar_sizes_share_a_band(spark):
+    for percent in (50, 80, 90, 100):
+        sizes = spark.range(1, 3000).select("id", F.ceil(percent * F.col("id") / 100).alias("least"))
+        bands = [shingles._size_bands(F.col(c), percent) for c in ("id", "least")]
+        assert sizes.filter(~F.arrays_overlap(*bands)).count() == 0
+
+
 def test_a_missing_id_leaves_its_group_together(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = table(spark, [(None, text), (7, text), (5, text + " end"), (9, text + " end"), (None, "alone here")])
