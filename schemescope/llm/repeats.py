@@ -14,8 +14,13 @@ decide about all stretches exactly:
    are sorted in parts, which are merged by binary search.
 3. The answers, one bit per stretch, return to the shards, which cut the documents.
 
+Shards of a large corpus travel in packs, whose text for a bucket is one piece. So the
+number of packs is bounded, and pieces grow with the corpus, not with its square.
+
 An anchor that very many documents share is no single bucket's load: its
-stretches are dealt by their own hash instead.
+stretches are dealt by their own hash instead. Each then brings its whole text along,
+some twenty times what a run needs, so this is left to anchors that would fill a
+good part of a bucket.
 """
 
 from __future__ import annotations
@@ -37,6 +42,9 @@ _GRAM = 16  # bytes of the strings that anchors are chosen from
 _LAST = np.iinfo(np.int64).max
 _RUN = 512  # stretches in a run at most
 _PART = 4_000_000  # bytes that one suffix array covers at most
+_HOT = 20_000  # documents with an anchor whose runs, of some 80 bytes each, still fit a bucket
+_PACK = 32  # shards in a pack at most
+_HELD = 64_000_000  # bytes of text that are held for the buckets before they are sent
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_BORDERS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)  # smallest numbers of 2 to 8 bytes
 
@@ -127,6 +135,15 @@ class Shard:
         start, count, doc = start[inside], count[inside], doc[inside]
         return start, count, doc, anchors[start]
 
+    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct anchors and the number of documents that have each."""
+        _, _, doc, key = self.runs()
+        order = np.lexsort((doc, key))
+        key, doc = key[order], doc[order]
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
+        return np.unique(key[new], return_counts=True)
+
     def candidates(self, shared: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, ...]:
         """Runs with a shared anchor, as (start, count, document's place, key); stretches of hot anchors stand alone."""
         start, count, doc, key = self.runs()
@@ -164,6 +181,13 @@ class Shard:
         return place, first, self.ids[doc[first]], bucket[first]
 
 
+def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of ``n`` for each."""
+    order = np.argsort(keys)
+    distinct, at = np.unique(keys[order], return_index=True)
+    return distinct, np.add.reduceat(n[order].astype(np.int64), at) if len(at) else np.zeros(0, dtype=np.int64)
+
+
 def _powers(n: int, base: int = int(_ODD)) -> np.ndarray:
     """1, base, base squared and so on, as 64-bit numbers that wrap around."""
     out = np.ones(n, dtype=np.uint64)
@@ -376,17 +400,27 @@ def _strings(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.ascontiguousarray(windows).view(f"S{size}").ravel()
 
 
-def _pack_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+def _run_texts(data: np.ndarray, start: np.ndarray, length: np.ndarray, block: int = 20_000) -> bytes:
+    """The texts of runs, end to end. Blocks keep the positions of single bytes few."""
+    return b"".join(data[_ranges(start[i:i + block], length[i:i + block])].tobytes() for i in range(0, len(start), block))
+
+
+def _pack_shards(docs: DataFrame, shard_bytes: int, together: int) -> DataFrame:
+    """Packs of up to ``together`` shards: an array of their ids, of their documents' sizes and of their texts."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         ids: list[int] = []
         texts: list[bytes] = []
+        shards: list[tuple[bytes, bytes, bytes]] = []
         held = 0
 
-        def shard() -> pd.DataFrame:
-            return pd.DataFrame({"shard": [number], "ids": [np.array(ids, dtype=np.int64).tobytes()],
-                                 "sizes": [np.array([len(t) for t in texts], dtype=np.int64).tobytes()],
-                                 "text": [_pressed(b"".join(texts))]})
+        def close() -> None:
+            shards.append((np.array(ids, dtype=np.int64).tobytes(), np.array([len(t) for t in texts], dtype=np.int64).tobytes(),
+                           _pressed(b"".join(texts))))
+
+        def row() -> pd.DataFrame:
+            columns = dict(zip(("ids", "sizes", "text"), ([list(c)] for c in zip(*shards))))
+            return pd.DataFrame({"shard": [number], "n_bytes": [sum(len(s[2]) for s in shards)], **columns})
 
         for b in batches:
             for i, t in zip(b["doc_id"].tolist(), b["text"]):
@@ -394,14 +428,20 @@ def _pack_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
                 texts.append((t or "").encode("utf-8", "surrogatepass"))
                 held += len(texts[-1])
                 if held >= shard_bytes:
-                    yield shard()
-                    number, ids, texts, held = number + 1, [], [], 0
+                    close()
+                    ids, texts, held = [], [], 0
+                    if len(shards) == together:
+                        yield row()
+                        number, shards = number + 1, []
         if ids:
-            yield shard()
+            close()
+        if shards:
+            yield row()
 
     # pandas would turn ids beside a null into floating-point numbers
     exact = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id")
-    return docs.select(exact, "text").mapInPandas(pack, "shard long, ids binary, sizes binary, text binary")
+    return docs.select(exact, "text").mapInPandas(
+        pack, "shard long, n_bytes long, ids array<binary>, sizes array<binary>, text array<binary>")
 
 
 def _parts(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -411,7 +451,7 @@ def _parts(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
 
 
 def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000, bucket_bytes: int = 1_500_000,
-                   hot: int = 500) -> DataFrame:
+                   hot: int = _HOT, packs: int = 256) -> DataFrame:
     """What is left of each document (doc_id, text) without the passages of earlier ones.
 
     Texts are compared as UTF-8 bytes. A byte goes if any stretch of ``size`` bytes
@@ -419,22 +459,20 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
     the full texts and never cross documents. Columns: doc_id, n_bytes, n_removed,
     n_spans (maximal removed runs), kept_sha256 (of the remaining bytes) and kept
     (the remaining bytes). A null text is empty. Documents that share an id are not
-    earlier than each other; a null id counts as the largest.
+    earlier than each other; a null id counts as the largest. More than ``packs``
+    shards are packed together.
     """
-    shards = cut_lineage(_pack_shards(docs, shard_bytes))
-    n_bytes = shards.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(64, n_bytes // bucket_bytes)  # compressed; each gets several times that
+    n_text = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = cut_lineage(_pack_shards(docs, shard_bytes, min(_PACK, 1 + n_text // (packs * shard_bytes))))
+    buckets = max(64, (shards.agg(F.sum("n_bytes")).first()[0] or 0) // bucket_bytes)  # compressed; each gets several times that
+
+    def unpack(r) -> Iterator[Shard]:
+        return (Shard.unpack(*s, size) for s in zip(r.ids, r.sizes, r.text))
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples():
-                s = Shard.unpack(r.ids, r.sizes, r.text, size)
-                _, _, doc, key = s.runs()
-                order = np.lexsort((doc, key))
-                key, doc = key[order], doc[order]
-                new = np.ones(len(key), dtype=bool)
-                new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])
-                key, n = np.unique(key[new], return_counts=True)
+                key, n = _totals(*map(np.concatenate, zip(*(s.anchors() for s in unpack(r)))))
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 by_bucket = np.argsort(bucket, kind="stable")
                 key, n = key[by_bucket], n[by_bucket].astype(np.uint32)
@@ -444,10 +482,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
 
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         keys = [_unpack_keys(k) for k in rows["keys"]]
-        every = np.concatenate(keys)
-        order = np.argsort(every)
-        distinct, at = np.unique(every[order], return_index=True)
-        n = np.add.reduceat(np.concatenate([np.frombuffer(x, dtype=np.uint32) for x in rows["n"]])[order].astype(np.int64), at)
+        distinct, n = _totals(np.concatenate(keys), np.frombuffer(b"".join(rows["n"]), dtype=np.uint32))
         often, many = distinct[n > 1], distinct[n > hot]
         return pd.DataFrame({"shard": rows["shard"], "shared": [_pack_keys(k[_member(k, often)]) for k in keys],
                              "hot": [_pack_keys(k[_member(k, many)]) for k in keys]})
@@ -457,56 +492,81 @@ def remove_repeats(docs: DataFrame, size: int = 50, shard_bytes: int = 4_000_000
         .groupBy("bucket").applyInPandas(shared, "shard long, shared binary, hot binary")
         .groupBy("shard").agg(F.collect_list("shared").alias("shared"), F.collect_list("hot").alias("hot")))
 
-    def sent(r) -> tuple[Shard, tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-        """A shard, its candidate runs, and how they are sent; the same on every call."""
-        s = Shard.unpack(r.ids, r.sizes, r.text, size)
+    def sent(r) -> Iterator[tuple[Shard, tuple[np.ndarray, ...], tuple[np.ndarray, ...]]]:
+        """Each shard of a pack, its candidate runs, and how they are sent; the same on every call."""
         keys = [np.sort(_unpack_keys(b"".join(x if x is not None else []))) for x in (r.shared, r.hot)]
-        runs = s.candidates(*keys)
-        return s, runs, s.distinct(*runs, buckets)
+        for s in unpack(r):
+            runs = s.candidates(*keys)
+            yield s, runs, s.distinct(*runs, buckets)
+
+    def pieces(shard: int, nth: int, texts: list[tuple]) -> pd.DataFrame:
+        """One piece for each bucket of the runs of some shards, each (text, counts, ids, and where buckets begin in these)."""
+        rows = []
+        for k in range(buckets):
+            runs = [(t[a[k]:a[k + 1]], c[b[k]:b[k + 1]], i[b[k]:b[k + 1]]) for t, c, i, a, b in texts if b[k] < b[k + 1]]
+            if runs:
+                text, counts, ids = map(b"".join, zip(*runs))
+                rows.append((k, shard, nth, _pressed(text), counts, ids))
+        return pd.DataFrame(rows, columns=["bucket", "shard", "nth", "text", "counts", "ids"])
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples():
-                s, (start, count, _, _), (_, first, ids, bucket) = sent(r)
-                start, count = start[first], count[first]
-                yield pd.DataFrame([
-                    (k, r.shard, _pressed(s.data[_ranges(start[i:j], count[i:j] + size - 1)].tobytes()),
-                     count[i:j].astype(np.int64).tobytes(), ids[i:j].tobytes()) for k, i, j in _parts(bucket)],
-                    columns=["bucket", "shard", "text", "counts", "ids"])
+                texts, held, nth = [], 0, 0
+                for s, (start, count, _, _), (_, first, ids, bucket) in sent(r):
+                    start, count = start[first], count[first]
+                    begins = np.searchsorted(bucket, np.arange(buckets + 1))
+                    bytes_before = np.append(0, np.cumsum(count + size - 1))
+                    texts.append((_run_texts(s.data, start, count + size - 1), count.astype(np.int64), ids,
+                                  bytes_before[begins].tolist(), begins.tolist()))
+                    held += len(texts[-1][0])
+                    if held >= _HELD:
+                        yield pieces(r.shard, nth, texts)
+                        texts, held, nth = [], 0, nth + 1
+                if texts:
+                    yield pieces(r.shard, nth, texts)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(map(zstandard.decompress, rows["text"])), dtype=np.uint8)
         counts = [np.frombuffer(c, dtype=np.int64) for c in rows["counts"]]
         earlier = earlier_holders(data, np.concatenate(counts),
                                   np.frombuffer(b"".join(rows["ids"]), dtype=np.int64), size)
-        parts = np.split(earlier, np.cumsum([c.sum() for c in counts])[:-1])
+        sizes = [int(c.sum()) for c in counts]
+        parts = np.split(earlier, np.cumsum(sizes)[:-1])
         return pd.DataFrame({"shard": rows["shard"], "answer": [
-            {"bucket": int(k), "earlier": np.packbits(p).tobytes()} for k, p in zip(rows["bucket"], parts)]})
+            {"bucket": int(k), "nth": int(i), "n": n, "earlier": np.packbits(p).tobytes()}
+            for k, i, n, p in zip(rows["bucket"], rows["nth"], sizes, parts)]})
 
     whole = shards.join(known, "shard", "left")
-    answers = (whole.mapInPandas(send, "bucket int, shard long, text binary, counts binary, ids binary")
-               .groupBy("bucket").applyInPandas(compare, "shard long, answer struct<bucket:int,earlier:binary>")
+    answers = (whole.mapInPandas(send, "bucket int, shard long, nth int, text binary, counts binary, ids binary")
+               .groupBy("bucket").applyInPandas(compare, "shard long, answer struct<bucket:int,nth:int,n:long,earlier:binary>")
                .groupBy("shard").agg(F.sort_array(F.collect_list("answer")).alias("answers")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for r in b.itertuples():
-                s, (start, count, doc, _), (place, first, ids, bucket) = sent(r)
-                sizes = count[first]
-                answers = r.answers if r.answers is not None else []  # in the order of the buckets, as the runs are
-                bits = [np.unpackbits(np.frombuffer(a["earlier"], dtype=np.uint8), count=int(sizes[i:j].sum()))
-                        for a, (_, i, j) in zip(answers, _parts(bucket), strict=True)]
-                earlier = np.concatenate([np.zeros(0, dtype=np.uint8), *bits]).astype(bool)
-                offset = np.cumsum(sizes) - sizes
-                run = np.repeat(np.arange(len(start)), count)
-                nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-                gone = earlier[offset[place[run]] + nth] | (s.ids[doc[run]] > ids[place[run]])
-                begins = (start[run] + nth)[gone]
-                cover = np.zeros(len(s.data) + 1, dtype=np.int64)
-                np.add.at(cover, begins, 1)
-                np.add.at(cover, begins + size, -1)
-                removed = np.cumsum(cover[:-1]) > 0
-                yield _documents(s, removed)
+                answers = r.answers if r.answers is not None else []  # of each bucket, in the order of the shards
+                earlier = np.concatenate([np.zeros(0, dtype=np.uint8), *(
+                    np.unpackbits(np.frombuffer(a["earlier"], dtype=np.uint8), count=a["n"]) for a in answers)]).astype(bool)
+                total = np.zeros(buckets, dtype=np.int64)
+                for a in answers:
+                    total[a["bucket"]] += a["n"]
+                unread = np.cumsum(total) - total  # where the next shard's answers of each bucket begin
+                for s, (start, count, doc, _), (place, first, ids, bucket) in sent(r):
+                    sizes = count[first]
+                    own = np.zeros(buckets, dtype=np.int64)
+                    np.add.at(own, bucket, sizes)
+                    offset = np.cumsum(sizes) - sizes + (unread - (np.cumsum(own) - own))[bucket]
+                    unread += own
+                    run = np.repeat(np.arange(len(start)), count)
+                    nth = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+                    gone = earlier[offset[place[run]] + nth] | (s.ids[doc[run]] > ids[place[run]])
+                    begins = (start[run] + nth)[gone]
+                    cover = np.zeros(len(s.data) + 1, dtype=np.int64)
+                    np.add.at(cover, begins, 1)
+                    np.add.at(cover, begins + size, -1)
+                    removed = np.cumsum(cover[:-1]) > 0
+                    yield _documents(s, removed)
 
     return whole.join(answers, "shard", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

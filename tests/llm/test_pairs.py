@@ -105,12 +105,37 @@ def test_repeated_passages(spark, monkeypatch):
         kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
         spans = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
         want[i] = (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
-    for options in ({}, {"shard_bytes": 3000, "hot": 3}):  # one shard, and many with anchors that count as very frequent
+    # one shard, many with anchors that count as very frequent, and packs of many whose texts are sent bit by bit
+    for options in ({}, {"shard_bytes": 3000, "hot": 3}, {"shard_bytes": 300, "hot": 3, "packs": 2}):
+        monkeypatch.setattr(repeats, "_HELD", 2000 if "packs" in options else 64_000_000)
         got = repeats.remove_repeats(table(spark, rows), **options).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
 
+def test_a_common_passage_is_sent_as_runs(spark, monkeypatch):
+    passage = "".join(random.Random(5).choices("abcdefgh", k=300))
+    rows = table(spark, [(i, f"{i:04} {passage}") for i in range(600)])
+    often = spark.sparkContext.accumulator(0)
+
+    class Counted(repeats.Shard):
+        def candidates(self, shared, hot):
+            often.add(len(hot))
+            return super().candidates(shared, hot)
+
+    monkeypatch.setattr(repeats, "Shard", Counted)
+    assert repeats.remove_repeats(rows).filter("n_removed >= 300").count() == 599
+    assert often.value == 0
+    assert repeats.remove_repeats(rows, hot=500).filter("n_removed >= 300").count() == 599
+    assert often.value > 0
+
+
+def test_a_large_corpus_travels_in_few_packs(spark):
+    rows = table(spark, [(i, f"text {i} " * 20) for i in range(100)]).coalesce(1)
+    packs = repeats._pack_shards(rows, shard_bytes=100, together=30).collect()
+    assert [len(p.text) for p in packs] == [30, 30, 30, 10]
+
+
 def test_parts_of_a_bucket_are_merged(monkeypatch):
     rng = random.Random(4)
     texts = ["".join(rng.choices("ab", k=60)) for _ in range(40)]
