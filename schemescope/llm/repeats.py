@@ -233,7 +233,7 @@ def suffix_array(data: np.ndarray, words: np.ndarray, starts: np.ndarray, depth:
     length that the order covers; suffixes that stand alone are left as they are.
     """
     n = len(data)
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     rank = np.empty(n, dtype=np.int64)
     new = np.ones(n, dtype=bool)
     new[1:] = words[order[1:]] != words[order[:-1]]
@@ -248,7 +248,7 @@ def suffix_array(data: np.ndarray, words: np.ndarray, starts: np.ndarray, depth:
         after = suffix + covered
         key = (first[tied].astype(np.uint64) << np.uint64(32)) | np.where(
             after < n, rank[np.minimum(after, n - 1)] + 1, 0).astype(np.uint64)
-        by_key = np.argsort(key, kind="stable")
+        by_key = np.argsort(key)
         key, suffix = key[by_key], suffix[by_key]
         order[tied] = suffix
         new[tied[1:]] = key[1:] != key[:-1]

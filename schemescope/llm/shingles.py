@@ -3,9 +3,10 @@
 The join is exact and works in steps that each cut down what the next one sees:
 
 1. Texts with equal shingle sets form one node.
-2. Similar sets must share one of the first few shingles in any common order, so
-   nodes meet on those only. Frequent shingles come last in that order; they are
-   counted over all texts.
+2. In any common order, similar sets must share one of the first few shingles or, of very
+   similar sets, pairs of neighbouring ones, so nodes meet on those only. Texts of one language share many a shingle by
+   chance, and the more the larger the corpus, but hardly a pair. Frequent shingles come
+   last in that order; they are counted over all texts.
 3. Each set is a point: its shingles are hashed into groups and counted. The summed
    minima of two points, or of the corners of two boxes of points, bound how much
    the sets can have in common. Large sets have more groups, as the bound says nothing
@@ -39,7 +40,7 @@ FINE_GROUPS = 1024
 _FANOUT = 32
 # Pairs of points that are looked at together, and counts of theirs that are held at once.
 _CHUNK, _CHUNK_COUNTS = 30_000, 4_000_000
-# Nodes of a shingle and shingles of a family that are searched at once; larger ones are split into parts.
+# Nodes of a key and shingles of a family that are searched at once; larger ones are split into parts.
 # The counts of a node take as much memory as some shingles more.
 _PART_NODES, _PART_SHINGLES, _NODE_SHINGLES = 4000, 2_000_000, FINE_GROUPS // 4
 
@@ -112,8 +113,24 @@ def _contained(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def joining_keys(ordered: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, one of which any other set that is similar enough has too. ``ordered`` are its shingles in the common order.
+
+    A shingle that only this set has parts two pairs of neighbours, one that only the other
+    parts one. So a set of n keeps one of its first 2 * (1 - similarity) * n + 1 pairs,
+    and the first that it keeps is among the first of the other set as well. For a
+    similarity below 90 % these are many; half as many single shingles are the keys then.
+    """
+    n = len(ordered)
+    if percent < 90:
+        return ordered[:n - -(-percent * n // 100) + 1] if n else ordered
+    first = 2 * (100 - percent) * n // 100 + 1
+    pairs = (ordered[:-1][:first] * np.uint64(0x9E3779B97F4A7C15)) ^ ordered[1:][:first]
+    return (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per document: row, node (of its shingle set), n, counts by group, and the shingles to join on."""
+    """One row per document: row, node (of its shingle set), n, counts by group, and the keys to join on."""
     frequent = frequent_shingles(docs, words)
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,18 +138,17 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             out = []
             for s in shingle_sets(rows["text"].tolist(), words):
                 often = _contained(s, frequent)
-                first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
                 out.append((node, len(s), _packed_counts(s, _groups_of(len(s))),
-                            np.concatenate([s[~often], s[often]])[:first].view(np.int64)))
+                            joining_keys(np.concatenate([s[~often], s[often]]), percent).view(np.int64)))
             yield rows[["id", "known", "h"]].assign(
-                **dict(zip(("node", "n", "counts", "first"), map(list, zip(*out)))))
+                **dict(zip(("node", "n", "counts", "keys"), map(list, zip(*out)))))
 
     # pandas would turn ids beside a null into floating-point numbers
     key = [F.coalesce("row.id", F.lit(0)).cast("long").alias("id"), F.col("row.id").isNotNull().alias("known"), "row.h"]
     return docs.select(row_key().alias("row"), "text").select(*key, "text").mapInPandas(
-        profile, "id long, known boolean, h long, node long, n long, counts binary, first array<long>").select(
-        F.struct(F.when(F.col("known"), F.col("id")).alias("id"), "h").alias("row"), "node", "n", "counts", "first")
+        profile, "id long, known boolean, h long, node long, n long, counts binary, keys array<long>").select(
+        F.struct(F.when(F.col("known"), F.col("id")).alias("id"), "h").alias("row"), "node", "n", "counts", "keys")
 
 
 def _groups_of(n: int) -> int:
@@ -264,15 +280,23 @@ def _dealt(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _connecting_pairs(members: DataFrame, counts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that connect the nodes which share a joined shingle and a band, may be similar and lie in different components.
+    """Pairs that connect the nodes which share a key and a band, may be similar and lie in different components.
 
-    A very frequent shingle is split into parts, and each pair of parts is searched on its own.
+    Nodes with one key in common often have many. So nodes that keys connect are searched together, and their counts
+    travel once. Only where this would bring very many together, each key and band is searched for itself.
+    A very frequent key is split into parts, and each pair of parts is searched on its own.
     """
     placed = (members.join(groups, "node", "left")
-              .select(F.xxhash64("shingle", "band").alias("place"), "node", "n", F.coalesce("component", "node").alias("component")))
-    still = (placed.groupBy("place").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                         F.count("*").alias("size"))
-             .filter("lo <> hi").select("place", F.ceil(F.col("size") / _PART_NODES).cast("int").alias("parts")))
+              .select(F.xxhash64("key", "band").alias("place"), "node", "n", F.coalesce("component", "node").alias("component")))
+    apart = placed.groupBy("place").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
+    placed = cut_lineage(placed.join(apart.select("place", "lo"), "place"))
+    circles = connected_components(placed.select(F.col("component").alias("a"), F.col("lo").alias("b"))).toDF("component", "circle")
+    members = placed.select("node", "component").distinct().join(circles, "component")
+    small = members.groupBy("circle").count().filter(F.col("count") <= _PART_NODES).select("circle")
+    together = circles.join(small, "circle")
+    placed = cut_lineage(placed.join(together, "component", "left").select(
+        F.coalesce("circle", "place").alias("place"), "node", "n", "component").distinct())
+    still = placed.groupBy("place").agg(F.ceil(F.count("*") / _PART_NODES).cast("int").alias("parts"))
     dealt = cut_lineage(_dealt(placed.join(still, "place"), "place").select("node", "n", "component", "slot"))
     least = _GROUP_SHINGLES * GROUPS[0]  # larger sets have more counts
     tasks = max(1, (dealt.agg(F.sum(F.greatest("n", F.lit(least)))).first()[0] or 0) // (20_000 * least))
@@ -339,6 +363,14 @@ def _links(families: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
             .groupBy("task").applyInPandas(search, "a long, b long"))
 
 
+def _one_of_each_node(profiles: DataFrame) -> DataFrame:
+    """One profile of each node. Only those of nodes with several texts are shuffled."""
+    repeated = cut_lineage(profiles.groupBy("node").count().filter("count > 1").select("node"))
+    repeated = bounded_broadcast(repeated)
+    return profiles.join(repeated, "node", "left_anti").union(
+        profiles.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
+
+
 def _least_row() -> Column:
     """Row with the smallest id; one without an id only if no row has any."""
     return F.min_by("row", F.struct(F.col("row.id").isNull(), "row"))
@@ -352,9 +384,9 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     nothing. Repeated rows give repeated results.
     """
     profiles = cut_lineage(_profiles(docs, words, percent))
-    points = profiles.filter("n > 0").dropDuplicates(["node"]).select("node", "n", "counts", "first")
-    holders = Window.partitionBy("shingle")
-    members = cut_lineage(points.select("node", F.explode("first").alias("shingle"))
+    points = _one_of_each_node(profiles.filter("n > 0").select("node", "n", "counts", "keys"))
+    holders = Window.partitionBy("key")
+    members = cut_lineage(points.select("node", F.explode("keys").alias("key"))
                           .withColumns({"lo": F.min("node").over(holders), "hi": F.max("node").over(holders)})
                           .filter("lo <> hi").drop("hi"))
     sizes, counts = points.select("node", "n"), points.select("node", "counts")
@@ -373,7 +405,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
              .join(counts.toDF("a", "x"), "a").join(counts.toDF("b", "y"), "b")
              .filter(possible("x", "y", "n", "m")).select("a", "b"))
     stars = cut_lineage(stars)
-    meeting = members.join(sizes, "node").select("shingle", "node", "n", F.explode(_size_bands(F.col("n"), percent)).alias("band"))
+    meeting = members.join(sizes, "node").select("key", "node", "n", F.explode(_size_bands(F.col("n"), percent)).alias("band"))
     rest = _connecting_pairs(meeting, counts, connected_components(stars), percent)
     families = connected_components(stars.union(rest))
     links = _links(families, docs, profiles, words, percent)

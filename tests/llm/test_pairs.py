@@ -113,6 +113,20 @@ def test_repeated_passages(spark, monkeypatch):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
 
+def test_very_similar_sets_share_a_key_that_a_common_shingle_is_not():
+    rng = np.random.default_rng(6)
+    for n in [*range(2, 40), 100, 333]:
+        for _ in range(40):
+            x = rng.integers(0, 1 << 63, n).astype(np.uint64)
+            less = int(rng.integers(0, n // 10 + 1))
+            more = max(0, int((n - less) / 0.9) - n) if rng.random() < 0.7 else 0
+            y = np.concatenate([x[less:], rng.integers(0, 1 << 63, more).astype(np.uint64)])
+            if 100 * (n - less) >= 90 * (n + more):
+                assert np.isin(shingles.joining_keys(np.sort(x), 90), shingles.joining_keys(np.sort(y), 90)).any()
+    x, y = (np.append(rng.integers(1, 1 << 63, 50), 0).astype(np.uint64) for _ in range(2))
+    assert not np.isin(shingles.joining_keys(np.sort(x), 90), shingles.joining_keys(np.sort(y), 90)).any()
+
+
 def test_a_common_passage_is_sent_as_runs(spark, monkeypatch):
     passage = "".join(random.Random(5).choices("abcdefgh", k=300))
     rows = table(spark, [(i, f"{i:04} {passage}") for i in range(600)])
