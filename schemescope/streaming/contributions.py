@@ -1,9 +1,8 @@
 """Streaming totals of contributions per scheme and reported month.
 
 Staged contribution batches are read as a file stream. A stateful streaming
-aggregation keeps, per (scheme, year, month), the running amount, row count
-and the set of batch ids (a handful per month); its state lives in the
-checkpoint, so a restart continues where it stopped and a late batch for an
+aggregation keeps, per (scheme, year, month) and batch, the running amount and
+row count (a handful of batches per month); its state lives in the checkpoint, so a restart continues where it stopped and a late batch for an
 old month updates that month. Each trigger writes the complete result table
 under its epoch, so the newest epoch holds the final answer however the input
 was split, and a replayed epoch only rewrites itself.
@@ -18,15 +17,29 @@ from ..functions.text import norm_entity, norm_label
 from ..plans import storage
 
 
-def contribution_totals(rows: DataFrame) -> DataFrame:
-    """The aggregation itself; works on a batch or a streaming DataFrame."""
+_MONTH = ("entity_id", "referenceperiodyear", "referenceperiod")
+
+
+def batch_totals(rows: DataFrame) -> DataFrame:
+    """Amount and rows of each batch per scheme and month; works on a batch or a streaming DataFrame.
+
+    Sums alone are kept while rows are read, as gathering sets of batches there would sort all rows.
+    """
     keyed = rows.select(norm_entity(F.col("entity_id")).alias("entity_id"), "referenceperiodyear",
                         norm_label(F.col("referenceperiod")).alias("referenceperiod"),
                         "contribution_amount", "batch_id")
-    return (keyed.groupBy("entity_id", "referenceperiodyear", "referenceperiod")
-            .agg(F.sum("contribution_amount").cast("decimal(38,2)").alias("amount"),
-                 F.count(F.lit(1)).alias("rows"),
-                 F.collect_set("batch_id").alias("batch_ids")))
+    return keyed.groupBy(*_MONTH, "batch_id").agg(F.sum("contribution_amount").alias("amount"), F.count(F.lit(1)).alias("rows"))
+
+
+def month_totals(batches: DataFrame) -> DataFrame:
+    """The totals of all batches of a month together, with the set of their ids."""
+    return batches.groupBy(*_MONTH).agg(F.sum("amount").cast("decimal(38,2)").alias("amount"), F.sum("rows").alias("rows"),
+                                        F.collect_set("batch_id").alias("batch_ids"))
+
+
+def contribution_totals(rows: DataFrame) -> DataFrame:
+    """Totals per scheme and month of the rows of a batch DataFrame."""
+    return month_totals(batch_totals(rows))
 
 
 def final_totals(df: DataFrame) -> DataFrame:
@@ -41,10 +54,10 @@ def stream_contribution_totals(spark: SparkSession, input_dir: str, schema, out:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    agg = contribution_totals(reader.parquet(input_dir))
+    agg = batch_totals(reader.parquet(input_dir))
 
     def write(df: DataFrame, epoch: int) -> None:
-        storage.overwrite_partitions(final_totals(df).withColumn("epoch", F.lit(epoch).cast("long")),
+        storage.overwrite_partitions(final_totals(month_totals(df)).withColumn("epoch", F.lit(epoch).cast("long")),
                                      f"{out}/totals", ["epoch"])
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(write)

@@ -7,7 +7,7 @@ import tempfile
 
 from schemescope.operators.submissions import Submissions
 from schemescope.sources.workbooks import lay_out_by_upload, rows_of_uploads
-from schemescope.streaming.contributions import contribution_totals, stream_contribution_totals
+from schemescope.streaming.contributions import batch_totals, contribution_totals, stream_contribution_totals
 from schemescope.streaming.ingest import ingest_new_submissions
 from tests.builders import CONTRIB_SCHEMA, aum_sheet, contrib, tables, ts, upload
 
@@ -31,6 +31,12 @@ def test_contribution_totals_over_split_and_restart(spark):
     assert got[0].rows == 13 and got[0].batches == 5
 
 
+def test_reading_contributions_needs_no_sort(spark):
+    rows = spark.createDataFrame([contrib("SCH1", 2024, "October", 1, 1, ts(1), amount="5")], CONTRIB_SCHEMA)
+    plan = batch_totals(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "Sort" not in plan
+
+
 def test_ingest_matches_batch_verdicts_after_restart(spark):
     uploads = [upload(1, "a.xlsx", 1), upload(2, "a_resend.xlsx", 2), upload(3, "b.xlsx", 3),
                upload(4, "c_ENTITY_ERROR.xlsx", 4), upload(5, "b_copy.xlsx", 5)]
