@@ -15,19 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schemescope.llm import credentials, decontaminate, packing, shingles, toxicity
-from schemescope.llm.workers import use_package
+from schemescope.llm.workers import bound_batches, use_package
 from schemescope.session import new_work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Toxic documents go, by a lexicon learned from the labelled ones."""
-    labels = use_package(spark).read.parquet(f"{folder}/labels.parquet")
+    labels = bound_batches(use_package(spark)).read.parquet(f"{folder}/labels.parquet")
     return toxicity.drop_toxic(docs, toxicity.learn_lexicon(docs, labels))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates stays."""
-    use_package(spark)
+    bound_batches(use_package(spark))
     return shingles.drop_similar(docs)
 
 
@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Secrets are masked in the texts; every document stays. ``n_chars``, if there is one, counts the new text."""
-    use_package(spark)
+    bound_batches(use_package(spark))
     masked = credentials.redact_secrets(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -47,7 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents become pieces of training sequences."""
-    use_package(spark)
+    bound_batches(use_package(spark))
     vocabulary = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     return packing.pack_documents(docs, vocabulary)
 

@@ -87,6 +87,11 @@ def _slices(batches: Iterator[pd.DataFrame], chars: int = 4_000_000) -> Iterator
             yield rows
 
 
+def _sets_of(rows: pd.DataFrame, words: int) -> list[np.ndarray]:
+    """Shingle sets of the texts of ``rows``. Words take many times the memory of their text, so few texts are split at a time."""
+    return [s for part in _slices(iter([rows]), 500_000) for s in shingle_sets(part["text"].tolist(), words)]
+
+
 def frequent_shingles(docs: DataFrame, words: int, share: float = 0.002, most: int = 50_000) -> np.ndarray:
     """Sorted hashes of up to ``most`` shingles that more than about ``share`` of all texts hold.
 
@@ -96,7 +101,7 @@ def frequent_shingles(docs: DataFrame, words: int, share: float = 0.002, most: i
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
-            sets = shingle_sets(rows["text"].tolist(), words)
+            sets = _sets_of(rows, words)
             values, n = np.unique(np.concatenate(sets), return_counts=True)
             often = n >= max(3, share * len(rows))
             yield pd.DataFrame({"shingle": values[often].view(np.int64), "n": n[often]})
@@ -136,7 +141,7 @@ def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
             out = []
-            for s in shingle_sets(rows["text"].tolist(), words):
+            for s in _sets_of(rows, words):
                 often = _contained(s, frequent)
                 node = int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
                 out.append((node, len(s), _packed_counts(s, _groups_of(len(s))),
@@ -333,8 +338,7 @@ def _links(families: DataFrame, docs: DataFrame, profiles: DataFrame, words: int
         texts = texts.groupBy("node", "component", "parts").agg(F.first("text").alias("text"))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        # only a small part of the texts is split into words at a time
-        sets = [s for part in _slices(iter([rows]), 1_000_000) for s in shingle_sets(part["text"].tolist(), words)]
+        sets = _sets_of(rows, words)
         n = np.array([len(s) for s in sets])
         tree = CountTree(rows["slot"].to_numpy(), n, _counts(pd.Series([_packed_counts(s, FINE_GROUPS) for s in sets]),
                                                              FINE_GROUPS), percent)

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from schemescope.llm import decontaminate, embeddings, repeats, shingles
@@ -77,6 +78,14 @@ def test_long_texts_that_share_a_passage_are_no_family(spark, monkeypatch):
     assert families == [2]
 
 
+def test_few_texts_are_split_into_words_at_a_time(monkeypatch):
+    texts = pd.DataFrame({"text": [f"text {i} " * 2000 for i in range(100)] + [None, ""]})
+    whole, held, split = shingles.shingle_sets(texts["text"].tolist(), 3), [], shingles.shingle_sets
+    monkeypatch.setattr(shingles, "shingle_sets", lambda part, words: held.append(sum(len(t or "") for t in part)) or split(part, words))
+    assert all((a == b).all() for a, b in zip(shingles._sets_of(texts, 3), whole, strict=True))
+    assert max(held) <= 520_000
+
+
 def test_similar_sizes_share_a_band(spark):
     for percent in (50, 80, 90, 100):
         sizes = spark.range(1, 3000).select("id", F.ceil(percent * F.col("id") / 100).alias("least"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,3 +44,14 @@ def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert ids[3] == ids[4] == ids[2]
     masked = spark.read.parquet(f"{tmp_path}/secrets").filter(F.col("doc_id") == 203).first().text
     assert masked.startswith(docs[203][:300]) and "hunter2secret9" not in masked
+
+
+def test_workers_get_texts_in_batches_of_bounded_size(spark):
+    corpus_pipeline.mask_secrets(spark, spark.createDataFrame([(1, "a")], "doc_id long, text string"), "")
+
+    def sizes(batches):
+        for b in batches:
+            yield pd.DataFrame({"size": [int(b["text"].str.len().sum())]})
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("text "), 1000).alias("text"))
+    assert max(r.size for r in texts.mapInPandas(sizes, "size long").collect()) < 6_000_000
